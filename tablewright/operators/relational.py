@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tablewright.session import checkpoint_root
+
 
 # ---------------------------------------------------------------- predicates
 
@@ -157,6 +159,7 @@ def sequential_positions(df: DataFrame, order: Sequence[Column], name: str = "po
     counts (one number per partition) reach the driver; each row's position is
     its partition's offset plus its index inside the partition.
     """
+    checkpoint_root(df.sparkSession)
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
     counts = dict(
         ranged.groupBy(F.spark_partition_id().alias("pid")).count().collect())
