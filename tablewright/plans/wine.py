@@ -517,3 +517,40 @@ UNION ALL SELECT 'idle_snapshot', count(*) FILTER (WHERE type = 'gros'), count(*
 NORMALIZE_WINE_SALES_SQL = "SELECT nv, nb, qte, dates, lieu FROM wine_sales WHERE nv IS NOT NULL"
 NORMALIZE_WINE_PRODUCTION_SQL = \
     "SELECT DISTINCT nv, np, qte FROM wine_harvests WHERE nv IS NOT NULL AND np IS NOT NULL"
+
+
+def _distinct_rows_sql(table: str, cols) -> str:
+    return f"count(DISTINCT {{{', '.join(f'c{i}: {c}' for i, c in enumerate(cols))}}})"
+
+
+HARVEST_COLUMNS = ["nv", "cru", "degre", "mill", "qte", "np", "nom", "prenom", "region"]
+SALES_COLUMNS = ["nv", "cru", "degre", "mill", "dates", "lieu", "qte", "nb", "nom", "prenom", "type", "region"]
+
+# A set S fixes c exactly when adding c to S does not create new distinct values.
+DETERMINED_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column FROM wine_sales HAVING {_distinct_rows_sql('wine_sales', ['nv'])} = "
+    f"{_distinct_rows_sql('wine_sales', ['nv', c])}" for c in SALES_COLUMNS if c != "nv")
+
+
+def _fd_sql(table: str, columns: list[str], max_lhs: int = 3) -> str:
+    from itertools import combinations
+    parts = []
+    for k in range(1, min(max_lhs, len(columns) - 1) + 1):
+        for s in combinations(columns, k):
+            lhs = ", ".join(f"'{c}'" for c in s)
+            for c in columns:
+                if c not in s:
+                    parts.append(f"SELECT [{lhs}] AS lhs, '{c}' AS rhs FROM {table} HAVING "
+                                 f"{_distinct_rows_sql(table, s)} = {_distinct_rows_sql(table, [*s, c])}")
+    return "\nUNION ALL\n".join(parts)
+
+
+DISCOVER_FDS_SQL = _fd_sql("wine_harvests", HARVEST_COLUMNS)
+CHECK_SUPERKEY_SQL = f"""
+WITH c AS (SELECT {_distinct_rows_sql('wine_harvests', HARVEST_COLUMNS)} AS whole,
+                  {_distinct_rows_sql('wine_harvests', ['nv', 'np', 'qte'])} AS s,
+                  {_distinct_rows_sql('wine_harvests', ['nv', 'np'])} AS s1,
+                  {_distinct_rows_sql('wine_harvests', ['nv', 'qte'])} AS s2,
+                  {_distinct_rows_sql('wine_harvests', ['np', 'qte'])} AS s3 FROM wine_harvests)
+SELECT s = whole AS is_superkey, s = whole AND s1 <> whole AND s2 <> whole AND s3 <> whole AS is_key FROM c
+"""
