@@ -554,3 +554,15 @@ WITH c AS (SELECT {_distinct_rows_sql('wine_harvests', HARVEST_COLUMNS)} AS whol
                   {_distinct_rows_sql('wine_harvests', ['np', 'qte'])} AS s3 FROM wine_harvests)
 SELECT s = whole AS is_superkey, s = whole AND s1 <> whole AND s2 <> whole AND s3 <> whole AS is_key FROM c
 """
+
+
+def approx_buyers_per_region(spark: SparkSession, data_dir: str, relative_sd: float = 0.01) -> DataFrame:
+    """Approximate distinct buyers per region of sale (HyperLogLog++, mergeable partial sketches)."""
+    ws = read_table(spark, data_dir, "wine_sales")
+    return ws.where(F.col("region").isNotNull()).groupBy("region") \
+        .agg(F.approx_count_distinct("nb", relative_sd).alias("buyers"))
+
+
+APPROX_BUYERS_PER_REGION_EXACT_SQL = """
+SELECT region, count(DISTINCT nb) AS buyers FROM wine_sales WHERE region IS NOT NULL GROUP BY region
+"""

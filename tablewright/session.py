@@ -37,19 +37,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Reads ``spark.checkpoint.dir`` (or the folder set through
-    ``SparkContext.setCheckpointDir``). Raises when neither is set, because a
-    machine-local fallback would break on a cluster.
+    ``SparkContext.setCheckpointDir``). Only when the session names none does
+    it fall back to a folder inside the catalog's warehouse location, which
+    on a cluster is shared storage as well.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder that every executor can reach")
+        if not root:
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
