@@ -144,6 +144,11 @@ def check_superkey(spark: SparkSession, df: DataFrame, cols: Sequence[str]) -> D
     return spark.createDataFrame([(is_superkey, is_key)], schema)
 
 
+def check_key(spark: SparkSession, df: DataFrame, cols: Sequence[str]) -> bool:
+    """Whether ``cols`` is a superkey from which no column can be removed."""
+    return bool(check_superkey(spark, df, cols).first()["is_key"])
+
+
 def _level_wise_superkeys(df: DataFrame, max_size: int) -> list[tuple[str, ...]]:
     """Superkeys of 1..max_size columns (proper subsets), searched level by level.
 
@@ -187,6 +192,6 @@ def discover_keys(spark: SparkSession, df: DataFrame, max_size: int = 3,
 
 
 __all__ = [
-    "check_superkey", "column_subsets", "dependency_violations", "determined_columns",
+    "check_key", "check_superkey", "column_subsets", "dependency_violations", "determined_columns",
     "discover_fds", "discover_keys", "discover_superkeys", "fd_violations", "superkey_flags",
 ]

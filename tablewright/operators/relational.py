@@ -57,6 +57,86 @@ def clean_columns(df: DataFrame, drop: Sequence[str] = (), fill: dict | None = N
     return out.na.fill(fill) if fill else out
 
 
+# ---------------------------------------------------------------- projections and plain operators
+
+def project(df: DataFrame, cols: Sequence[str | int], renames: dict[str, str] | None = None) -> DataFrame:
+    """Pick columns by name or position, then rename some."""
+    names = [df.columns[c] if isinstance(c, int) else c for c in cols]
+    renames = renames or {}
+    return df.select(*[F.col(n).alias(renames.get(n, n)) for n in names])
+
+
+def derive(df: DataFrame, exprs: dict[str, Column | object]) -> DataFrame:
+    """Add or replace computed and constant columns."""
+    return df.withColumns({k: v if isinstance(v, Column) else F.lit(v) for k, v in exprs.items()})
+
+
+def filter_compare(df: DataFrame, cond: Column | str) -> DataFrame:
+    """Rows meeting a comparison (``=``, ``<=``, ``>`` ... joined by AND)."""
+    return df.where(cond)
+
+
+def filter_in(df: DataFrame, col: str, values: Sequence) -> DataFrame:
+    """Membership in a literal list."""
+    return df.where(F.col(col).isin(list(values)))
+
+
+def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Equi-join; Catalyst picks broadcast or sort-merge from measured sizes."""
+    return left.join(right, on, "inner")
+
+
+def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | Sequence[str]]]) -> DataFrame:
+    """A fact table joined to each dimension on its key; duplicates kept."""
+    out = fact
+    for dim, key in dims:
+        out = out.join(dim, key, "inner")
+    return out
+
+
+def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct over the listed columns; NULL is one value."""
+    return df.select(*cols).distinct()
+
+
+def group_sum(df: DataFrame, keys: Sequence[str], value: str, name: str = "total") -> DataFrame:
+    """Totals per key (partial sums on the map side, then final)."""
+    return df.groupBy(*keys).agg(F.sum(value).alias(name))
+
+
+def group_count(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def group_count_distinct(df: DataFrame, keys: Sequence[str], col: str, name: str = "n_distinct") -> DataFrame:
+    """Exact distinct count of non-NULL values per key."""
+    return df.groupBy(*keys).agg(F.count_distinct(col).alias(name))
+
+
+def group_having(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], cond: Column | str) -> DataFrame:
+    """Aggregate per key and keep the groups meeting ``cond``."""
+    return df.groupBy(*keys).agg(*aggs).where(cond)
+
+
+def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    return df.orderBy(*keys)
+
+
+def limit_rows(df: DataFrame, n: int, order: Sequence[Column | str] = ()) -> DataFrame:
+    """A preview of n rows; give an order for a repeatable result."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
+def intersect_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct rows present in both."""
+    return a.intersect(b)
+
+
+def except_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct rows of a that are not in b (NULLs compare equal)."""
+    return a.subtract(b)
+
+
 # ---------------------------------------------------------------- joins
 
 def semi_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:

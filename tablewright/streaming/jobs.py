@@ -48,7 +48,7 @@ WORD_COUNT_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
 
 
 def word_count_stream(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
-                      files_per_batch: int | None = 1, available_now: bool = True):
+                      files_per_batch: int | None = None, available_now: bool = True):
     """Running lower-cased white-space word counts over arriving lines.
 
     The counts live in the streaming state store (one entry per word); each
@@ -79,7 +79,7 @@ DAILY_AUTHORS_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
 
 
 def daily_post_activity_stream(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
-                               files_per_batch: int | None = 1, available_now: bool = True):
+                               files_per_batch: int | None = None, available_now: bool = True):
     """Per creation day: distinct posts, replies and authors, updated as (late) posts arrive.
 
     Two stateful queries over the same source: one drops redelivered post ids
@@ -111,7 +111,7 @@ def current_daily_activity(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ranked feed
 
 def ranked_feed_stream(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str, k: int = 20,
-                       files_per_batch: int | None = 1, available_now: bool = True):
+                       files_per_batch: int | None = None, available_now: bool = True):
     """Keep each author's best k posts current as posts (and redelivered versions) arrive.
 
     Per batch: the batch's latest version of each post is stored; then, for the
@@ -163,7 +163,7 @@ def current_ranked_feed(spark: SparkSession, out_dir: str, friendships: DataFram
 # ---------------------------------------------------------------- incremental sales load
 
 def sales_incremental_load(spark: SparkSession, source_dir: str, schema: StructType, tables_dir: str,
-                           files_per_batch: int | None = 1, available_now: bool = True):
+                           files_per_batch: int | None = None, available_now: bool = True):
     """Split arriving wide sales exports into sale, buyer and place tables, exactly once.
 
     Sales are appended. Buyer and place rows are merged: a batch stores only
