@@ -9,8 +9,12 @@ from tablewright.operators import profile, social
 from tablewright.sources.io import read_table
 
 
-def _latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return social.latest_versions(read_table(spark, data_dir, "posts"))
+def _latest_posts(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> DataFrame:
+    """Each post's last delivered version, carrying only ``cols`` (and the version) through the shuffle."""
+    posts = read_table(spark, data_dir, "posts")
+    if cols is not None:
+        posts = posts.select(*dict.fromkeys(["post_id", *cols, "ingested_at"]))
+    return social.latest_versions(posts)
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,17 +35,32 @@ def friends_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each online member, friends' posts of the last day with the author's nickname."""
     members = read_table(spark, data_dir, "members")
     viewers = members.where(F.col("status") == "online")
-    return social.friends_feed(_latest_posts(spark, data_dir), members, _pairs(spark, data_dir), viewers)
+    return social.friends_feed(_latest_recent_posts(spark, data_dir), members, _pairs(spark, data_dir), viewers)
+
+
+def _latest_recent_posts(spark: SparkSession, data_dir: str, window_hours: int = 24) -> DataFrame:
+    """Latest versions of the posts created in the last ``window_hours`` hours.
+
+    The latest version of every post is found on narrow key columns; post
+    texts are read only for rows already inside the window, so long texts of
+    old posts never enter a shuffle.
+    """
+    posts = read_table(spark, data_dir, "posts")
+    newest = posts.select(F.max("created_at")).scalar()
+    in_window = posts.where(F.col("created_at") >= newest - F.expr(f"INTERVAL {window_hours} HOURS"))
+    latest = posts.groupBy("post_id").agg(F.max("ingested_at").alias("ingested_at"))
+    return in_window.join(latest, ["post_id", "ingested_at"], "left_semi").dropDuplicates(["post_id"])
 
 
 def ranked_feed(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Each member's best k friends' posts by likes, then recency."""
-    return social.ranked_feed(_latest_posts(spark, data_dir), _pairs(spark, data_dir), k)
+    posts = _latest_posts(spark, data_dir, ["user_id", "likes", "created_at"])
+    return social.ranked_feed(posts, _pairs(spark, data_dir), k)
 
 
 def reply_threads(spark: SparkSession, data_dir: str, max_depth: int = 100) -> DataFrame:
     """Root post and depth of every post (NULL for broken, cyclic or too deep chains)."""
-    return social.reply_threads(_latest_posts(spark, data_dir), max_depth)
+    return social.reply_threads(_latest_posts(spark, data_dir, ["parent_id"]), max_depth)
 
 
 # (table, key column) primary keys and (table, referring column, target table, target column) references.
