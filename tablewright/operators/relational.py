@@ -231,6 +231,17 @@ def top_k(df: DataFrame, by: str, k: int = 20, tie: str | None = None,
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def top_per_group(df: DataFrame, group: str, order: list[Column], k: int, rank: str = "rank") -> DataFrame:
+    """The first k rows of each group in ``order``, numbered 1..k.
+
+    Written as ``row_number() <= k`` so Spark keeps at most k rows per group
+    and partition before the shuffle (a partial ``WindowGroupLimit``).
+    """
+    w = Window.partitionBy(group).orderBy(*order)
+    return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k) \
+        .withColumn(rank, F.col(rank).cast("int"))
+
+
 def sequential_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number rows 1..n in a total order without funnelling them through one task.
 

@@ -21,9 +21,8 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from tablewright.operators.relational import last_per_key
+from tablewright.operators.relational import last_per_key, top_per_group
 from tablewright.session import checkpoint_root
 
 
@@ -59,13 +58,6 @@ def friends_feed(posts: DataFrame, members: DataFrame, pairs: DataFrame, viewers
         "viewer_id", "post_id", "author_id", "nickname", "created_at", "text", "attachment")
 
 
-def top_per_group(df: DataFrame, group: str, order: list[Column], k: int, rank: str = "rank") -> DataFrame:
-    """The first k rows of each group in ``order``, numbered 1..k."""
-    w = Window.partitionBy(group).orderBy(*order)
-    return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k) \
-        .withColumn(rank, F.col(rank).cast("int"))
-
-
 def ranked_feed(posts: DataFrame, pairs: DataFrame, k: int = 20) -> DataFrame:
     """Each viewer's best k friends' posts by likes, then recency, then post id (all descending)."""
     order = [F.col("likes").desc(), F.col("created_at").desc(), F.col("post_id").desc()]

@@ -7,6 +7,8 @@ persisted training rows that are released afterwards.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,7 @@ FEATURES = TERRAIN + [f"Wilderness_Area{i}" for i in range(1, 5)] + [f"Soil_Type
 SPLIT_SEED = 42
 CV_TREES = [5, 10, 30, 50, 70]
 CV_DEPTHS = [5, 10, 15]
+log = logging.getLogger(__name__)
 
 
 def plots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,11 +146,11 @@ def cover_type_cross_validation(spark: SparkSession, data_dir: str,
     rows = []
     for i, params in enumerate(grid):
         named = {p.name: v for p, v in params.items()}
-        rows.append((int(named["numTrees"]), int(named["maxDepth"]), float(metrics[i]), i == best,
-                     float(validation_accuracy) if i == best else None))
-    return spark.createDataFrame(
-        rows, "num_trees int, max_depth int, avg_accuracy double, best boolean, validation_accuracy double") \
-        .select("num_trees", "max_depth", "avg_accuracy", "best")
+        rows.append((int(named["numTrees"]), int(named["maxDepth"]), float(metrics[i]), i == best))
+        if i == best:
+            log.info("best forest %s trees, depth %s: validation accuracy %.4f",
+                     named["numTrees"], named["maxDepth"], validation_accuracy)
+    return spark.createDataFrame(rows, "num_trees int, max_depth int, avg_accuracy double, best boolean")
 
 
 def _final_tree(spark: SparkSession, data_dir: str):

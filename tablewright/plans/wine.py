@@ -566,3 +566,57 @@ def approx_buyers_per_region(spark: SparkSession, data_dir: str, relative_sd: fl
 APPROX_BUYERS_PER_REGION_EXACT_SQL = """
 SELECT region, count(DISTINCT nb) AS buyers FROM wine_sales WHERE region IS NOT NULL GROUP BY region
 """
+
+
+# ---------------------------------------------------------------- sales by region
+
+# Purchase dates arrive as YYYY-MM-DD or as DD/MM/YYYY; anything else has no year.
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+
+
+def purchase_year(col: str = "dates"):
+    """Year of a purchase date written in either export format, else NULL."""
+    text = F.col(col)
+    return F.when(text.rlike(ISO_DATE), F.substring(text, 1, 4).cast("int")) \
+        .when(text.rlike(DAY_FIRST_DATE), F.substring(text, 7, 4).cast("int"))
+
+
+def sales_per_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bottles sold and purchase lines per region of sale and purchase year (either date format)."""
+    ws = read_table(spark, data_dir, "wine_sales")
+    return ws.where(F.col("nv").isNotNull() & F.col("region").isNotNull()) \
+        .groupBy("region", purchase_year().alias("year")) \
+        .agg(F.sum("qte").alias("bottles"), F.count(F.lit(1)).alias("n_lines"))
+
+
+SALES_PER_REGION_YEAR_SQL = """
+SELECT region, CASE WHEN regexp_full_match(dates, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(substr(dates, 1, 4) AS INT)
+                    WHEN regexp_full_match(dates, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN CAST(substr(dates, 7, 4) AS INT)
+               END AS year,
+       sum(qte)::BIGINT AS bottles, count(*) AS n_lines
+FROM wine_sales WHERE nv IS NOT NULL AND region IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def top_buyers_per_region(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k buyers with the most bottles in each region of sale (ties by buyer number).
+
+    Bottles are summed per (region, buyer) first; the per-region ranking is
+    limited to k rows per partition before its shuffle, so a region holding
+    most sales still sends only k candidates per partition.
+    """
+    ws = read_table(spark, data_dir, "wine_sales")
+    totals = ws.where(F.col("nv").isNotNull() & F.col("nb").isNotNull() & F.col("region").isNotNull()) \
+        .groupBy("region", "nb").agg(F.sum("qte").alias("bottles")).where(F.col("bottles").isNotNull())
+    return rel.top_per_group(totals, "region", [F.col("bottles").desc(), F.col("nb").asc()], k) \
+        .select("region", "rank", "nb", "bottles")
+
+
+TOP_BUYERS_PER_REGION_SQL = """
+SELECT region, CAST(rank AS INTEGER) AS rank, nb, bottles FROM (
+  SELECT region, nb, bottles, row_number() OVER (PARTITION BY region ORDER BY bottles DESC, nb) AS rank FROM (
+    SELECT region, nb, sum(qte)::BIGINT AS bottles FROM wine_sales
+    WHERE nv IS NOT NULL AND nb IS NOT NULL AND region IS NOT NULL GROUP BY 1, 2) WHERE bottles IS NOT NULL)
+WHERE rank <= 3
+"""

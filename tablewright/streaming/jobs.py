@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.text import whitespace_tokens
 from tablewright.operators import social
+from tablewright.operators.relational import top_per_group
 from tablewright.streaming.sinks import BATCH_COL, latest_per_key, read_batches, write_batch
 
 
@@ -130,7 +131,7 @@ def ranked_feed_stream(spark: SparkSession, source_dir: str, schema: StructType,
         stored = read_batches(spark, f"{out_dir}/versions", version_schema).drop(BATCH_COL) \
             .join(touched, "user_id", "left_semi")
         latest = social.latest_versions(stored)
-        best = social.top_per_group(latest.select("post_id", F.col("user_id").alias("author_id"), "likes",
+        best = top_per_group(latest.select("post_id", F.col("user_id").alias("author_id"), "likes",
                                                   "created_at"), "author_id", order, k, "author_rank")
         write_batch(best, f"{out_dir}/author_top", batch_id)
 
@@ -156,7 +157,7 @@ def current_ranked_feed(spark: SparkSession, out_dir: str, friendships: DataFram
     order = [F.col("likes").desc(), F.col("created_at").desc(), F.col("post_id").desc()]
     candidates = pairs.select(F.col("user_id").alias("viewer_id"), F.col("friend_id").alias("author_id")) \
         .join(current, "author_id")
-    return social.top_per_group(candidates, "viewer_id", order, k).select(
+    return top_per_group(candidates, "viewer_id", order, k).select(
         "viewer_id", "rank", "post_id", "author_id", "likes", "created_at")
 
 

@@ -31,6 +31,8 @@ ORACLE_CASES = [
     (wine.view_snapshot_drift, wine.VIEW_SNAPSHOT_DRIFT_SQL),
     (wine.normalize_wine_sales, wine.NORMALIZE_WINE_SALES_SQL),
     (wine.normalize_wine_production, wine.NORMALIZE_WINE_PRODUCTION_SQL),
+    (wine.sales_per_region_year, wine.SALES_PER_REGION_YEAR_SQL),
+    (wine.top_buyers_per_region, wine.TOP_BUYERS_PER_REGION_SQL),
 ]
 
 
@@ -61,3 +63,12 @@ def test_snapshot_ignores_later_promotion(spark, sf001):
     rows = {r["relation"]: (r["n_gros"], r["n_rows"]) for r in wine.view_snapshot_drift(spark, sf001).collect()}
     assert rows["idle_snapshot"][1] == rows["idle_view"][1] + 1
     assert rows["good_view"][0] >= rows["good_snapshot"][0]
+
+
+def test_approximate_buyers_within_tolerance(spark, sf001):
+    from tests.oracle import duck
+    exact = dict(duck(sf001).execute(wine.APPROX_BUYERS_PER_REGION_EXACT_SQL).fetchall())
+    got = {r["region"]: r["buyers"] for r in wine.approx_buyers_per_region(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    for region, n in exact.items():
+        assert abs(got[region] - n) <= 0.05 * n
