@@ -35,6 +35,8 @@ CLOSES_PARAGRAPH = frozenset(["address", "article", "aside", "blockquote", "div"
                               "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "nav",
                               "ol", "pre", "section", "table", "ul"])
 RAW_TEXT = frozenset(["script", "style"])
+# Matched elements are handed back to Spark in chunks of this many rows.
+OUTPUT_CHUNK_ROWS = 10_000
 
 ELEMENT_FIELDS = [
     StructField("selector", StringType()), StructField("position", IntegerType()),
@@ -242,7 +244,11 @@ def html_elements(pages: DataFrame, selectors: dict[str, str] | Sequence[str],
                         rows.append(key_vals + match)
                 except Exception:  # a broken page must not fail the job
                     continue
-            yield pd.DataFrame(rows, columns=out_cols)
+                if len(rows) >= OUTPUT_CHUNK_ROWS:
+                    yield pd.DataFrame(rows, columns=out_cols)
+                    rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=out_cols)
 
     return pages.select(*keys, html_col).mapInPandas(scan, schema)
 

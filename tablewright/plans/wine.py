@@ -24,7 +24,7 @@ from tablewright.operators.dependencies import (check_superkey as _check_superke
 from tablewright.operators.tables import (compare_snapshot, create_view, insert_rows,
                                           replace_table_contents, save_table)
 from tablewright.session import unique_name, work_dir
-from tablewright.sources.io import read_table
+from tablewright.sources.io import read_table, table_path
 
 TARGET_VINTAGE = 1980
 
@@ -388,10 +388,16 @@ class WineCatalog:
     @classmethod
     def from_exports(cls, spark: SparkSession, data_dir: str, root: str | None = None,
                      with_wines: bool = False) -> "WineCatalog":
+        """Store the buyer table (it changes) and define sales as a view over the export.
+
+        The sale view reads the export in place, so registering views never
+        copies the purchase lines.
+        """
         cat = cls(spark, root)
         ws = read_table(spark, data_dir, "wine_sales")
         cat.save(buyers(ws), "buyer")
-        cat.save(sales(ws), "sale")
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {cat.name('sale')} AS SELECT nv, nb, qte, dates, lieu "
+                  f"FROM parquet.`{table_path(data_dir, 'wine_sales')}` WHERE nv IS NOT NULL")
         if with_wines:
             cat.save(wines(read_table(spark, data_dir, "wine_harvests")), "wine")
         return cat

@@ -19,6 +19,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Stored web pages are large: fewer pages per Arrow batch bound Python memory in the HTML scan.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    # Streaming state (running counts, seen post ids) lives in RocksDB off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

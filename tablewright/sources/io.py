@@ -84,9 +84,10 @@ def sink_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite a CSV folder with a header row; one part file when asked.
 
     A single file means one task writes everything: use it only for results
-    whose size is known to be small.
+    whose size is known to be small. ``repartition(1)`` (not ``coalesce``)
+    keeps the work that produces the rows parallel; only the write is single.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("overwrite").option("header", True).csv(path)
 
 
