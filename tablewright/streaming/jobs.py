@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tablewright.functions.text import whitespace_tokens
 from tablewright.operators import social
@@ -111,29 +111,39 @@ def current_daily_activity(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ranked feed
 
+AUTHOR_BUCKETS = 64
+
+
 def ranked_feed_stream(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str, k: int = 20,
                        files_per_batch: int | None = None, available_now: bool = True):
     """Keep each author's best k posts current as posts (and redelivered versions) arrive.
 
-    Per batch: the batch's latest version of each post is stored; then, for the
-    authors the batch touched, the best k of all their stored latest versions
-    are recomputed and stored. Viewers' feeds are these per-author lists
-    fanned out over the friend pairs (read once) and cut to k per viewer.
+    Per batch: the batch's latest version of each post is stored, partitioned
+    by a hash bucket of the author; then, for the authors the batch touched,
+    the best k of all their stored latest versions are recomputed and stored.
+    Only the touched buckets are read back (partition pruning). Viewers' feeds
+    are these per-author lists fanned out over the friend pairs and cut to k.
     """
     order = [F.col("likes").desc(), F.col("created_at").desc(), F.col("post_id").desc()]
     cols = ["post_id", "user_id", "likes", "created_at", "ingested_at"]
-    version_schema = StructType([f for f in schema.fields if f.name in cols])
+    version_schema = StructType([f for f in schema.fields if f.name in cols]
+                                + [StructField("author_bucket", IntegerType())])
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(AUTHOR_BUCKETS)).cast("int")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = social.latest_versions(batch.select(*cols))
-        write_batch(fresh, f"{out_dir}/versions", batch_id)
+        fresh = social.latest_versions(batch.select(*cols)).withColumn("author_bucket", bucket).persist()
+        fresh.write.mode("overwrite").partitionBy("author_bucket") \
+            .parquet(f"{out_dir}/versions/{BATCH_COL}={batch_id}")
+        touched_buckets = [r[0] for r in fresh.select("author_bucket").distinct().collect()]
         touched = fresh.select("user_id").distinct()
-        stored = read_batches(spark, f"{out_dir}/versions", version_schema).drop(BATCH_COL) \
+        stored = read_batches(spark, f"{out_dir}/versions", version_schema) \
+            .where(F.col("author_bucket").isin(touched_buckets)).drop(BATCH_COL, "author_bucket") \
             .join(touched, "user_id", "left_semi")
         latest = social.latest_versions(stored)
         best = top_per_group(latest.select("post_id", F.col("user_id").alias("author_id"), "likes",
-                                                  "created_at"), "author_id", order, k, "author_rank")
+                                           "created_at"), "author_id", order, k, "author_rank")
         write_batch(best, f"{out_dir}/author_top", batch_id)
+        fresh.unpersist()
 
     posts = _source(spark, source_dir, schema, files_per_batch)
     writer = posts.writeStream.foreachBatch(apply)
