@@ -87,7 +87,7 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_preprocess(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the prepared campaigns (unused raw columns dropped) and return the stored table."""
-    out = out_dir or work_dir(spark, "campaigns_prepared")
+    out = f"{out_dir or work_dir(spark, 'campaigns_prepared')}/prepared_campaigns"
     _prepared(spark, data_dir).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

@@ -25,9 +25,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lower-cased white-space word counts of every line, written as (word, count) Parquet.
 
-    Writing into an existing ``out_dir`` replaces the earlier output.
+    The counts go to ``<out_dir>/word_counts``, replacing an earlier output there.
     """
-    out = out_dir or work_dir(spark, "corpus_word_count")
+    out = f"{out_dir or work_dir(spark, 'corpus_word_count')}/word_counts"
     text.word_count_whitespace(_lines(spark, data_dir).select("value")) \
         .write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

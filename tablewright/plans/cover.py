@@ -166,7 +166,7 @@ def cover_type_submission(spark: SparkSession, data_dir: str, out_dir: str | Non
     The CSV is one part file because the submission format asks for it; the
     prediction itself runs in parallel and only the final write is single-task.
     """
-    out = out_dir or work_dir(spark, "cover_submission")
+    out = f"{out_dir or work_dir(spark, 'cover_submission')}/submission"
     model = _final_tree(spark, data_dir)
     unlabelled = with_features(plots(spark, data_dir).where(F.col(LABEL).isNull()))
     predictions = models.predict(model, unlabelled, "Id", LABEL)

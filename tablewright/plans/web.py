@@ -131,7 +131,7 @@ def clean_listings(raw: DataFrame) -> DataFrame:
 
 def car_listing_harvest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Links from search pages, then one cleaned listing per linked ad page; written as a table."""
-    out = out_dir or work_dir(spark, "car_listings")
+    out = f"{out_dir or work_dir(spark, 'car_listings')}/car_listings"
     winners, elements = page_elements(spark, data_dir, CAR_SELECTORS)
     elements = elements.persist()
     targets = winners.join(ad_links(elements), "url")

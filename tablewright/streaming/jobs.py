@@ -111,7 +111,7 @@ def current_daily_activity(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ranked feed
 
-AUTHOR_BUCKETS = 64
+AUTHOR_BUCKETS = 32
 
 
 def ranked_feed_stream(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str, k: int = 20,
@@ -132,7 +132,7 @@ def ranked_feed_stream(spark: SparkSession, source_dir: str, schema: StructType,
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = social.latest_versions(batch.select(*cols)).withColumn("author_bucket", bucket).persist()
-        fresh.write.mode("overwrite").partitionBy("author_bucket") \
+        fresh.repartition("author_bucket").write.mode("overwrite").partitionBy("author_bucket") \
             .parquet(f"{out_dir}/versions/{BATCH_COL}={batch_id}")
         touched_buckets = [r[0] for r in fresh.select("author_bucket").distinct().collect()]
         touched = fresh.select("user_id").distinct()

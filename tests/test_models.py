@@ -51,9 +51,8 @@ def test_reloaded_tree_predicts_the_same(spark, sf001):
 
 
 def test_submission_is_one_csv_with_header(spark, sf001, tmp_path):
-    out = str(tmp_path / "submission")
-    df = cover.cover_type_submission(spark, sf001, out)
-    files = glob.glob(os.path.join(out, "part-*.csv"))
+    df = cover.cover_type_submission(spark, sf001, str(tmp_path))
+    files = glob.glob(os.path.join(str(tmp_path), "submission", "part-*.csv"))
     assert len(files) == 1
     with open(files[0]) as fh:
         assert fh.readline().strip() == "Id,Cover_Type"
