@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tablewright.functions.numbers import decimal_number, truncated_integer
 from tablewright.operators import features as feat
-from tablewright.operators import models
+from tablewright.operators import models, profile
 from tablewright.session import work_dir
 from tablewright.sources.io import table_path
 
@@ -79,10 +79,7 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, min and max of each figure, in one scan."""
     raw = raw_campaigns(spark, data_dir)
     values = raw.select(*[truncated_integer(F.col(c).cast("string"), 32).alias(c) for c in DESCRIBED])
-    stats = values.agg(*[F.struct(F.lit(c).alias("column"), F.count(c).alias("count"), F.avg(c).alias("mean"),
-                                  F.stddev_samp(c).alias("stddev"), F.min(c).alias("min"), F.max(c).alias("max"))
-                         .alias(f"s{i}") for i, c in enumerate(DESCRIBED)])
-    return stats.select(F.explode(F.array(*[f"s{i}" for i in range(len(DESCRIBED))])).alias("s")).select("s.*")
+    return profile.describe_columns(values, DESCRIBED)
 
 
 def campaign_preprocess(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -141,6 +141,18 @@ def car_listing_harvest(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(out)
 
 
+def listing_price_by_model_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings, price range, mean price and mean mileage per trim level and year of the cleaned ads.
+
+    Reads the listings written by :func:`car_listing_harvest`; a listing
+    without a trim level or year is grouped under NULL.
+    """
+    listings = car_listing_harvest(spark, data_dir)
+    return listings.groupBy("model", "year").agg(
+        F.count(F.lit(1)).alias("n_listings"), F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"), F.avg("price").alias("avg_price"), F.avg("km").alias("avg_km"))
+
+
 def expand_listing_pages(spark: SparkSession, data_dir: str, per_page: int = RESULTS_PER_PAGE) -> DataFrame:
     """One URL per result page of each first search page, from its hit count."""
     _, elements = page_elements(spark, data_dir, {"hits": ".numAnn"}, ["/listing?", "page=1&"])

@@ -108,3 +108,11 @@ def test_broken_pages_do_not_fail(spark):
                                "page_id long, html string")
     rows = html_elements(df, {"b": "b", "p": "div p"}).collect()
     assert {(r["page_id"], r["selector"], r["text"]) for r in rows} == {(1, "b", "bold"), (1, "p", "unclosed bold")}
+
+
+def test_price_summary_matches_listings(spark, site):
+    listings = web.car_listing_harvest(spark, site).collect()
+    summary = {(r["model"], r["year"]): r for r in web.listing_price_by_model_year(spark, site).collect()}
+    assert sum(r["n_listings"] for r in summary.values()) == len(listings)
+    one = summary[("INTENS", 2017)]
+    assert (one["min_price"], one["max_price"], one["avg_km"]) == (20850, 20850, 48260.0)
