@@ -8,8 +8,7 @@ adding to it; readers see the union of all batch folders as one table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -22,21 +21,13 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/{BATCH_COL}={batch_id}")
 
 
-def _has_batches(spark: SparkSession, root: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return False
-    return any(s.getPath().getName().startswith(f"{BATCH_COL}=") for s in fs.listStatus(path))
-
-
 def read_batches(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
     """All batch folders under ``root`` as one table (with ``batch_id``), optionally only earlier batches."""
     full = StructType(list(schema.fields) + [StructField(BATCH_COL, LongType())])
-    if not _has_batches(spark, root):
+    try:
+        df = spark.read.schema(full).parquet(root)
+    except AnalysisException:  # nothing written yet
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(root)
     return df.where(F.col(BATCH_COL) < before) if before is not None else df
 
 
@@ -45,12 +36,3 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     cols = [c for c in df.columns if c not in keys and c != BATCH_COL]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH_COL)).alias("__v"))
     return latest.select(*keys, *[F.col("__v")[c].alias(c) for c in cols])
-
-
-def run_until_caught_up(stream_writer_factory: Callable[[], object]) -> None:
-    """Start a query that processes everything available now, wait for it, and surface errors."""
-    query = stream_writer_factory()
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"streaming query failed: {error}")

@@ -8,7 +8,6 @@ pages with repeated labels and a label in the last cell, and a link list.
 from __future__ import annotations
 
 import datetime
-import os
 
 import pytest
 
