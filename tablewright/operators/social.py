@@ -7,8 +7,8 @@ from overloading one task:
   ``WindowGroupLimit`` before the shuffle, so each partition sends at most k
   rows per group. When the score does not depend on the viewer, posts are cut
   to k per author before they are fanned out to viewers.
-* Fan-out joins on a popular author are left to adaptive execution, which
-  splits skewed join partitions at runtime.
+* Fan-out joins on a popular author salt that author's edges over several
+  tasks and repeat its (few) posts per salt; other authors join normally.
 
 Reply threads are resolved by pointer jumping: each pass doubles the distance
 every post has climbed, so a depth cap of 100 needs 7 passes instead of 100
@@ -22,7 +22,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.relational import last_per_key, top_per_group
+from tablewright.operators.relational import last_per_key, salted_join, top_per_group
 from tablewright.session import checkpoint_root
 
 
@@ -54,7 +54,7 @@ def friends_feed(posts: DataFrame, members: DataFrame, pairs: DataFrame, viewers
     named = recent.join(members.select(F.col("user_id").alias("author_id"), "nickname"), "author_id", "left")
     viewer_friends = pairs.join(viewers.select("user_id").distinct(), "user_id") \
         .select(F.col("user_id").alias("viewer_id"), F.col("friend_id").alias("author_id"))
-    return viewer_friends.join(named, "author_id").select(
+    return salted_join(viewer_friends, named, "author_id").select(
         "viewer_id", "post_id", "author_id", "nickname", "created_at", "text", "attachment")
 
 
@@ -63,8 +63,9 @@ def ranked_feed(posts: DataFrame, pairs: DataFrame, k: int = 20) -> DataFrame:
     order = [F.col("likes").desc(), F.col("created_at").desc(), F.col("post_id").desc()]
     per_author = top_per_group(posts.select("post_id", F.col("user_id").alias("author_id"), "likes", "created_at"),
                                "author_id", order, k, "__author_rank").drop("__author_rank")
-    candidates = pairs.select(F.col("user_id").alias("viewer_id"), F.col("friend_id").alias("author_id")) \
-        .join(per_author, "author_id")
+    candidates = salted_join(
+        pairs.select(F.col("user_id").alias("viewer_id"), F.col("friend_id").alias("author_id")),
+        per_author, "author_id")
     return top_per_group(candidates, "viewer_id", order, k).select(
         "viewer_id", "rank", "post_id", "author_id", "likes", "created_at")
 

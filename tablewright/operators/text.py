@@ -46,6 +46,16 @@ def term_counts(df: DataFrame, id_col: str, col: str = "value", unit: str = "wor
     raise ValueError(f"unit must be 'word' or 'letter', not {unit!r}")
 
 
+def term_count_maps(counts: DataFrame, id_col: str, term: str = "word") -> DataFrame:
+    """One row per document with its counts as a map of term to count.
+
+    Each map holds one document's distinct terms, so it is bounded by the
+    document, not by the corpus.
+    """
+    return counts.groupBy(id_col).agg(
+        F.map_from_entries(F.collect_list(F.struct(term, "count"))).alias("counts"))
+
+
 def token_stats(df: DataFrame, keys: Sequence[str], col: str = "value") -> DataFrame:
     """Per group: token count, min/max/mean length in code points, and tokens of two or
     more characters whose first and last characters are equal."""

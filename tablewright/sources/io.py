@@ -57,11 +57,13 @@ def create_table(spark: SparkSession, name: str, schema: StructType | str,
 
 
 def scan_sheets(spark: SparkSession, paths: dict[str, str], na_values: Sequence[str] = ("nc",),
-                tag: str = "sheet") -> DataFrame:
+                tag: str = "sheet", first_col: str | None = None) -> DataFrame:
     """Stack per-sheet CSV exports into one frame tagged with the sheet name.
 
     Sheets may have different columns; they are aligned by name and missing
-    columns become NULL. Every marker in ``na_values`` becomes NULL.
+    columns become NULL. Every marker in ``na_values`` becomes NULL. When the
+    first column is named differently on each sheet, ``first_col`` gives it one
+    name before stacking.
     """
     frames = []
     for sheet, path in paths.items():
@@ -69,11 +71,16 @@ def scan_sheets(spark: SparkSession, paths: dict[str, str], na_values: Sequence[
         df = df.select(*[F.when(F.col(c).isin(*na_values), None).otherwise(F.col(c)).alias(c)
                          for c in df.columns])
         frames.append(df.withColumn(tag, F.lit(sheet)))
-    return union_tagged(frames)
+    return union_tagged(frames, first_col=first_col)
 
 
-def union_tagged(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping duplicates; missing columns are NULL."""
+def union_tagged(frames: Sequence[DataFrame], first_col: str | None = None) -> DataFrame:
+    """Stack frames by column name, keeping duplicates; missing columns are NULL.
+
+    With ``first_col``, each frame's first column is renamed to it first.
+    """
+    if first_col is not None:
+        frames = [df.withColumnRenamed(df.columns[0], first_col) for df in frames]
     out = frames[0]
     for df in frames[1:]:
         out = out.unionByName(df, allowMissingColumns=True)

@@ -59,3 +59,11 @@ def test_whitespace_counts_sum_to_tokens(spark, sf001):
                           F.trim(F.regexp_replace("value", r"(?U)\s+", " ")).alias("t")) \
         .where(F.col("t") != "").agg(F.sum("n")).first()[0]
     assert total == tokens
+
+
+def test_term_maps_hold_each_files_counts(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
+    counts = text.term_counts(lines, "file")
+    maps = {r["file"]: r["counts"] for r in text.term_count_maps(counts, "file").collect()}
+    for r in counts.limit(50).collect():
+        assert maps[r["file"]][r["word"]] == r["count"]

@@ -64,3 +64,11 @@ def test_view_follows_changes_and_snapshot_does_not(spark, tmp_path):
     tables.drop_relation(spark, "kind_a_snap")
     assert not spark.catalog.tableExists("kind_a_v") and not spark.catalog.tableExists("kind_a_snap")
     assert view.columns == ["id", "kind"]
+
+
+def test_first_column_aligned_across_sheets(spark, tmp_path):
+    # Made-up sheets whose first column is named differently.
+    (tmp_path / "x.csv").write_text("SPECIALITE,n\nA,1\n", encoding="utf-8")
+    (tmp_path / "y.csv").write_text("PROFESSION,n\nB,2\n", encoding="utf-8")
+    df = io.scan_sheets(spark, {"x": str(tmp_path / "x.csv"), "y": str(tmp_path / "y.csv")}, first_col="profession")
+    assert sorted((r["profession"], r["sheet"]) for r in df.collect()) == [("A", "x"), ("B", "y")]
