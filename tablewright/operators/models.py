@@ -37,7 +37,9 @@ def logistic_multiclass(label: str, features: str = "features") -> LogisticRegre
 
 def random_forest(label: str, trees: int = 20, depth: int = 5, features: str = "features",
                   seed: int = 7) -> RandomForestClassifier:
-    return RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=trees, maxDepth=depth, seed=seed)
+    """Random forest; node ids are cached (and checkpointed) so deep trees do not re-walk every row."""
+    return RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=trees, maxDepth=depth, seed=seed,
+                                  cacheNodeIds=True, checkpointInterval=10)
 
 
 def decision_tree(label: str, depth: int = 30, bins: int = 50, impurity: str = "entropy",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import features as feat
 from tablewright.operators import models
-from tablewright.session import work_dir
+from tablewright.session import checkpoint_root, work_dir
 from tablewright.sources.io import read_table, sink_csv
 
 LABEL = "Cover_Type"
@@ -89,6 +89,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_and_predict(spark: SparkSession, data_dir: str, estimator, name: str) -> DataFrame:
+    checkpoint_root(spark)  # tree learners checkpoint their node-id cache there
     train, validation = labelled_split(spark, data_dir)
     train = train.persist()
     model = estimator.fit(train)
@@ -115,6 +116,7 @@ def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cover_type_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation accuracy of four classifiers trained on the same plots."""
+    checkpoint_root(spark)
     train, validation = labelled_split(spark, data_dir)
     train, validation = train.persist(), validation.persist()
     fitted = {
@@ -133,6 +135,7 @@ def cover_type_cross_validation(spark: SparkSession, data_dir: str,
                                 trees: tuple[int, ...] = tuple(CV_TREES),
                                 depths: tuple[int, ...] = tuple(CV_DEPTHS)) -> DataFrame:
     """Three-fold cross-validated accuracy of each (trees, depth) pair; best refitted and validated."""
+    checkpoint_root(spark)
     train, validation = labelled_split(spark, data_dir)
     train = train.persist()
     forest = models.random_forest(LABEL)
@@ -154,6 +157,7 @@ def cover_type_cross_validation(spark: SparkSession, data_dir: str,
 
 
 def _final_tree(spark: SparkSession, data_dir: str):
+    checkpoint_root(spark)
     labelled = with_features(plots(spark, data_dir).where(F.col(LABEL).isNotNull())).persist()
     model = models.decision_tree(LABEL).fit(labelled)
     labelled.unpersist()
