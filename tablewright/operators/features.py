@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import (CountVectorizer, OneHotEncoder, RegexTokenizer, StandardScaler,
+from pyspark.ml.feature import (IDF, CountVectorizer, OneHotEncoder, RegexTokenizer, StandardScaler,
                                 StopWordsRemover, StringIndexer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -50,6 +50,18 @@ def count_vectorizer(input_col: str = "filtered", output_col: str = "tf",
     return CountVectorizer(inputCol=input_col, outputCol=output_col, minTF=min_tf, minDF=min_df)
 
 
+def count_vectorize(df: DataFrame, col: str = "filtered", out: str = "tf", min_tf: float = 2.0,
+                    min_df: float = 1.0) -> DataFrame:
+    """Learn a vocabulary and add sparse term-count vectors (terms seen fewer than ``min_tf`` times
+    in a document are dropped from that document)."""
+    return count_vectorizer(col, out, min_tf, min_df).fit(df).transform(df)
+
+
+def tf_idf(df: DataFrame, col: str = "tf", out: str = "tfidf") -> DataFrame:
+    """Weight count vectors by ``ln((N + 1) / (df + 1))``."""
+    return IDF(inputCol=col, outputCol=out).fit(df).transform(df)
+
+
 def term_counts_table(df: DataFrame, id_col: str, tokens_col: str = "filtered", min_tf: int = 2) -> DataFrame:
     """(id, term, count) for terms occurring at least ``min_tf`` times in their document."""
     exploded = df.select(id_col, F.explode(tokens_col).alias("term"))
@@ -126,6 +138,10 @@ def pressure(elevation: Column) -> Column:
                                                  F.lit(BAROMETRIC_EXPONENT))
 
 
+def pressure_feature(df: DataFrame, elevation: str = "Elevation", out: str = "pressure") -> DataFrame:
+    return df.withColumn(out, pressure(F.col(elevation)))
+
+
 def standardize(df: DataFrame, cols: Sequence[str], fit_on: DataFrame) -> DataFrame:
     """Zero mean, unit sample variance per column, statistics taken from ``fit_on``.
 

@@ -48,6 +48,32 @@ def decision_tree(label: str, depth: int = 30, bins: int = 50, impurity: str = "
                                   impurity=impurity, minInfoGain=min_gain, seed=seed)
 
 
+def train_logistic_binary(df: DataFrame, label: str, features: str = "features", reg_param: float = 0.0):
+    """Fit the binary logistic model (thresholds 0.7 / 0.3) on persisted rows."""
+    return _fit(logistic_binary(label, features, reg_param), df)
+
+
+def train_logistic_multiclass(df: DataFrame, label: str, features: str = "features"):
+    return _fit(logistic_multiclass(label, features), df)
+
+
+def train_random_forest(df: DataFrame, label: str, trees: int = 20, depth: int = 5, features: str = "features"):
+    return _fit(random_forest(label, trees, depth, features), df)
+
+
+def train_decision_tree(df: DataFrame, label: str, depth: int = 30, bins: int = 50, impurity: str = "entropy",
+                        min_gain: float = 0.0, features: str = "features"):
+    return _fit(decision_tree(label, depth, bins, impurity, min_gain, features), df)
+
+
+def _fit(estimator: Estimator, df: DataFrame):
+    rows = df.persist()
+    try:
+        return estimator.fit(rows)
+    finally:
+        rows.unpersist()
+
+
 def text_pipeline(text: str, categorical: Sequence[str], numeric: Sequence[str], label: str,
                   min_df: float = 1.0, reg_param: float = 0.0) -> Pipeline:
     """Ten stages from raw columns to the binary classifier.

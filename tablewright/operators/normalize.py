@@ -50,3 +50,31 @@ def normalize(df: DataFrame, spec: Sequence[TableSpec], out_dir: str) -> dict[st
         extract_fact(df, t.required, t.cols, t.distinct).write.mode("overwrite").parquet(f"{out_dir}/{t.name}")
         tables[t.name] = spark.read.parquet(f"{out_dir}/{t.name}")
     return tables
+
+
+def check_constraints(tables: dict[str, DataFrame], primary_keys: Sequence[tuple[str, str]],
+                      references: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """Duplicate primary keys and orphaned references, one row per broken (constraint, value).
+
+    ``primary_keys`` lists (table, column); ``references`` lists (table,
+    column, target table, target column). Each check is a grouped count or an
+    anti join on the key; NULLs break nothing. Output: constraint
+    ('table.column'), kind ('duplicate_key' or 'orphan'), value (as text),
+    n_rows (the rows involved).
+    """
+    parts = []
+    for table, col in primary_keys:
+        dup = tables[table].where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_rows")) \
+            .where(F.col("n_rows") > 1)
+        parts.append(dup.select(F.lit(f"{table}.{col}").alias("constraint"), F.lit("duplicate_key").alias("kind"),
+                                F.col(col).cast("string").alias("value"), "n_rows"))
+    for table, col, target, target_col in references:
+        referring = tables[table].where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
+        known = tables[target].select(F.col(target_col).alias(col)).where(F.col(col).isNotNull())
+        parts.append(referring.join(known, col, "left_anti").select(
+            F.lit(f"{table}.{col}").alias("constraint"), F.lit("orphan").alias("kind"),
+            F.col(col).cast("string").alias("value"), "n_rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

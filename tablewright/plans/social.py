@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators import profile, social
+from tablewright.operators import normalize, profile, social
 from tablewright.sources.io import read_table
 
 
@@ -75,22 +75,7 @@ REFERENCES = [("members", "address_id", "addresses", "address_id"),
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate primary keys and orphaned references; one row per broken (constraint, value)."""
     tables = {t: read_table(spark, data_dir, t) for t in ("members", "addresses", "friendships", "posts")}
-    parts = []
-    for table, col in PRIMARY_KEYS:
-        dup = tables[table].where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_rows")) \
-            .where(F.col("n_rows") > 1)
-        parts.append(dup.select(F.lit(f"{table}.{col}").alias("constraint"), F.lit("duplicate_key").alias("kind"),
-                                F.col(col).cast("string").alias("value"), "n_rows"))
-    for table, col, target, target_col in REFERENCES:
-        referring = tables[table].where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
-        known = tables[target].select(F.col(target_col).alias(col)).where(F.col(col).isNotNull())
-        orphans = referring.join(known, col, "left_anti")
-        parts.append(orphans.select(F.lit(f"{table}.{col}").alias("constraint"), F.lit("orphan").alias("kind"),
-                                    F.col(col).cast("string").alias("value"), "n_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return normalize.check_constraints(tables, PRIMARY_KEYS, REFERENCES)
 
 
 def count_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tablewright.functions.text import WHITE_SPACE_CLASS
+from tablewright.operators.extract import (clean_figure, extract_labelled_cells, extract_links,
+                                           first_matching_links, first_value)
 from tablewright.operators.html import html_elements as _html_elements
 from tablewright.operators.html import latest_usable_fetch
 from tablewright.operators.relational import metrics_by_entity
@@ -52,29 +54,11 @@ def _contains_all(parts: Sequence[str]) -> Column:
     return cond
 
 
-def _first(sel: str, value: str | Column = "text", order: str = "position") -> Column:
-    """Value of the first match of one selector in a page (for use in a groupBy(page) aggregate)."""
-    hit = F.col("selector") == sel
-    v = F.col(value) if isinstance(value, str) else value
-    return F.min_by(F.when(hit, v), F.when(hit, F.col(order)))
-
-
-def _last(sel: str, value: str | Column = "text", order: str = "position") -> Column:
-    hit = F.col("selector") == sel
-    v = F.col(value) if isinstance(value, str) else value
-    return F.max_by(F.when(hit, v), F.when(hit, F.col(order)))
-
-
 def _last_of(words: Sequence[str], text: Column) -> Column:
     """The last occurrence of any of ``words`` in the text, or NULL."""
     return F.nullif(F.regexp_extract(text, "(?s).*(" + "|".join(words) + ")", 1), F.lit(""))
 
 
-def clean_figure(col: Column) -> Column:
-    """Each white-space run and each parenthesis becomes one space, then trimmed."""
-    return F.trim(F.regexp_replace(col, WHITE_SPACE_CLASS + "+|[()]", " "))
-
-
 # ---------------------------------------------------------------- car listings
 
 CAR_SELECTORS = {
@@ -91,19 +75,18 @@ CAR_SELECTORS = {
 
 def ad_links(elements: DataFrame) -> DataFrame:
     """Absolute url of the first link of each result card; cards without a link give nothing."""
-    links = elements.where((F.col("selector") == "card_link") & F.col("url").contains("/listing?"))
-    first = links.groupBy("page_id", "anchor").agg(F.min_by(F.col("attrs")["href"], "position").alias("href"))
-    return first.where(F.col("href").isNotNull()).select(F.concat(F.lit(AD_SITE), "href").alias("url")).distinct()
+    search_pages = elements.where(F.col("url").contains("/listing?"))
+    return extract_links(search_pages, "card_link", AD_SITE).select(F.col("link").alias("url")).distinct()
 
 
 def car_fields(elements: DataFrame) -> DataFrame:
     """Raw text of each listing field per page, following the first-container rules."""
     firsts = elements.groupBy("page_id").agg(
-        _first("version").alias("version_text"),
-        _first("info", "element").alias("info_el"),
-        _first("price").alias("price_text"),
-        _first("phone_box", "element").alias("phone_el"),
-        _first("seller").alias("seller_text"))
+        first_value("version").alias("version_text"),
+        first_value("info", "element").alias("info_el"),
+        first_value("price").alias("price_text"),
+        first_value("phone_box", "element").alias("phone_el"),
+        first_value("seller").alias("seller_text"))
     spans = elements.where(F.col("selector") == "info_span").join(firsts.select("page_id", "info_el"), "page_id") \
         .where(F.col("anchor") == F.col("info_el")) \
         .withColumn("__k", F.row_number().over(Window.partitionBy("page_id").orderBy("position"))) \
@@ -156,7 +139,7 @@ def listing_price_by_model_year(spark: SparkSession, data_dir: str) -> DataFrame
 def expand_listing_pages(spark: SparkSession, data_dir: str, per_page: int = RESULTS_PER_PAGE) -> DataFrame:
     """One URL per result page of each first search page, from its hit count."""
     _, elements = page_elements(spark, data_dir, {"hits": ".numAnn"}, ["/listing?", "page=1&"])
-    hits = elements.groupBy("url").agg(_first("hits").alias("hits_text")) \
+    hits = elements.groupBy("url").agg(first_value("hits").alias("hits_text")) \
         .select("url", F.trim("hits_text").try_cast("int").alias("hits"))
     pages = F.ceil(F.col("hits") / per_page).cast("int")
     return hits.where(pages >= 1).select(F.col("url").alias("search"),
@@ -181,22 +164,18 @@ def company_figures_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, change and labelled table figures of each stock quote page."""
     winners, elements = page_elements(spark, data_dir, QUOTE_SELECTORS, ["/quote/"])
     heads = elements.groupBy("page_id").agg(
-        _first("company").alias("company"), _first("price").alias("price"),
-        _first("change_box", "element").alias("box"))
+        first_value("company").alias("company"), first_value("price").alias("price"),
+        first_value("change_box", "element").alias("box"))
     change = elements.where(F.col("selector") == "change").join(heads.select("page_id", "box"), "page_id") \
         .where(F.col("anchor") == F.col("box")).groupBy("page_id").agg(F.min_by("text", "position").alias("change"))
-    w = Window.partitionBy("page_id").orderBy("position")
-    cells = elements.where(F.col("selector") == "cell").select(
-        "page_id", "position", "text", *[F.lead("text", k).over(w).alias(f"next{k}") for k in (1, 2, 3)])
-    is_q, is_s, is_y = (F.col("text") == QUARTER_LABEL), (F.col("text") == SHARES_LABEL), (F.col("text") == YIELD_LABEL)
-    labelled = cells.groupBy("page_id").agg(
-        F.min_by(F.when(is_q, F.col("next2")), F.when(is_q, F.col("position"))).alias("quarter_sales"),
-        F.max_by(F.when(is_s, F.col("next1")), F.when(is_s, F.col("position"))).alias("institutional_share"),
-        F.max_by(F.when(is_y, F.col("next1")), F.when(is_y, F.col("position"))).alias("yield_company"),
-        F.max_by(F.when(is_y, F.col("next2")), F.when(is_y, F.col("position"))).alias("yield_industry"),
-        F.max_by(F.when(is_y, F.col("next3")), F.when(is_y, F.col("position"))).alias("yield_sector"))
+    quarter = extract_labelled_cells(elements, "cell", QUARTER_LABEL, [2], "first") \
+        .withColumnRenamed("cell_2", "quarter_sales")
+    shares = extract_labelled_cells(elements, "cell", SHARES_LABEL, [1], "last") \
+        .withColumnRenamed("cell_1", "institutional_share")
+    yields = extract_labelled_cells(elements, "cell", YIELD_LABEL, [1, 2, 3], "last").withColumnsRenamed(
+        {"cell_1": "yield_company", "cell_2": "yield_industry", "cell_3": "yield_sector"})
     joined = winners.join(heads, "page_id", "left").join(change, "page_id", "left") \
-        .join(labelled, "page_id", "left")
+        .join(quarter, "page_id", "left").join(shares, "page_id", "left").join(yields, "page_id", "left")
     return joined.select("url", *[clean_figure(F.col(c)).alias(c) for c in ["company", *FIGURES]])
 
 
@@ -212,10 +191,7 @@ def company_metrics_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def contributor_links_harvest(spark: SparkSession, data_dir: str, limit: int = MAX_LINKS_PER_PAGE) -> DataFrame:
     """The first ``limit`` code-host links of table cells on each contributor list page, in order."""
     _, elements = page_elements(spark, data_dir, {"cell_link": "td a"}, ["/gist/"])
-    first = elements.groupBy("page_id", "url", "anchor").agg(F.min_by(F.col("attrs")["href"], "position").alias("href"))
-    kept = first.where(F.col("href").contains(CODE_HOST))
-    w = Window.partitionBy("page_id").orderBy("anchor")
-    return kept.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= limit) \
+    return first_matching_links(elements, "cell_link", CODE_HOST, limit, page=["page_id", "url"]) \
         .select("url", "position", "href")
 
 
