@@ -95,3 +95,22 @@ def test_goal_quantiles_within_rank_error(spark, sf001):
         lo = sum(1 for g in goals if g < row["goal"])
         hi = sum(1 for g in goals if g <= row["goal"])
         assert lo <= (row["p"] + 0.01) * n and hi >= (row["p"] - 0.01) * n
+
+
+def test_term_tables_equal_mllib_vectors_by_term(spark, sf001):
+    filtered = campaigns._filtered(spark, sf001).select("project_id", "filtered")
+    vectorized = feat.tf_idf(feat.count_vectorize(filtered, "filtered", "tf", min_tf=2.0, min_df=1.0), "tf", "tfidf")
+    model_vocab = feat.count_vectorizer("filtered", "tf", 2.0, 1.0).fit(filtered).vocabulary
+    from_vectors_tf, from_vectors_w = {}, {}
+    for r in vectorized.collect():
+        for i, v in zip(r["tf"].indices, r["tf"].values):
+            from_vectors_tf[(r["project_id"], model_vocab[i])] = v
+        for i, v in zip(r["tfidf"].indices, r["tfidf"].values):
+            if v != 0.0:
+                from_vectors_w[(r["project_id"], model_vocab[i])] = v
+    table_tf = {(r[0], r[1]): r[2] for r in campaigns.count_vectorize(spark, sf001).collect()}
+    assert table_tf == from_vectors_tf
+    table_w = {(r[0], r[1]): r[2] for r in campaigns.tf_idf(spark, sf001).collect() if r[2] != 0.0}
+    assert set(table_w) == set(from_vectors_w)
+    for key, w in table_w.items():
+        assert math.isclose(w, from_vectors_w[key], rel_tol=1e-9)

@@ -78,3 +78,19 @@ def test_f1_matches_mllib(spark):
     assert ours == pytest.approx(theirs)
     acc = models.evaluate_accuracy(df, "label", "prediction").first()["accuracy"]
     assert acc == pytest.approx(models.accuracy_evaluator("label").evaluate(df))
+
+
+def test_fit_helpers_learn_a_planted_rule(spark):
+    from pyspark.ml.feature import VectorAssembler
+    # Made-up separable rows: the label is 1 exactly when x > 5.
+    rows = [(float(x), float(x % 3), 1.0 if x > 5 else 0.0) for x in range(12)] * 5
+    df = VectorAssembler(inputCols=["x", "z"], outputCol="features").transform(
+        spark.createDataFrame(rows, "x double, z double, label double"))
+    for fit in (lambda d: models.train_decision_tree(d, "label", depth=3),
+                lambda d: models.train_random_forest(d, "label", trees=5, depth=3),
+                lambda d: models.train_logistic_multiclass(d, "label")):
+        assert accuracy_of(fit(df).transform(df)) == 1.0
+
+
+def accuracy_of(df) -> float:
+    return models.evaluate_accuracy(df, "label", "prediction").first()["accuracy"]

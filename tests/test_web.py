@@ -115,3 +115,16 @@ def test_price_summary_matches_listings(spark, site):
     assert sum(r["n_listings"] for r in summary.values()) == len(listings)
     one = summary[("INTENS", 2017)]
     assert (one["min_price"], one["max_price"], one["avg_km"]) == (20850, 20850, 48260.0)
+
+
+def test_generic_record_and_figure_helpers(spark):
+    from tablewright.operators.extract import clean_figures, extract_records
+    pages_df = spark.createDataFrame([(1, "<h2>A</h2><h2>B</h2><td>(1,234.5)</td>"), (2, "<p>none</p>")],
+                                     "page_id long, html string")
+    elements = html_elements(pages_df, {"h": "h2", "cell": "td"})
+    rows = {r["page_id"]: r for r in extract_records(
+        elements, {"first_h": ("h", "first"), "last_h": ("h", "last"), "cell": ("cell", "first")}).collect()}
+    assert (rows[1]["first_h"], rows[1]["last_h"]) == ("A", "B")
+    assert 2 not in rows or rows[2]["first_h"] is None
+    cleaned = clean_figures(spark.createDataFrame([(" (1,234.5) ",), ("n/a",)], "v string"), ["v"], to_number=True)
+    assert [r["v"] for r in cleaned.collect()] == [1234.5, None]
