@@ -63,6 +63,17 @@ def reply_threads(spark: SparkSession, data_dir: str, max_depth: int = 100) -> D
     return social.reply_threads(_latest_posts(spark, data_dir, ["parent_id"]), max_depth)
 
 
+def thread_sizes(spark: SparkSession, data_dir: str, max_depth: int = 100) -> DataFrame:
+    """Per thread root: posts in the thread (root included) and the deepest reply level.
+
+    Posts whose chain is broken, cyclic or too deep belong to no thread. The
+    count per root aggregates partially on the map side, so one huge thread
+    costs one row per partition in the shuffle.
+    """
+    threads = reply_threads(spark, data_dir, max_depth).where(F.col("root_id").isNotNull())
+    return threads.groupBy("root_id").agg(F.count(F.lit(1)).alias("n_posts"), F.max("depth").alias("max_depth"))
+
+
 # (table, key column) primary keys and (table, referring column, target table, target column) references.
 PRIMARY_KEYS = [("members", "user_id"), ("addresses", "address_id"), ("posts", "post_id")]
 REFERENCES = [("members", "address_id", "addresses", "address_id"),
@@ -125,6 +136,10 @@ ends AS (SELECT w.post_id, w.cur, w.steps FROM walk w JOIN latest l ON l.post_id
 SELECT l.post_id, e.cur AS root_id, CAST(e.steps AS INTEGER) AS depth
 FROM latest l LEFT JOIN ends e ON e.post_id = l.post_id
 """
+THREAD_SIZES_SQL = f"""
+SELECT root_id, count(*) AS n_posts, max(depth) AS max_depth
+FROM ({REPLY_THREADS_SQL}) WHERE root_id IS NOT NULL GROUP BY root_id
+"""
 CHECK_CONSTRAINTS_SQL = "\nUNION ALL\n".join(
     [f"SELECT '{t}.{c}' AS constraint, 'duplicate_key' AS kind, CAST({c} AS VARCHAR) AS value, count(*) AS n_rows "
      f"FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1" for t, c in PRIMARY_KEYS]

@@ -16,6 +16,7 @@ ORACLE_CASES = [
     (plans.friends_feed, plans.FRIENDS_FEED_SQL),
     (plans.ranked_feed, plans.RANKED_FEED_SQL),
     (plans.reply_threads, plans.REPLY_THREADS_SQL),
+    (plans.thread_sizes, plans.THREAD_SIZES_SQL),
     (plans.check_constraints, plans.CHECK_CONSTRAINTS_SQL),
     (plans.count_values, plans.COUNT_VALUES_SQL),
     (plans.missing_rows, plans.MISSING_ROWS_SQL),
