@@ -211,8 +211,12 @@ def match_page(html: str, selectors: dict[str, list[tuple[str, Compound]]]) -> I
             yield (name, position, anchor.index, el.index, el.tag, text, "".join(el.own), dict(el.attrs))
 
 
+PAGE_MARKER = "__page"
+
+
 def html_elements(pages: DataFrame, selectors: dict[str, str] | Sequence[str],
-                  keys: Sequence[str] = ("page_id",), html_col: str = "html") -> DataFrame:
+                  keys: Sequence[str] = ("page_id",), html_col: str = "html",
+                  page_marker: bool = False) -> DataFrame:
     """One row per element of each page matching each selector.
 
     Output: the key columns, ``selector`` (its name), ``position`` (1-based
@@ -221,8 +225,10 @@ def html_elements(pages: DataFrame, selectors: dict[str, str] | Sequence[str],
     link sits in), ``element`` (document index), ``tag``, ``text`` (all text
     inside, scripts excluded), ``own_text`` (text before the first child) and
     ``attrs``. A page that cannot be parsed yields the matches found so far.
-    Select and filter pages before calling: the Python stage hides later
-    filters from the optimizer.
+    With ``page_marker`` every page with a body also yields one row whose
+    selector is ``PAGE_MARKER``, so callers learn which pages had a body
+    without reading the bodies again. Select and filter pages before calling:
+    the Python stage hides later filters from the optimizer.
     """
     named = dict(selectors) if isinstance(selectors, dict) else {s: s for s in selectors}
     keys = list(keys)
@@ -239,6 +245,8 @@ def html_elements(pages: DataFrame, selectors: dict[str, str] | Sequence[str],
                 if html is None:
                     continue
                 key_vals = tuple(getattr(rec, k) for k in keys)
+                if page_marker:
+                    rows.append(key_vals + (PAGE_MARKER, 0, -1, -1, None, None, None, {}))
                 try:
                     for match in match_page(html, parsed):
                         rows.append(key_vals + match)
@@ -253,15 +261,21 @@ def html_elements(pages: DataFrame, selectors: dict[str, str] | Sequence[str],
     return pages.select(*keys, html_col).mapInPandas(scan, schema)
 
 
-def latest_usable_fetch(pages: DataFrame, url: str = "url", fetched_at: str = "fetched_at",
-                        page_id: str = "page_id") -> DataFrame:
-    """(url, page_id) of each url's latest fetch with status 200 and a body.
+def latest_fetch(fetches: DataFrame, url: str = "url", fetched_at: str = "fetched_at",
+                 page_id: str = "page_id") -> DataFrame:
+    """(url, page_id) of each url's latest fetch (greatest fetched_at, then page_id).
 
     Only the small key columns are shuffled; callers join the winning ids back
     to element rows instead of moving page bodies.
     """
-    usable = pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
-    return usable.groupBy(url).agg(F.max_by(page_id, F.struct(fetched_at, page_id)).alias(page_id))
+    return fetches.groupBy(url).agg(F.max_by(page_id, F.struct(fetched_at, page_id)).alias(page_id))
+
+
+def latest_usable_fetch(pages: DataFrame, url: str = "url", fetched_at: str = "fetched_at",
+                        page_id: str = "page_id") -> DataFrame:
+    """(url, page_id) of each url's latest fetch with status 200 and a body."""
+    return latest_fetch(pages.where((F.col("http_status") == 200) & F.col("html").isNotNull()),
+                        url, fetched_at, page_id)
 
 
 def first_per(df: DataFrame, group: Sequence[str], order: str, value: str) -> DataFrame:

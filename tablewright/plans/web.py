@@ -17,10 +17,10 @@ from pyspark.sql.window import Window
 from tablewright.functions.text import WHITE_SPACE_CLASS
 from tablewright.operators.extract import (clean_figure, extract_labelled_cells, extract_links,
                                            first_matching_links, first_value)
+from tablewright.operators.html import PAGE_MARKER, latest_fetch
 from tablewright.operators.html import html_elements as _html_elements
-from tablewright.operators.html import latest_usable_fetch
 from tablewright.operators.relational import metrics_by_entity
-from tablewright.session import work_dir
+from tablewright.session import checkpoint_root, work_dir
 from tablewright.sources.io import read_table
 
 AD_SITE = "https://autos.example.test"
@@ -36,15 +36,22 @@ def page_elements(spark: SparkSession, data_dir: str, selectors: dict[str, str],
                   url_contains: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Latest usable fetch per url, and the element rows (with url) of those fetches.
 
-    Only pages whose url holds every substring are parsed. Returns
-    ``(winners, elements)``: winners has one (url, page_id) per url with a
-    usable fetch, so pages without any match still appear there.
+    Only pages whose url holds every substring are parsed, and page bodies are
+    read once: the parse marks each page that had a body, and the latest
+    usable fetch is chosen from those marks and the narrow fetch columns. The
+    parsed rows are checkpointed so both uses read them without parsing again.
+    Returns ``(winners, elements)``: winners has one (url, page_id) per url with
+    a usable fetch, so pages without any match still appear there.
     """
+    checkpoint_root(spark)
     pages = read_table(spark, data_dir, "listing_pages").where(_contains_all(url_contains))
-    usable = pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
-    winners = latest_usable_fetch(pages)
-    elements = _html_elements(usable.select("page_id", "html"), selectors)
-    return winners, elements.join(winners, "page_id")
+    fetched = pages.where(F.col("http_status") == 200)
+    parsed = _html_elements(fetched.where(F.col("html").isNotNull()).select("page_id", "html"), selectors,
+                            page_marker=True).checkpoint()
+    with_body = parsed.where(F.col("selector") == PAGE_MARKER).select("page_id")
+    winners = latest_fetch(fetched.select("page_id", "url", "fetched_at").join(with_body, "page_id", "left_semi"))
+    elements = parsed.where(F.col("selector") != PAGE_MARKER).join(winners, "page_id")
+    return winners, elements
 
 
 def _contains_all(parts: Sequence[str]) -> Column:
@@ -116,11 +123,9 @@ def car_listing_harvest(spark: SparkSession, data_dir: str, out_dir: str | None
     """Links from search pages, then one cleaned listing per linked ad page; written as a table."""
     out = f"{out_dir or work_dir(spark, 'car_listings')}/car_listings"
     winners, elements = page_elements(spark, data_dir, CAR_SELECTORS)
-    elements = elements.persist()
     targets = winners.join(ad_links(elements), "url")
     fields = car_fields(elements.join(targets.select("page_id"), "page_id", "left_semi")).drop("url")
     clean_listings(targets.join(fields, "page_id", "left")).write.mode("overwrite").parquet(out)
-    elements.unpersist()
     return spark.read.parquet(out)
 
 

@@ -32,9 +32,16 @@ def test_no_pair_joins_and_no_python(spark, sf001, job):
 
 
 def test_html_scan_is_the_only_python_stage(spark, sf001):
+    from tablewright.operators.html import html_elements
+    pages = spark.read.parquet(f"{sf001}/listing_pages.parquet").select("page_id", "html")
+    assert "MapInPandas" in physical_plan(html_elements(pages, {"h": "h2"}))
+
+
+def test_page_bodies_are_read_once(spark, sf001):
     plan = physical_plan(web.company_figures_harvest(spark, sf001))
-    assert "MapInPandas" in plan
-    assert not any(node in plan for node in PAIR_JOINS)
+    assert not any(node in plan for node in PAIR_JOINS + PYTHON_NODES)
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
+    assert scans and not any("html" in line for line in scans)
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
