@@ -15,6 +15,7 @@ PLAIN_JOBS = [
     social.friend_pairs, social.friends_feed, social.ranked_feed, social.check_constraints,
     campaigns.cast_campaign_columns, campaigns.tf_idf, campaigns.describe_columns,
     cover.standardize_features, cover.class_distribution, cover.distance_features,
+    wine.sales_per_region_year, wine.top_buyers_per_region, social.thread_sizes, web.listing_price_by_model_year,
 ]
 PAIR_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "PythonUDF")
