@@ -119,10 +119,12 @@ def ranked_feed_stream(spark: SparkSession, source_dir: str, schema: StructType,
     """Keep each author's best k posts current as posts (and redelivered versions) arrive.
 
     Per batch: the batch's latest version of each post is stored, partitioned
-    by a hash bucket of the author; then, for the authors the batch touched,
-    the best k of all their stored latest versions are recomputed and stored.
-    Only the touched buckets are read back (partition pruning). Viewers' feeds
-    are these per-author lists fanned out over the friend pairs and cut to k.
+    by a hash bucket of the author. For each author the batch touched, its new
+    top k is the top k of its current top k merged with the batch's versions,
+    which is exact unless the batch lowers the score of a post in that top k;
+    only such authors are recomputed from all their stored versions (reading
+    just their buckets). Viewers' feeds are the per-author lists fanned out
+    over the friend pairs and cut to k.
     """
     order = [F.col("likes").desc(), F.col("created_at").desc(), F.col("post_id").desc()]
     cols = ["post_id", "user_id", "likes", "created_at", "ingested_at"]
@@ -134,15 +136,42 @@ def ranked_feed_stream(spark: SparkSession, source_dir: str, schema: StructType,
         fresh = social.latest_versions(batch.select(*cols)).withColumn("author_bucket", bucket).persist()
         fresh.repartition("author_bucket").write.mode("overwrite").partitionBy("author_bucket") \
             .parquet(f"{out_dir}/versions/{BATCH_COL}={batch_id}")
-        touched_buckets = [r[0] for r in fresh.select("author_bucket").distinct().collect()]
         touched = fresh.select("user_id").distinct()
-        stored = read_batches(spark, f"{out_dir}/versions", version_schema) \
-            .where(F.col("author_bucket").isin(touched_buckets)).drop(BATCH_COL, "author_bucket") \
-            .join(touched, "user_id", "left_semi")
-        latest = social.latest_versions(stored)
+        current = _current_author_tops(spark, out_dir, before=batch_id) \
+            .join(touched.select(F.col("user_id").alias("author_id")), "author_id", "left_semi")
+        # An author needs a full recompute only when this batch lowers the score of a post in its
+        # current top k: a post outside the stored top k may then have to move in.
+        demoted = fresh.alias("f").join(current.alias("c"), F.col("f.post_id") == F.col("c.post_id")) \
+            .where((F.col("f.ingested_at") > F.col("c.ingested_at"))
+                   & (F.struct(F.col("f.likes"), F.col("f.created_at"))
+                      < F.struct(F.col("c.likes"), F.col("c.created_at")))) \
+            .select(F.col("f.user_id").alias("user_id")).distinct()
+        # Rows no newer than what earlier batches stored may be stale versions: recompute their authors too.
+        prior_max = read_batches(spark, f"{out_dir}/progress", PROGRESS_SCHEMA, before=batch_id) \
+            .agg(F.max("max_ingested_at")).first()[0]
+        if prior_max is not None:
+            late = fresh.where(F.col("ingested_at") <= F.lit(prior_max)).select("user_id").distinct()
+            demoted = demoted.unionByName(late).distinct()
+        demoted_authors = [r[0] for r in demoted.collect()]  # one row per affected author, usually none
+        quick = fresh.where(~F.col("user_id").isin(demoted_authors)) if demoted_authors else fresh
+        merged = social.latest_versions(
+            quick.select(*cols).unionByName(
+                current.where(~F.col("author_id").isin(demoted_authors) if demoted_authors else F.lit(True))
+                .select("post_id", F.col("author_id").alias("user_id"), "likes", "created_at", "ingested_at")))
+        parts = [merged]
+        if demoted_authors:
+            buckets = [r[0] for r in fresh.where(F.col("user_id").isin(demoted_authors))
+                       .select("author_bucket").distinct().collect()]
+            stored = read_batches(spark, f"{out_dir}/versions", version_schema) \
+                .where(F.col("author_bucket").isin(buckets) & F.col("user_id").isin(demoted_authors)) \
+                .drop(BATCH_COL, "author_bucket")
+            parts.append(social.latest_versions(stored))
+        latest = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         best = top_per_group(latest.select("post_id", F.col("user_id").alias("author_id"), "likes",
-                                           "created_at"), "author_id", order, k, "author_rank")
+                                           "created_at", "ingested_at"), "author_id", order, k, "author_rank")
         write_batch(best, f"{out_dir}/author_top", batch_id)
+        newest = fresh.agg(F.max("ingested_at").alias("max_ingested_at"))
+        write_batch(newest, f"{out_dir}/progress", batch_id)
         fresh.unpersist()
 
     posts = _source(spark, source_dir, schema, files_per_batch)
@@ -150,19 +179,27 @@ def ranked_feed_stream(spark: SparkSession, source_dir: str, schema: StructType,
     return _start(writer, f"{out_dir}/_checkpoint", available_now, "ranked_feed_stream")
 
 
+PROGRESS_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
+    {"name": "max_ingested_at", "type": "timestamp_ntz", "nullable": True, "metadata": {}}]})
 AUTHOR_TOP_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
     {"name": "post_id", "type": "long", "nullable": True, "metadata": {}},
     {"name": "author_id", "type": "long", "nullable": True, "metadata": {}},
     {"name": "likes", "type": "long", "nullable": True, "metadata": {}},
     {"name": "created_at", "type": "timestamp_ntz", "nullable": True, "metadata": {}},
+    {"name": "ingested_at", "type": "timestamp_ntz", "nullable": True, "metadata": {}},
     {"name": "author_rank", "type": "integer", "nullable": True, "metadata": {}}]})
 
 
+def _current_author_tops(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """Each author's top-k rows from the latest batch that rewrote them (optionally before a batch)."""
+    tops = read_batches(spark, f"{out_dir}/author_top", AUTHOR_TOP_SCHEMA, before=before)
+    latest_batch = tops.groupBy("author_id").agg(F.max(BATCH_COL).alias(BATCH_COL))
+    return tops.join(latest_batch, ["author_id", BATCH_COL]).drop(BATCH_COL, "author_rank")
+
+
 def current_ranked_feed(spark: SparkSession, out_dir: str, friendships: DataFrame, k: int = 20) -> DataFrame:
     """Each viewer's best k friends' posts from the current per-author lists."""
-    tops = read_batches(spark, f"{out_dir}/author_top", AUTHOR_TOP_SCHEMA)
-    latest_batch = tops.groupBy("author_id").agg(F.max(BATCH_COL).alias(BATCH_COL))
-    current = tops.join(latest_batch, ["author_id", BATCH_COL]).drop(BATCH_COL, "author_rank")
+    current = _current_author_tops(spark, out_dir).drop("ingested_at")
     pairs = social.friend_pairs(friendships)
     order = [F.col("likes").desc(), F.col("created_at").desc(), F.col("post_id").desc()]
     candidates = pairs.select(F.col("user_id").alias("viewer_id"), F.col("friend_id").alias("author_id")) \

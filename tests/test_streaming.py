@@ -64,3 +64,35 @@ def test_incremental_sales_load_merges_dimensions(spark, tmp_path):
     assert sale.count() == 4
     assert sorted(r["nb"] for r in buyer.collect()) == [7, 8]
     assert sorted(r["lieu"] for r in place.collect()) == ["Lyon", "Paris"]
+
+
+def test_live_feed_handles_lowered_scores_and_late_old_versions(spark, tmp_path):
+    import datetime
+    from tablewright.operators import social
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    schema = "post_id long, user_id long, likes long, created_at timestamp_ntz, ingested_at timestamp_ntz"
+    t = datetime.datetime(2020, 1, 1)
+
+    def at(hours):
+        return t + datetime.timedelta(hours=hours)
+
+    # Made-up posts of author 9: with k=2 the top is posts 1 and 2, then post 1 loses its likes and
+    # post 3 must move in; an old version of post 4 arrives after its newer version.
+    batches = [
+        [(1, 9, 50, at(0), at(1)), (2, 9, 40, at(0), at(1)), (3, 9, 30, at(0), at(1)), (4, 9, 5, at(0), at(1))],
+        [(1, 9, 1, at(0), at(5)), (4, 9, 2, at(0), at(6))],
+        [(4, 9, 99, at(0), at(2))],
+    ]
+    friendships = spark.createDataFrame([(7, 9, "connected")], "user_id1 long, user_id2 long, status string")
+    full_schema = None
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schema)
+        df.write.parquet(f"{src}/part={i}")
+        full_schema = df.schema.add("part", IntegerType())
+        jobs.ranked_feed_stream(spark, src, full_schema, out, k=2)
+    got = [(r["rank"], r["post_id"], r["likes"]) for r in
+           jobs.current_ranked_feed(spark, out, friendships, k=2).where("viewer_id = 7").orderBy("rank").collect()]
+    everything = spark.createDataFrame([r for rows in batches for r in rows], schema)
+    expected = social.ranked_feed(social.latest_versions(everything), social.friend_pairs(friendships), 2)
+    assert got == [(r["rank"], r["post_id"], r["likes"]) for r in expected.where("viewer_id = 7").orderBy("rank").collect()]
+    assert got == [(1, 2, 40), (2, 3, 30)]
