@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import (byte_bpe, exact_duplicates, licenses, near_duplicates, nearest_vectors, packing, quality,
-                             secret_scan, toxicity)
+                             repeated_text, secret_scan, toxicity)
 from tablewright.llm.labelled import held_out
 from tablewright.sources.io import read_table
 
@@ -63,3 +63,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group near-duplicate documents (5-word shingles, similarity of 0.85) and mark the one that stays."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents")).drop("place")
+
+
+def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the strings of 400 bytes that occur more than once: sizes and digests of what is left."""
+    return repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents"))

@@ -108,8 +108,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     in_text = names[lms]
     if in_text.max() + 1 < len(lms):
         ordered = lms[_sort_names(in_text)]
-        order = _induce(text, smaller, ordered)
-    return order
+    return _induce(text, smaller, ordered)
 
 
 def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
