@@ -26,7 +26,7 @@ from tablewright.llm.text_arrays import slices
 
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 
 
 class RankQueue:

@@ -30,7 +30,7 @@ from tablewright.llm.storage import stored
 from tablewright.llm.text_arrays import slices
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
 
 
 class WordEncoder:

@@ -30,6 +30,7 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ORDINARY = r"\b[A-Za-z][a-z]{7,}\b"
 LEAST_RATIO = 10.0
+BACKING = 20    # pairs that the general frequency of a character counts for
 SPANS = "array<struct<start: bigint, order: int, kind: string, end: bigint, value: string>>"
 
 
@@ -68,7 +69,7 @@ def _pair_number(value: Column, at: Column) -> Column:
 def train_ratios(docs: DataFrame, text_col: str = "text", sample: int = 20_000) -> list[float]:
     """Log-likelihood ratio, random over ordinary, of each pair of neighbouring characters.
 
-    Unseen pairs are smoothed, so without any samples every ratio is 0.
+    Without any samples every ratio is 0.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     spans = F.concat(*[F.transform(F.regexp_extract_all(text, F.lit(p), F.lit(2 if k == "assign" else 0)), lambda v: v)
@@ -76,16 +77,23 @@ def train_ratios(docs: DataFrame, text_col: str = "text", sample: int = 20_000)
     random = docs.select(F.explode(F.filter(spans, lambda v: F.length(v) >= 16)).alias("value"))
     ordinary = docs.select(F.explode(F.regexp_extract_all(text, F.lit(ORDINARY), F.lit(0))).alias("value"))
     size = len(ALPHABET)
-    counts = [[1.0] * size * size for _ in range(2)]
-    for label, values in enumerate([ordinary, random]):
+    models = []
+    for values in (random, ordinary):
         chosen = values.orderBy(F.xxhash64("value"), "value").limit(sample)
         pairs = chosen.select(F.explode(F.transform(
             F.sequence(F.lit(1), F.length("value") - 1), lambda at: _pair_number(F.col("value"), at))).alias("pair"))
-        for pair, n in pairs.where(F.col("pair").between(1, size * size)).groupBy("pair").count().collect():
-            counts[label][pair - 1] += n
-    sums = [[sum(c[row * size:(row + 1) * size]) for row in range(size)] for c in counts]
-    return [math.log(counts[1][i] / sums[1][i // size]) - math.log(counts[0][i] / sums[0][i // size])
-            for i in range(size * size)]
+        counts = dict(pairs.where(F.col("pair").between(1, size * size)).groupBy("pair").count().collect())
+        models.append(_log_chances([counts.get(i + 1, 0) for i in range(size * size)]))
+    return [a - b for a, b in zip(*models)]
+
+
+def _log_chances(counts: list[int]) -> list[float]:
+    """Log chance of each character after each other one; rare pairs lean on how common the second character is."""
+    size = len(ALPHABET)
+    total = sum(counts)
+    common = [(sum(counts[second::size]) + 1) / (total + size) for second in range(size)]
+    rows = [sum(counts[first * size:(first + 1) * size]) for first in range(size)]
+    return [math.log((n + BACKING * common[i % size]) / (rows[i // size] + BACKING)) for i, n in enumerate(counts)]
 
 
 def random_spans(text: Column, ratios: list[float]) -> Column:
