@@ -31,7 +31,7 @@ def space_split_drop_trailing(col: Column) -> Column:
     A line made only of spaces gives no token; an empty line gives one empty
     token; leading or doubled spaces give empty tokens.
     """
-    stripped = F.regexp_replace(col, " +$", "")
+    stripped = F.regexp_replace(col, r" +\z", "")
     return F.when((col != "") & (stripped == ""), F.array().cast("array<string>")) \
         .otherwise(F.split(stripped, " ", -1))
 

@@ -61,30 +61,40 @@ def _grouping_id(all_cols: Sequence[str], subset: Sequence[str]) -> int:
     return sum(1 << (n - 1 - i) for i, c in enumerate(all_cols) if c not in subset)
 
 
-def _fixed_by_sets(df: DataFrame, sets: Sequence[tuple[str, ...]], targets: Sequence[str]) -> DataFrame:
-    """One row per tested set: ``__gid`` and, per target column, whether the set fixes it."""
-    group_cols = [c for c in df.columns if any(c in s for s in sets)]
-    same = {}
-    aggs = [F.grouping_id().alias("__gid")]
-    for i, c in enumerate(targets):
-        aggs += [F.min(F.struct(F.col(c))).alias(f"__lo{i}"), F.max(F.struct(F.col(c))).alias(f"__hi{i}")]
-        same[c] = (F.col(f"__lo{i}") == F.col(f"__hi{i}"))
-    groups = df.groupingSets([[F.col(c) for c in s] for s in sets], *group_cols).agg(*aggs)
-    per_set = groups.groupBy("__gid").agg(*[F.bool_and(same[c]).alias(c) for c in targets])
-    gid_to_set = {_grouping_id(group_cols, s): s for s in sets}
-    return per_set, gid_to_set
+def _fixed(df: DataFrame, wanted: dict[tuple[str, ...], list], exact: bool) -> dict[tuple[str, ...], list]:
+    """Of the wanted targets (tuples of columns) of each column set, those with one value per group of the set.
+
+    Values are compared by a 64-bit hash, which aggregates without sorting and
+    can only refute, or exactly. One small row per set reaches the driver.
+    """
+    found: dict[tuple[str, ...], list] = {}
+    sets = [s for s, targets in wanted.items() if targets]
+    for start in range(0, len(sets), BATCH_SIZE):
+        batch = sets[start:start + BATCH_SIZE]
+        group_cols = [c for c in df.columns if any(c in s for s in batch)]
+        targets = list(dict.fromkeys(t for s in batch for t in wanted[s]))
+        values = [F.struct(*t) if exact else F.xxhash64(*t) for t in targets]
+        groups = df.groupingSets([[F.col(c) for c in s] for s in batch], *group_cols).agg(
+            F.grouping_id().alias("__gid"), *[(F.min(v) == F.max(v)).alias(f"__same{i}") for i, v in enumerate(values)])
+        rows = groups.groupBy("__gid").agg(*[F.bool_and(f"__same{i}").alias(f"__same{i}")
+                                             for i in range(len(targets))]).collect()
+        by_gid = {r["__gid"]: r for r in rows}
+        for s in batch:
+            row = by_gid.get(_grouping_id(group_cols, s))    # without rows there is nothing to refute
+            found[s] = [t for i, t in enumerate(targets) if t in wanted[s] and (row is None or row[f"__same{i}"])]
+    return found
+
+
+def fixed_targets(df: DataFrame, wanted: dict[tuple[str, ...], list]) -> dict[tuple[str, ...], list]:
+    """Of the wanted targets of each column set, those it fixes: refuted by hash over all rows, the rest confirmed."""
+    return _fixed(df, _fixed(df, wanted, exact=False), exact=True)
 
 
 def determined_columns(df: DataFrame, lhs: Sequence[str]) -> DataFrame:
     """Attribute closure in the data: columns outside ``lhs`` that ``lhs`` fixes."""
-    others = [c for c in df.columns if c not in lhs]
-    aggs = []
-    for i, c in enumerate(others):
-        aggs.append((F.min(F.struct(F.col(c))) == F.max(F.struct(F.col(c)))).alias(f"__s{i}"))
-    per_group = df.groupBy(*lhs).agg(*aggs)
-    overall = per_group.agg(*[F.bool_and(f"__s{i}").alias(f"__s{i}") for i in range(len(others))])
-    names = F.array(*[F.when(F.col(f"__s{i}"), F.lit(c)) for i, c in enumerate(others)])
-    return overall.select(F.explode(names).alias("column")).where(F.col("column").isNotNull())
+    left = tuple(lhs)
+    found = fixed_targets(df, {left: [(c,) for c in df.columns if c not in lhs]}) if df.take(1) else {}
+    return df.sparkSession.createDataFrame([(c,) for (c,) in found.get(left, [])], "column string")
 
 
 def column_subsets(cols: Sequence[str], max_size: int, proper: bool = True) -> list[tuple[str, ...]]:
@@ -96,41 +106,27 @@ def column_subsets(cols: Sequence[str], max_size: int, proper: bool = True) -> l
 def discover_fds(df: DataFrame, max_lhs: int = 3) -> DataFrame:
     """Every (subset, column) where a proper subset of up to ``max_lhs`` columns fixes the column.
 
-    Lazily built: one GROUPING SETS job per batch of subsets, unioned.
+    Searched by size: what a subset fixes, its supersets fix as well, so only the other columns are tested.
     """
-    cols = df.columns
-    subsets = column_subsets(cols, max_lhs)
-    parts = []
-    for start in range(0, len(subsets), BATCH_SIZE):
-        batch = subsets[start:start + BATCH_SIZE]
-        per_set, gid_to_set = _fixed_by_sets(df, batch, cols)
-        lhs_of = F.create_map(*[x for gid, s in gid_to_set.items()
-                                for x in (F.lit(gid), F.array(*[F.lit(c) for c in s]))])
-        rhs = F.explode(F.array(*[F.when(F.col(c), F.lit(c)) for c in cols]))
-        found = per_set.select(lhs_of[F.col("__gid")].alias("lhs"), rhs.alias("rhs")) \
-            .where(F.col("rhs").isNotNull() & ~F.array_contains("lhs", F.col("rhs")))
-        parts.append(found)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    fixed: dict[tuple[str, ...], set[str]] = {}
+    has_rows = bool(df.take(1))
+    for size in range(1, max_lhs + 1):
+        sets = [s for s in column_subsets(df.columns, max_lhs) if len(s) == size]
+        for s in sets:
+            fixed[s] = set().union(*[fixed[t] for t in combinations(s, size - 1) if t]) - set(s)
+        if has_rows:
+            tested = fixed_targets(df, {s: [(c,) for c in df.columns if c not in s and c not in fixed[s]] for s in sets})
+            for s, targets in tested.items():
+                fixed[s] |= {c for (c,) in targets}
+    rows = [(list(s), c) for s, columns in fixed.items() for c in df.columns if c in columns]
+    return df.sparkSession.createDataFrame(rows, "lhs array<string>, rhs string")
 
 
 def superkey_flags(df: DataFrame, sets: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], bool]:
-    """Whether each column set fixes whole rows; one small row per set reaches the driver."""
-    flags: dict[tuple[str, ...], bool] = {}
-    whole = F.struct(*[F.col(c) for c in df.columns])
-    for start in range(0, len(sets), BATCH_SIZE):
-        batch = list(sets[start:start + BATCH_SIZE])
-        group_cols = [c for c in df.columns if any(c in s for s in batch)]
-        groups = df.groupingSets([[F.col(c) for c in s] for s in batch], *group_cols).agg(
-            F.grouping_id().alias("__gid"), (F.min(whole) == F.max(whole)).alias("__same"))
-        rows = groups.groupBy("__gid").agg(F.bool_and("__same").alias("ok")).collect()
-        by_gid = {r["__gid"]: r["ok"] for r in rows}
-        for s in batch:
-            # An empty table has no groups: every set is trivially a superkey.
-            flags[s] = bool(by_gid.get(_grouping_id(group_cols, s), True))
-    return flags
+    """Whether each column set fixes whole rows. Without rows every set does."""
+    whole = tuple(df.columns)
+    found = fixed_targets(df, {tuple(s): [whole] for s in sets})
+    return {tuple(s): bool(found.get(tuple(s))) for s in sets}
 
 
 def check_superkey(spark: SparkSession, df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -47,7 +47,9 @@ def remove_stop_words(df: DataFrame, col: str = "tokens", out: str = "filtered")
 
 def count_vectorizer(input_col: str = "filtered", output_col: str = "tf",
                      min_tf: float = 2.0, min_df: float = 1.0) -> CountVectorizer:
-    return CountVectorizer(inputCol=input_col, outputCol=output_col, minTF=min_tf, minDF=min_df)
+    """Keeps every term that meets ``min_df``. The vocabulary is held on the driver; raise ``min_df`` to bound it."""
+    return CountVectorizer(inputCol=input_col, outputCol=output_col, minTF=min_tf, minDF=min_df,
+                           vocabSize=2 ** 31 - 1)
 
 
 def count_vectorize(df: DataFrame, col: str = "filtered", out: str = "tf", min_tf: float = 2.0,
@@ -92,9 +94,8 @@ def index_categories(df: DataFrame, cols: Sequence[str], suffix: str = "_indexed
 
 
 def one_hot_encoder(input_cols: Sequence[str], output_cols: Sequence[str]) -> OneHotEncoder:
-    """Indicator vectors with the last category dropped."""
-    return OneHotEncoder(inputCols=list(input_cols), outputCols=list(output_cols), dropLast=True,
-                         handleInvalid="keep")
+    """Indicator vectors without the last slot, which the indexer keeps for NULL and unseen values."""
+    return OneHotEncoder(inputCols=list(input_cols), outputCols=list(output_cols), dropLast=True)
 
 
 def one_hot(df: DataFrame, cols: Sequence[str], suffix: str = "_onehot") -> DataFrame:

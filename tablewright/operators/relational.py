@@ -158,36 +158,6 @@ def anti_join(left: DataFrame, right: DataFrame, on: str, null_aware: bool = Tru
     return left.join(r, cond, "left_anti")
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, limit: int = 64) -> list:
-    """Key values holding at least ``min_share`` of the rows (at most ``limit`` of them).
-
-    One grouped count with map-side partial aggregation; only the few largest
-    keys reach the driver.
-    """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.select(F.sum("__n")).scalar()
-    top = counts.where(F.col("__n") >= total * min_share).orderBy(F.col("__n").desc()).limit(limit)
-    return [r[0] for r in top.select(key).collect()]
-
-
-def salted_join(big: DataFrame, small: DataFrame, key: str, salts: int = 16, min_share: float = 0.01) -> DataFrame:
-    """Inner equi-join that spreads each hot key of ``big`` over ``salts`` tasks.
-
-    Rows of ``big`` with a hot key get a salt from a hash of the whole row; the
-    matching rows of ``small`` are repeated once per salt, so every salt sees
-    all its partners and no pair is lost or doubled. Other keys join normally.
-    """
-    hot = hot_keys(big, key, min_share)
-    if not hot:
-        return big.join(small, key)
-    is_hot = F.col(key).isin(hot)
-    cold = big.where(~is_hot).join(small.where(~is_hot), key)
-    salted_big = big.where(is_hot).withColumn("__salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
-    spread_small = small.where(is_hot).withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    warm = salted_big.join(spread_small, [key, "__salt"]).drop("__salt")
-    return cold.unionByName(warm)
-
-
 def _pairs(facts: DataFrame, key: str, item: str) -> DataFrame:
     """Distinct (key, item) facts with both present; folds hot keys before any shuffle."""
     return facts.where(F.col(key).isNotNull() & F.col(item).isNotNull()) \
@@ -330,11 +300,13 @@ def unpivot_groups(df: DataFrame, ids: Sequence[str], value_cols: Sequence[str],
 
 def metrics_by_entity(df: DataFrame, metric: str, entity: str, value: str,
                       entities: Sequence[str] | None = None) -> DataFrame:
-    """One row per metric and one column per entity.
+    """One row per metric: a column per listed entity, or without a list a map from entity to value.
 
-    Passing the entity list avoids the extra job that discovers pivot values;
-    for many entities stay in long form instead.
+    An entity with several values for a metric keeps the smallest; one without any is left out of the map.
     """
-    grouped = df.groupBy(metric)
-    pivoted = grouped.pivot(entity, list(entities)) if entities is not None else grouped.pivot(entity)
-    return pivoted.agg(F.first(value, ignorenulls=True))
+    if entities is not None:
+        return df.groupBy(metric).pivot(entity, list(entities)).agg(F.min(value))
+    each = df.where(F.col(entity).isNotNull() & F.col(value).isNotNull()) \
+        .groupBy(metric, entity).agg(F.min(value).alias("__value"))
+    return each.groupBy(metric).agg(F.map_from_entries(F.array_sort(F.collect_list(
+        F.struct(F.col(entity), F.col("__value"))))).alias(f"{value}_by_{entity}"))

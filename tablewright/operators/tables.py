@@ -2,8 +2,8 @@
 
 Views are defined from SQL text so they re-resolve their base tables every
 time they are read and therefore follow later changes. Snapshots are stored
-tables written once. Parquet tables have no UPDATE, so a change is written to a
-staging folder first and then swapped into the table; the previous contents
+tables written once. Parquet tables have no UPDATE, so a change is written to a new
+folder to which the table then switches; the previous contents
 stay readable until the new rows are complete.
 """
 
@@ -43,16 +43,16 @@ def drop_relation(spark: SparkSession, name: str) -> None:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def replace_table_contents(spark: SparkSession, name: str, new_rows: DataFrame, staging_path: str) -> DataFrame:
-    """Overwrite a stored table with rows that may be computed from it.
+def replace_table_contents(spark: SparkSession, name: str, new_rows: DataFrame, new_path: str) -> DataFrame:
+    """Give a stored table new rows, which may be computed from it.
 
-    The rows go to a staging folder first; only once that write has finished is
-    the table overwritten from the staged copy, so a failure midway leaves the
-    old table intact. Assumes one writer at a time.
+    The rows are written to a new folder, and only once that write has finished
+    does the table point to it; a failure midway leaves the old rows readable.
+    Assumes one writer at a time. The old folder stays for readers that still use it.
     """
-    new_rows.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    staged.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+    types = spark.table(name).schema
+    new_rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in types]).write.parquet(new_path)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{new_path}'")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 

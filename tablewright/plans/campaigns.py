@@ -6,6 +6,8 @@ Raw exports hold every figure as text. Figures are parsed with
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -163,30 +165,32 @@ def train_logistic_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _grid(pipeline_stages, n_rows: int):
+def _grid(pipeline_stages, n_rows: int, reg_params: Sequence[float], min_dfs: Sequence[float]):
     cv, lr = pipeline_stages[2], pipeline_stages[-1]
-    return ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS) \
-        .addGrid(cv.minDF, [_scaled_min_df(n_rows, m) for m in MIN_DFS]).build()
+    return ParamGridBuilder().addGrid(lr.regParam, list(reg_params)) \
+        .addGrid(cv.minDF, [_scaled_min_df(n_rows, m) for m in min_dfs]).build()
 
 
-def tune_holdout(spark: SparkSession, data_dir: str, seed: int = 18) -> DataFrame:
+def tune_holdout(spark: SparkSession, data_dir: str, seed: int = 18, reg_params: Sequence[float] = tuple(REG_PARAMS),
+                 min_dfs: Sequence[float] = tuple(MIN_DFS)) -> DataFrame:
     """Weighted F1 of every (regularization, min document frequency) pair on one 70/30 split."""
     rows = _training_rows(spark, data_dir).persist()
     n_rows = rows.count()
     pipeline = models.text_pipeline("text", CATEGORIES, NUMERIC_FEATURES, "final_status")
-    grid = _grid(pipeline.getStages(), n_rows)
+    grid = _grid(pipeline.getStages(), n_rows, reg_params, min_dfs)
     tuned = models.tune_holdout(pipeline, grid, rows, models.f1_evaluator("final_status"), 0.7, seed)
     rows.unpersist()
     scores = list(tuned.validationMetrics)
     best = max(range(len(scores)), key=lambda i: scores[i])
-    pairs = [(reg, md) for reg in REG_PARAMS for md in MIN_DFS]
+    pairs = [(reg, md) for reg in reg_params for md in min_dfs]
     return spark.createDataFrame(
         [(float(reg), float(md), float(scores[i]), i == best) for i, (reg, md) in enumerate(pairs)],
         "reg_param double, min_df double, f1 double, best boolean")
 
 
-def campaign_success_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           seed: int = 18) -> DataFrame:
+def campaign_success_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 18,
+                           reg_params: Sequence[float] = tuple(REG_PARAMS),
+                           min_dfs: Sequence[float] = tuple(MIN_DFS)) -> DataFrame:
     """Tune on 90% of campaigns (70/30 hold-out), refit, score the held-out 10%, save the model.
 
     Writes the fitted pipeline, a metrics table (weighted F1 and confusion
@@ -199,7 +203,7 @@ def campaign_success_model(spark: SparkSession, data_dir: str, out_dir: str | No
     train = train.persist()
     n_rows = train.count()
     pipeline = models.text_pipeline("text", CATEGORIES, NUMERIC_FEATURES, "final_status")
-    tuned = models.tune_holdout(pipeline, _grid(pipeline.getStages(), n_rows), train,
+    tuned = models.tune_holdout(pipeline, _grid(pipeline.getStages(), n_rows, reg_params, min_dfs), train,
                                 models.f1_evaluator("final_status"), 0.7, seed)
     best = tuned.bestModel
     train.unpersist()

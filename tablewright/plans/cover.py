@@ -7,8 +7,6 @@ persisted training rows that are released afterwards.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +25,6 @@ FEATURES = TERRAIN + [f"Wilderness_Area{i}" for i in range(1, 5)] + [f"Soil_Type
 SPLIT_SEED = 42
 CV_TREES = [5, 10, 30, 50, 70]
 CV_DEPTHS = [5, 10, 15]
-log = logging.getLogger(__name__)
 
 
 def plots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +130,11 @@ def cover_type_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cover_type_cross_validation(spark: SparkSession, data_dir: str,
                                 trees: tuple[int, ...] = tuple(CV_TREES),
-                                depths: tuple[int, ...] = tuple(CV_DEPTHS)) -> DataFrame:
-    """Three-fold cross-validated accuracy of each (trees, depth) pair; best refitted and validated."""
+                                depths: tuple[int, ...] = tuple(CV_DEPTHS), out_dir: str | None = None) -> DataFrame:
+    """Three-fold cross-validated accuracy of each (trees, depth) pair; best refitted and validated.
+
+    Writes the best forest's settings and its accuracy on the validation plots to ``<out_dir>/metrics``.
+    """
     checkpoint_root(spark)
     train, validation = labelled_split(spark, data_dir)
     train = train.persist()
@@ -151,8 +151,10 @@ def cover_type_cross_validation(spark: SparkSession, data_dir: str,
         named = {p.name: v for p, v in params.items()}
         rows.append((int(named["numTrees"]), int(named["maxDepth"]), float(metrics[i]), i == best))
         if i == best:
-            log.info("best forest %s trees, depth %s: validation accuracy %.4f",
-                     named["numTrees"], named["maxDepth"], validation_accuracy)
+            out = out_dir or work_dir(spark, "cover_cross_validation")
+            spark.createDataFrame([(*rows[-1][:2], float(validation_accuracy))],
+                                  "num_trees int, max_depth int, validation_accuracy double") \
+                .write.mode("overwrite").parquet(f"{out}/metrics")
     return spark.createDataFrame(rows, "num_trees int, max_depth int, avg_accuracy double, best boolean")
 
 

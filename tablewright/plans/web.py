@@ -184,11 +184,11 @@ def company_figures_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("url", *[clean_figure(F.col(c)).alias(c) for c in ["company", *FIGURES]])
 
 
-def company_metrics_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per metric and one column per company, from the quote figures."""
+def company_metrics_pivot(spark: SparkSession, data_dir: str, companies: list[str] | None = None) -> DataFrame:
+    """One row per metric of the quote figures: a column per given company, or a map of all companies' values."""
     figures = company_figures_harvest(spark, data_dir).where(F.col("company").isNotNull())
     long = figures.unpivot(["company"], FIGURES, "metric", "value")
-    return metrics_by_entity(long, "metric", "company", "value")
+    return metrics_by_entity(long, "metric", "company", "value", companies)
 
 
 # ---------------------------------------------------------------- contributor lists

@@ -22,7 +22,7 @@ from tablewright.operators import relational as rel
 from tablewright.operators.dependencies import (check_superkey as _check_superkey,
                                                 dependency_violations, determined_columns as _closure)
 from tablewright.operators.tables import (compare_snapshot, create_view, insert_rows,
-                                          replace_table_contents, save_table)
+                                          save_table, update_where)
 from tablewright.session import unique_name, work_dir
 from tablewright.sources.io import read_table, table_path
 
@@ -217,20 +217,21 @@ GROUP BY w.cru, w.mill
 """
 
 
-def _default_vineyards(wh: DataFrame) -> tuple[str, str]:
-    """The two cru with the most harvest rows, ties by name; two values reach the driver."""
+def _two_vineyards(wh: DataFrame, first: str | None, second: str | None) -> tuple[str | None, str | None]:
+    """The given vineyards; each missing one is the most harvested other vineyard, ties by name."""
+    if first is not None and second is not None:
+        return first, second
     top = wh.where(F.col("cru").isNotNull()).groupBy("cru").count() \
-        .orderBy(F.col("count").desc(), F.col("cru").asc()).limit(2).collect()
-    names = [r["cru"] for r in top] + [None, None]
-    return names[0], names[1]
+        .orderBy(F.col("count").desc(), F.col("cru").asc()).limit(3).collect()
+    others = iter([r["cru"] for r in top if r["cru"] not in (first, second)] + [None, None])
+    return (next(others) if first is None else first), (next(others) if second is None else second)
 
 
 def regions_with_two_vineyards(spark: SparkSession, data_dir: str,
                                vineyard_a: str | None = None, vineyard_b: str | None = None) -> DataFrame:
     """Production regions producing both vineyards (defaults: the two most harvested)."""
     wh = read_table(spark, data_dir, "wine_harvests")
-    if vineyard_a is None or vineyard_b is None:
-        vineyard_a, vineyard_b = _default_vineyards(wh)
+    vineyard_a, vineyard_b = _two_vineyards(wh, vineyard_a, vineyard_b)
     rows = wh.where(F.col("nv").isNotNull() & F.col("np").isNotNull()
                     & F.col("cru").isin(vineyard_a, vineyard_b))
     return rows.groupBy("region").agg(
@@ -255,10 +256,9 @@ def regions_producing_either(spark: SparkSession, data_dir: str,
                              vineyard_a: str | None = None, vineyard_b: str | None = None) -> DataFrame:
     """(region, cru) for every harvest ⋈ producer ⋈ wine triple of either vineyard, repeats kept."""
     wh = read_table(spark, data_dir, "wine_harvests")
-    if vineyard_a is None or vineyard_b is None:
-        vineyard_a, vineyard_b = _default_vineyards(wh)
+    vineyard_a, vineyard_b = _two_vineyards(wh, vineyard_a, vineyard_b)
     chosen = wines(wh).where(F.col("cru").isin(vineyard_a, vineyard_b)).select("nv", "cru")
-    return harvests(wh).join(producers(wh).select("np", "region"), "np").join(chosen, "nv") \
+    return harvests(wh).join(chosen, "nv").join(producers(wh).select("np", "region"), "np") \
         .select("region", "cru")
 
 
@@ -404,10 +404,11 @@ class WineCatalog:
 
 
 GOOD_BUYERS_VIEW = "SELECT nb, nom, prenom, type FROM {buyer} WHERE type IN ('moyen', 'gros')"
+# Sales are folded to distinct buyers before the join, so one buyer's many purchases never meet in one task.
 IDLE_BUYERS_VIEW = ("SELECT DISTINCT nb, nom, prenom, type FROM {buyer} b "
-                    "WHERE NOT EXISTS (SELECT 1 FROM {sale} s WHERE s.nb = b.nb)")
+                    "WHERE NOT EXISTS (SELECT 1 FROM (SELECT DISTINCT nb FROM {sale}) s WHERE s.nb = b.nb)")
 ACTIVE_BUYERS_VIEW = ("SELECT nb, nom, prenom, type FROM {buyer} b "
-                      "WHERE EXISTS (SELECT 1 FROM {sale} s WHERE s.nb = b.nb)")
+                      "WHERE EXISTS (SELECT 1 FROM (SELECT DISTINCT nb FROM {sale}) s WHERE s.nb = b.nb)")
 PLACE_VINEYARD_1983_VIEW = (
     "SELECT s.lieu, w.cru, CAST(sum(s.qte) AS BIGINT) AS qte_bue "
     "FROM (SELECT lieu, nv, sum(qte) AS qte FROM {sale} WHERE dates LIKE '%1983%' GROUP BY lieu, nv) s "
@@ -454,19 +455,14 @@ GROUP BY s.lieu, w.cru
 def promote(cat: WineCatalog) -> DataFrame:
     """Type 'gros' every buyer row of an nb whose non-'gros' rows bought over 100 bottles.
 
-    The new buyer rows are staged before the stored table is replaced, so the
-    previous table stays intact until the new one is complete. Idempotent.
+    The table switches to the new rows once they are complete. Idempotent.
     """
     buyer, sale = cat.table("buyer"), cat.table("sale")
     non_gros = buyer.where(~F.col("type").eqNullSafe("gros")).groupBy("nb") \
         .agg(F.count(F.lit(1)).alias("__rows"))
     bought = sale.where(F.col("nb").isNotNull()).groupBy("nb").agg(F.sum("qte").alias("__qte"))
-    qualifying = non_gros.join(bought, "nb").where(F.col("__rows") * F.col("__qte") > 100) \
-        .select("nb").withColumn("__promote", F.lit(True))
-    changed = buyer.join(qualifying, "nb", "left").select(
-        "nb", "nom", "prenom",
-        F.when(F.col("__promote"), F.lit("gros")).otherwise(F.col("type")).alias("type"))
-    return replace_table_contents(cat.spark, cat.name("buyer"), changed, cat.path("buyer_staging"))
+    qualifying = non_gros.join(bought, "nb").where(F.col("__rows") * F.col("__qte") > 100)
+    return update_where(cat.spark, cat.name("buyer"), qualifying, "nb", {"type": F.lit("gros")}, cat.root)
 
 
 def promote_big_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

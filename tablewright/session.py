@@ -42,15 +42,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Reads ``spark.checkpoint.dir`` (or the folder set through
-    ``SparkContext.setCheckpointDir``). Only when the session names none does
-    it fall back to a folder inside the catalog's warehouse location, which
-    on a cluster is shared storage as well.
+    ``SparkContext.setCheckpointDir``). Without one, a local session uses a
+    folder in its warehouse, and a cluster session gets an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
         if not root:
+            if not sc.master.startswith("local[") and sc.master != "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir()

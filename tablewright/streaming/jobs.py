@@ -112,6 +112,7 @@ def current_daily_activity(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ranked feed
 
 AUTHOR_BUCKETS = 32
+SLICES = 16    # tasks that may write one bucket of a batch
 
 
 def ranked_feed_stream(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str, k: int = 20,
@@ -134,7 +135,7 @@ def ranked_feed_stream(spark: SparkSession, source_dir: str, schema: StructType,
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = social.latest_versions(batch.select(*cols)).withColumn("author_bucket", bucket).persist()
-        fresh.repartition("author_bucket").write.mode("overwrite").partitionBy("author_bucket") \
+        fresh.repartition("author_bucket", F.pmod(F.xxhash64("post_id"), F.lit(SLICES))).write.mode("overwrite").partitionBy("author_bucket") \
             .parquet(f"{out_dir}/versions/{BATCH_COL}={batch_id}")
         touched = fresh.select("user_id").distinct()
         current = _current_author_tops(spark, out_dir, before=batch_id) \
@@ -152,26 +153,22 @@ def ranked_feed_stream(spark: SparkSession, source_dir: str, schema: StructType,
         if prior_max is not None:
             late = fresh.where(F.col("ingested_at") <= F.lit(prior_max)).select("user_id").distinct()
             demoted = demoted.unionByName(late).distinct()
-        demoted_authors = [r[0] for r in demoted.collect()]  # one row per affected author, usually none
-        quick = fresh.where(~F.col("user_id").isin(demoted_authors)) if demoted_authors else fresh
+        demoted = demoted.persist()
         merged = social.latest_versions(
-            quick.select(*cols).unionByName(
-                current.where(~F.col("author_id").isin(demoted_authors) if demoted_authors else F.lit(True))
-                .select("post_id", F.col("author_id").alias("user_id"), "likes", "created_at", "ingested_at")))
-        parts = [merged]
-        if demoted_authors:
-            buckets = [r[0] for r in fresh.where(F.col("user_id").isin(demoted_authors))
-                       .select("author_bucket").distinct().collect()]
-            stored = read_batches(spark, f"{out_dir}/versions", version_schema) \
-                .where(F.col("author_bucket").isin(buckets) & F.col("user_id").isin(demoted_authors)) \
-                .drop(BATCH_COL, "author_bucket")
-            parts.append(social.latest_versions(stored))
-        latest = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+            fresh.join(demoted, "user_id", "left_anti").select(*cols).unionByName(
+                current.select("post_id", F.col("author_id").alias("user_id"), "likes", "created_at", "ingested_at")
+                .join(demoted, "user_id", "left_anti")))
+        # The buckets that hold affected authors, at most AUTHOR_BUCKETS numbers, prune the stored versions.
+        buckets = [r[0] for r in demoted.select(bucket.alias("b")).distinct().collect()]
+        stored = read_batches(spark, f"{out_dir}/versions", version_schema) \
+            .where(F.col("author_bucket").isin(buckets)).join(demoted, "user_id", "left_semi").select(*cols)
+        latest = merged.unionByName(social.latest_versions(stored)) if buckets else merged
         best = top_per_group(latest.select("post_id", F.col("user_id").alias("author_id"), "likes",
                                            "created_at", "ingested_at"), "author_id", order, k, "author_rank")
         write_batch(best, f"{out_dir}/author_top", batch_id)
         newest = fresh.agg(F.max("ingested_at").alias("max_ingested_at"))
         write_batch(newest, f"{out_dir}/progress", batch_id)
+        demoted.unpersist()
         fresh.unpersist()
 
     posts = _source(spark, source_dir, schema, files_per_batch)
@@ -224,11 +221,13 @@ def sales_incremental_load(spark: SparkSession, source_dir: str, schema: StructT
     place_schema = StructType([schema[c] for c in ("lieu", "region")])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()    # read once for the three tables
         write_batch(sales(batch), f"{tables_dir}/sale", batch_id)
         for name, rows, row_schema in (("buyer", buyers(batch), buyer_schema),
                                        ("place", places(batch), place_schema)):
             known = read_batches(spark, f"{tables_dir}/{name}", row_schema, before=batch_id).drop(BATCH_COL)
             write_batch(rows.subtract(known), f"{tables_dir}/{name}", batch_id)
+        batch.unpersist()
 
     exports = _source(spark, source_dir, schema, files_per_batch)
     writer = exports.writeStream.foreachBatch(apply)

@@ -26,7 +26,10 @@ def read_batches(spark: SparkSession, root: str, schema: StructType, before: int
     full = StructType(list(schema.fields) + [StructField(BATCH_COL, LongType())])
     try:
         df = spark.read.schema(full).parquet(root)
-    except AnalysisException:  # nothing written yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # Nothing has been written yet.
         return spark.createDataFrame([], full)
     return df.where(F.col(BATCH_COL) < before) if before is not None else df
 

@@ -85,14 +85,3 @@ def test_normalize_keeps_repeated_facts(spark, tmp_path):
                               TableSpec("sale", ["nv", "nb"], ["nv", "nb", "qte"], distinct=False)], str(tmp_path))
     assert tables["wine"].count() == 2 and tables["sale"].count() == 2
     assert extract_dimension(wide, "nb", []).count() == 2
-
-
-def test_salted_join_equals_plain_join_on_skewed_keys(spark):
-    # Made-up skew: key 1 holds most rows on the big side, with repeated rows and a NULL key.
-    big = spark.createDataFrame([(1, i % 7) for i in range(400)] + [(2, 1), (3, 2), (None, 5), (1, 3)],
-                                "k long, v long")
-    small = spark.createDataFrame([(1, "x"), (1, "y"), (2, "z"), (4, "w"), (None, "n")], "k long, s string")
-    assert rel.hot_keys(big, "k") == [1]
-    salted = sorted(rel.salted_join(big, small, "k", salts=5).select("k", "v", "s").collect())
-    plain = sorted(big.join(small, "k").select("k", "v", "s").collect())
-    assert salted == plain
