@@ -33,6 +33,15 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 CACHED_WORDS = 400_000
 
 
+def _stem(word: str) -> tuple[str, str]:
+    """A stretch without capitals, cut before a single mark at its end."""
+    if word.isascii():
+        word = word.lower()
+    if word[-1:] in tuple(".,;:!?") and word[-2:-1].isalnum():
+        return word[:-1], word[-1]
+    return word, ""
+
+
 class WordEncoder:
     """Encodes texts through a tokenizer, each stretch between white space once per worker.
 
@@ -52,6 +61,17 @@ class WordEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new stretches.
+
+        Capitals and a mark at the end do not change how the rest of a stretch
+        is cut, so forms of one word that differ in them are encoded once.
+        """
+        forms = [(word, *_stem(word)) for word in words]
+        self._encode_new(list({part for _, *parts in forms for part in parts}.difference(self.known)))
+        for word, stem, tail in forms:
+            self.known[word] = self.known[stem] + self.known[tail]
+
+    def _encode_new(self, words: list[str]) -> None:
         plain = [w for w in words if self.mark not in w] if self.mark_id is not None else []
         for start in range(0, len(plain), 1000):
             part = plain[start:start + 1000]
