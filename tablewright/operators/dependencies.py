@@ -13,9 +13,9 @@ each row once per set and pre-aggregates before the shuffle. Sets are batched
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, permutations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, StringType, StructField,
                                StructType)
@@ -187,7 +187,53 @@ def discover_keys(spark: SparkSession, df: DataFrame, max_size: int = 3,
     return spark.createDataFrame(rows, schema)
 
 
+def near_dependencies(df: DataFrame, source: str) -> DataFrame:
+    """For each ordered pair of columns, how many rows keep the first from fixing the second.
+
+    ``n_rows`` counts rows with both cells present and ``n_values`` their
+    distinct left values; ``n_exceptions`` is the least number of rows to
+    remove so that each left value has one right value. Each unordered pair is
+    counted once and serves both directions.
+    """
+    doubles = {name for name, kind in df.dtypes if kind in ("double", "float")}
+
+    def cell(name: str) -> Column:
+        # Adding 0.0 gives both zeros the same text.
+        return (F.col(name) + F.lit(0.0) if name in doubles else F.col(name)).cast("string")
+
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), cell(a).alias("a_value"), cell(b).alias("b_value"))
+        for a, b in combinations(df.columns, 2)]))
+    counts = df.select(cells.alias("c")).select("c.*").where("a_value IS NOT NULL AND b_value IS NOT NULL") \
+        .groupBy("a", "b", "a_value", "b_value").agg(F.count(F.lit(1)).alias("n"))
+    directions = F.explode(F.array(
+        F.struct(F.col("a").alias("lhs"), F.col("b").alias("rhs"), F.col("a_value").alias("value")),
+        F.struct(F.col("b").alias("lhs"), F.col("a").alias("rhs"), F.col("b_value").alias("value"))))
+    found = counts.select(directions.alias("d"), "n").select("d.*", "n").groupBy("lhs", "rhs", "value") \
+        .agg(F.sum("n").alias("n"), F.max("n").alias("most")).groupBy("lhs", "rhs").agg(
+            F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_values"),
+            F.sum(F.col("n") - F.col("most")).alias("n_exceptions"))
+    pairs = df.sparkSession.createDataFrame([(source, *p) for p in permutations(df.columns, 2)],
+                                            "source string, lhs string, rhs string")
+    return pairs.join(found, ["lhs", "rhs"], "left").select("source", "lhs", "rhs", *[
+        F.coalesce(c, F.lit(0)).alias(c) for c in ("n_rows", "n_values", "n_exceptions")])
+
+
+def key_violations(df: DataFrame, keys: Sequence[Sequence[str]], keep: Sequence[str]) -> DataFrame:
+    """Rows that share a key's values with another row: the key, the ``keep`` columns, and how many rows share them.
+
+    NULLs are equal to each other. No keys give no rows.
+    """
+    values = F.array(*[F.struct(F.array(*map(F.lit, key)).alias("cols"), F.to_json(
+        F.struct(*[F.col(c).cast("string").alias(c) for c in key])).alias("key_values")) for key in keys])
+    spread = df.select(*keep, F.explode(values.cast("array<struct<cols: array<string>, key_values: string>>")).alias("k")) \
+        .select(*keep, "k.*")
+    shared = spread.groupBy("cols", "key_values").agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1")
+    return spread.join(shared, ["cols", "key_values"]).select("cols", *keep, "n_rows")
+
+
 __all__ = [
     "check_key", "check_superkey", "column_subsets", "dependency_violations", "determined_columns",
-    "discover_fds", "discover_keys", "discover_superkeys", "fd_violations", "superkey_flags",
+    "discover_fds", "discover_keys", "discover_superkeys", "fd_violations", "key_violations",
+    "near_dependencies", "superkey_flags",
 ]

@@ -18,7 +18,7 @@ from tablewright.functions.numbers import decimal_number, truncated_integer
 from tablewright.operators import features as feat
 from tablewright.operators import models, profile
 from tablewright.session import work_dir
-from tablewright.sources.io import table_path
+from tablewright.sources.io import scan_csv, table_path
 
 # The raw export: every column text except the label.
 CAMPAIGN_SCHEMA = StructType(
@@ -225,6 +225,23 @@ def campaign_success_model(spark: SparkSession, data_dir: str, out_dir: str | No
     return stored.select("project_id", "final_status", "prediction")
 
 
+def load_campaign_csv(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the campaign export from CSV files into a typed, stored table.
+
+    Empty cells become NULL and figures are cast as in :func:`cast_columns`.
+    Writes the table to ``<out_dir>/campaigns`` and its row count and column
+    types to ``<out_dir>/report``.
+    """
+    out = out_dir or work_dir(spark, "campaign_load")
+    raw = scan_csv(spark, csv_dir, CAMPAIGN_SCHEMA, free_text=True)
+    figures = {c: truncated_integer(F.col(c), bits) for bits, cols in ((32, FIGURES_32), (64, FIGURES_64)) for c in cols}
+    raw.select(*[figures.get(f.name, F.nullif(F.col(f.name), F.lit("")) if f.dataType == StringType() else F.col(f.name))
+                 .alias(f.name) for f in CAMPAIGN_SCHEMA]).write.mode("overwrite").parquet(f"{out}/campaigns")
+    loaded = spark.read.parquet(f"{out}/campaigns")
+    profile.profile_tables(spark, {"campaigns": loaded}).write.mode("overwrite").parquet(f"{out}/report")
+    return loaded
+
+
 # Reference SQL (DuckDB) for the deterministic campaign tables.
 _INT_OF = ("CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+(\\.[0-9]+)?') "
            "THEN TRY_CAST(regexp_extract(trim({c}), '^([+-]?[0-9]+)', 1) AS {t}) END")

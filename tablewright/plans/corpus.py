@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import WHITE_SPACE_CLASS, whitespace_tokens
 from tablewright.operators import text
 from tablewright.operators.relational import priority_sort as _priority_sort
-from tablewright.operators.relational import top_k
+from tablewright.operators.relational import top_k, top_per_group
 from tablewright.session import work_dir
 from tablewright.sources.io import read_table
 
@@ -77,6 +77,22 @@ def priority_sort(spark: SparkSession, data_dir: str, prefix: str = "ma") -> Dat
         .select("word", "position")
 
 
+def file_keywords(spark: SparkSession, text_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most characteristic words of each text file: frequent in the file, rare among files.
+
+    Reads raw text files from subfolders ``file=<name>``. The score is the
+    word's count times the log of (files + 1) / (files with the word + 1).
+    """
+    lines = spark.read.schema("value string, file string").text(text_dir)
+    counts = text.term_counts(lines.withColumn("value", F.lower("value")), "file").withColumnRenamed("count", "n")
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    all_files = lines.select("file").distinct().select(F.count(F.lit(1))).scalar()
+    score = F.round(F.col("n") * F.log((all_files + 1) / (F.col("n_files") + 1)), 9)
+    scored = counts.join(spread, "word").select("file", "word", "n", score.alias("score"))
+    return top_per_group(scored, "file", [F.col("score").desc(), F.col("word")], k) \
+        .select("file", "rank", "word", "n", "score")
+
+
 _TOKENS = f"regexp_extract_all(value, '[^{WHITE_SPACE_CLASS[1:-1]}]+')"
 
 # Reference SQL for the corpus jobs (DuckDB dialect).
@@ -114,3 +130,13 @@ PRIORITY_SORT_SQL = f"""
 SELECT word, row_number() OVER (ORDER BY starts_with(word, 'ma') DESC, word) AS position
 FROM (SELECT DISTINCT lower(w) AS word FROM (SELECT unnest({_TOKENS}) AS w FROM text_lines))
 """
+FILE_KEYWORDS_SQL = f"""
+WITH counts AS (SELECT file, lower(w) AS word, count(*) AS n
+                FROM (SELECT file, unnest({_TOKENS}) AS w FROM text_lines) GROUP BY 1, 2),
+     spread AS (SELECT word, count(*) AS n_files FROM counts GROUP BY word),
+     files AS (SELECT count(*) AS n_all FROM (SELECT DISTINCT file FROM text_lines)),
+     scored AS (SELECT file, word, n, round(n * ln((n_all + 1) / (n_files + 1)), 9) AS score
+                FROM counts JOIN spread USING (word), files)
+SELECT file, rank, word, n, score
+FROM (SELECT *, row_number() OVER (PARTITION BY file ORDER BY score DESC, word) AS rank FROM scored) WHERE rank <= 20
+"""

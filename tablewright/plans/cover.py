@@ -22,6 +22,8 @@ TERRAIN = ["Elevation", "Aspect", "Slope", "Horizontal_Distance_To_Hydrology", "
            "Horizontal_Distance_To_Roadways", "Hillshade_9am", "Hillshade_Noon", "Hillshade_3pm",
            "Horizontal_Distance_To_Fire_Points"]
 FEATURES = TERRAIN + [f"Wilderness_Area{i}" for i in range(1, 5)] + [f"Soil_Type{i}" for i in range(1, 41)]
+DISTANCES = ["Distance_to_water", "Distance_to_firepoint", "Distance_to_roadway"]
+FEATURE_SETS = {"original": [], "distances": DISTANCES, "pressure": ["pressure"], "all": [*DISTANCES, "pressure"]}
 SPLIT_SEED = 42
 CV_TREES = [5, 10, 30, 50, 70]
 CV_DEPTHS = [5, 10, 15]
@@ -52,13 +54,16 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(plots(spark, data_dir)).select("Id", vector_to_array("features").alias("features"))
 
 
-def distance_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Straight-line water distance and slope-corrected fire-point and roadway distances."""
+def _with_distances(df: DataFrame) -> DataFrame:
     return feat.distance_features(
-        plots(spark, data_dir), "Horizontal_Distance_To_Hydrology", "Vertical_Distance_To_Hydrology", "Slope",
+        df, "Horizontal_Distance_To_Hydrology", "Vertical_Distance_To_Hydrology", "Slope",
         {"Distance_to_firepoint": "Horizontal_Distance_To_Fire_Points",
-         "Distance_to_roadway": "Horizontal_Distance_To_Roadways"},
-    ).select("Id", "Distance_to_water", "Distance_to_firepoint", "Distance_to_roadway")
+         "Distance_to_roadway": "Horizontal_Distance_To_Roadways"})
+
+
+def distance_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Straight-line water distance and slope-corrected fire-point and roadway distances."""
+    return _with_distances(plots(spark, data_dir)).select("Id", *DISTANCES)
 
 
 def pressure_feature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,6 +163,37 @@ def cover_type_cross_validation(spark: SparkSession, data_dir: str,
     return spark.createDataFrame(rows, "num_trees int, max_depth int, avg_accuracy double, best boolean")
 
 
+def cover_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation accuracy of the tree with and without the distance and pressure features.
+
+    ``n_gained`` and ``n_lost`` count validation plots that only the new or
+    only the original tree predicts right.
+    """
+    checkpoint_root(spark)
+    labelled = feat.pressure_feature(_with_distances(plots(spark, data_dir).where(F.col(LABEL).isNotNull())))
+    parts = split_part(labelled)
+    train = parts.where("part = 'train'").persist()
+    judged = parts.where("part = 'validation'")
+    for name, extra in FEATURE_SETS.items():
+        cols = FEATURES + extra
+        model = models.decision_tree(LABEL).fit(feat.assemble_features(train, cols))
+        judged = model.transform(feat.assemble_features(judged, cols)) \
+            .withColumn(f"right_{name}", F.col("prediction") == F.col(LABEL)) \
+            .drop("features", "rawPrediction", "probability", "prediction")
+    before = F.col("right_original")
+    rows = F.explode(F.array(*[F.struct(
+        F.lit(name).alias("feature_set"), F.lit(len(FEATURES) + len(extra)).alias("n_features"),
+        F.col(f"right_{name}").cast("int").alias("right"),
+        (F.col(f"right_{name}") & ~before).cast("int").alias("gained"),
+        (before & ~F.col(f"right_{name}")).cast("int").alias("lost")) for name, extra in FEATURE_SETS.items()]))
+    out = work_dir(spark, "cover_feature_ablation")
+    judged.select(rows.alias("r")).select("r.*").groupBy("feature_set", "n_features").agg(
+        F.avg("right").alias("accuracy"), F.sum("gained").alias("n_gained"), F.sum("lost").alias("n_lost")) \
+        .write.mode("overwrite").parquet(out)
+    train.unpersist()
+    return spark.read.parquet(out)
+
+
 def _final_tree(spark: SparkSession, data_dir: str):
     checkpoint_root(spark)
     labelled = with_features(plots(spark, data_dir).where(F.col(LABEL).isNotNull())).persist()

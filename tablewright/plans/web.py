@@ -141,6 +141,16 @@ def listing_price_by_model_year(spark: SparkSession, data_dir: str) -> DataFrame
         F.max("price").alias("max_price"), F.avg("price").alias("avg_price"), F.avg("km").alias("avg_km"))
 
 
+def listing_market_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each priced car ad against the median price of ads of its trim level and year; negative for a cheap ad."""
+    listings = car_listing_harvest(spark, data_dir).where("model IS NOT NULL AND year IS NOT NULL AND price IS NOT NULL")
+    market = listings.groupBy("model", "year").agg(F.count(F.lit(1)).alias("n_similar"),
+                                                   F.median("price").alias("median_price"))
+    return listings.join(market, ["model", "year"]).select(
+        "url", "model", "year", "km", "price", "n_similar", "median_price",
+        (F.col("price") - F.col("median_price")).alias("difference"))
+
+
 def expand_listing_pages(spark: SparkSession, data_dir: str, per_page: int = RESULTS_PER_PAGE) -> DataFrame:
     """One URL per result page of each first search page, from its hit count."""
     _, elements = page_elements(spark, data_dir, {"hits": ".numAnn"}, ["/listing?", "page=1&"])

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import relational as rel
 from tablewright.operators.dependencies import (check_superkey as _check_superkey,
-                                                dependency_violations, determined_columns as _closure)
+                                                dependency_violations, determined_columns as _closure,
+                                                near_dependencies as _near_dependencies)
 from tablewright.operators.tables import (compare_snapshot, create_view, insert_rows,
                                           save_table, update_where)
 from tablewright.session import unique_name, work_dir
@@ -135,6 +136,27 @@ sale AS (SELECT nv, nb, qte, dates, lieu FROM wine_sales WHERE nv IS NOT NULL),
 target AS (SELECT DISTINCT nv FROM wine_harvests WHERE mill = 1980 AND nv IS NOT NULL)
 """
 
+def wine_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bottles harvested and sold per wine, and what is left of the harvest (negative when oversold).
+
+    Repeated harvest rows count once; repeated sales are separate purchases.
+    """
+    sales_export, harvest_export = _exports(spark, data_dir)
+    nothing = F.lit(0).cast("long")
+    grown = harvests(harvest_export).groupBy("nv").agg(F.sum("qte").alias("harvested")).withColumn("sold", nothing)
+    sold = sales(sales_export).groupBy("nv").agg(F.sum("qte").alias("sold")).withColumn("harvested", nothing)
+    return grown.unionByName(sold).groupBy("nv").agg(
+        F.coalesce(F.sum("harvested"), nothing).alias("harvested"),
+        F.coalesce(F.sum("sold"), nothing).alias("sold")).withColumn("balance", F.col("harvested") - F.col("sold"))
+
+
+def near_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How nearly each column of the two wide exports fixes each other one."""
+    sales_export, harvest_export = _exports(spark, data_dir)
+    return _near_dependencies(sales_export, "wine_sales").unionByName(
+        _near_dependencies(harvest_export, "wine_harvests"))
+
+
 # Reference SQL for the four quantified buyer questions.
 BUYERS_ANY_TARGET_SQL = _BUYER_CTES + """
 SELECT DISTINCT nb, nom, prenom FROM buyer
@@ -622,3 +644,20 @@ SELECT region, CAST(rank AS INTEGER) AS rank, nb, bottles FROM (
     WHERE nv IS NOT NULL AND nb IS NOT NULL AND region IS NOT NULL GROUP BY 1, 2) WHERE bottles IS NOT NULL)
 WHERE rank <= 3
 """
+
+WINE_STOCK_BALANCE_SQL = """
+SELECT nv, coalesce(sum(harvested), 0) AS harvested, coalesce(sum(sold), 0) AS sold,
+       coalesce(sum(harvested), 0) - coalesce(sum(sold), 0) AS balance
+FROM (SELECT nv, qte AS harvested, 0 AS sold
+      FROM (SELECT DISTINCT nv, np, qte FROM wine_harvests WHERE nv IS NOT NULL AND np IS NOT NULL)
+      UNION ALL SELECT nv, 0, qte FROM wine_sales WHERE nv IS NOT NULL)
+GROUP BY nv
+"""
+EXPORT_COLUMNS = {
+    "wine_sales": ["nv", "cru", "degre", "mill", "dates", "lieu", "qte", "nb", "nom", "prenom", "type", "region"],
+    "wine_harvests": ["nv", "cru", "degre", "mill", "qte", "np", "nom", "prenom", "region"]}
+NEAR_DEPENDENCIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS source, '{lhs}' AS lhs, '{rhs}' AS rhs, coalesce(sum(n), 0) AS n_rows, count(*) AS n_values, "
+    f"coalesce(sum(n - most), 0) AS n_exceptions FROM (SELECT l, sum(n) AS n, max(n) AS most FROM (SELECT {lhs} AS l, "
+    f"count(*) AS n FROM {table} WHERE {lhs} IS NOT NULL AND {rhs} IS NOT NULL GROUP BY {lhs}, {rhs}) GROUP BY l)"
+    for table, cols in EXPORT_COLUMNS.items() for lhs in cols for rhs in cols if lhs != rhs)

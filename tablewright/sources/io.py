@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,15 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
-             null_value: str | None = None) -> DataFrame:
-    """CSV with a header row. A given schema skips the extra inference pass."""
+             null_value: str | None = None, free_text: bool = False) -> DataFrame:
+    """CSV with a header row. A given schema skips the extra inference pass.
+
+    ``free_text`` is for cells that hold line breaks, quotes (doubled inside
+    quoted cells) or backslashes; such files are read whole, one task each.
+    """
     reader = spark.read.option("header", True)
+    if free_text:
+        reader = reader.options(multiLine=True, escape='"', lineSep="\n")
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     if schema is not None:
@@ -74,6 +81,28 @@ def scan_sheets(spark: SparkSession, paths: dict[str, str], na_values: Sequence[
     return union_tagged(frames, first_col=first_col)
 
 
+def scan_sheet(spark: SparkSession, paths: Sequence[str], position: int, title_lines: int = 0,
+               header_lines: int = 1) -> DataFrame:
+    """One sheet of a workbook exported as CSV files, chosen by position, with all cells as text.
+
+    Several header lines are joined to names such as ``group_column``; a group
+    stands only above its first column. Later lines that repeat a title or
+    header line are left out. Cells hold no line breaks.
+    """
+    lines = spark.read.text(paths[position])
+    top = [r["value"] for r in lines.head(title_lines + header_lines)]
+    header = list(csv.reader(top[title_lines:]))
+    width = max(map(len, header))
+    *groups, last = [row + [""] * (width - len(row)) for row in header]
+    for row in groups:
+        for i in range(1, width):
+            row[i] = row[i] or row[i - 1]
+    names = ["_".join(filter(None, cells)) for cells in zip(*groups, last)]
+    schema = ", ".join(f"`{name}` string" for name in names)
+    return lines.where(~F.col("value").isin(top)) \
+        .select(F.from_csv("value", schema, {"escape": '"'}).alias("cells")).select("cells.*")
+
+
 def union_tagged(frames: Sequence[DataFrame], first_col: str | None = None) -> DataFrame:
     """Stack frames by column name, keeping duplicates; missing columns are NULL.
 

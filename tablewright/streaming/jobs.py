@@ -237,3 +237,35 @@ def sales_incremental_load(spark: SparkSession, source_dir: str, schema: StructT
 def loaded_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
     """One of the loaded tables (sale, buyer or place) without the batch column."""
     return read_batches(spark, f"{tables_dir}/{name}", schema).drop(BATCH_COL)
+
+
+# ---------------------------------------------------------------- buyer history
+
+BUYER = ["nb", "nom", "prenom", "type"]
+
+
+def buyer_history_stream(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
+                         files_per_batch: int | None = None, available_now: bool = True):
+    """Add arriving dated sales exports to the buyer history, in any order of arrival.
+
+    Each batch stores its distinct buyer rows with their first and last export
+    date; the history is the merge of all batches.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.where(F.col("nb").isNotNull()).groupBy(*BUYER).agg(
+            F.min("exported_at").alias("first_export"), F.max("exported_at").alias("last_export")),
+            f"{out_dir}/history", batch_id)
+
+    writer = _source(spark, source_dir, schema, files_per_batch).writeStream.foreachBatch(apply)
+    return _start(writer, f"{out_dir}/_checkpoint", available_now, "buyer_history_stream")
+
+
+def changed_buyers(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    """Every buyer row, with its first and last export, of buyers whose rows first appear in different exports."""
+    date = schema["exported_at"].dataType
+    stored = StructType([*[schema[c] for c in BUYER], StructField("first_export", date), StructField("last_export", date)])
+    history = read_batches(spark, f"{out_dir}/history", stored).groupBy(*BUYER).agg(
+        F.min("first_export").alias("first_export"), F.max("last_export").alias("last_export"))
+    changed = history.groupBy("nb").agg(F.min("first_export").alias("low"), F.max("first_export").alias("high")) \
+        .where("low < high")
+    return history.join(changed, "nb", "left_semi")

@@ -67,3 +67,14 @@ def test_term_maps_hold_each_files_counts(spark, sf001):
     maps = {r["file"]: r["counts"] for r in text.term_count_maps(counts, "file").collect()}
     for r in counts.limit(50).collect():
         assert maps[r["file"]][r["word"]] == r["count"]
+
+
+def test_keywords_of_raw_text_files(spark, tmp_path):
+    # Made-up files: "the" stands in both, so words of one file rank before it.
+    from tablewright.plans import corpus
+
+    for name, lines in {"1": "The fox\n fox the\n", "b": "the\tdog\n\n"}.items():
+        (tmp_path / f"file={name}").mkdir()
+        (tmp_path / f"file={name}" / "part.txt").write_text(lines, encoding="utf-8")
+    got = [tuple(r)[:4] for r in corpus.file_keywords(spark, str(tmp_path)).orderBy("file", "rank").collect()]
+    assert got == [("1", 1, "fox", 2), ("1", 2, "the", 2), ("b", 1, "dog", 1), ("b", 2, "the", 1)]

@@ -94,3 +94,15 @@ def test_fit_helpers_learn_a_planted_rule(spark):
 
 def accuracy_of(df) -> float:
     return models.evaluate_accuracy(df, "label", "prediction").first()["accuracy"]
+
+
+def test_feature_sets_are_judged_on_the_same_plots(spark, data_root):
+    from tablewright.plans import cover
+
+    data_dir = f"{data_root}/sf0.01"
+    rows = {r["feature_set"]: r for r in cover.cover_feature_ablation(spark, data_dir).collect()}
+    n = cover.labelled_split(spark, data_dir)[1].count()
+    assert {k: r["n_features"] for k, r in rows.items()} == {"original": 54, "distances": 57, "pressure": 55, "all": 58}
+    for r in rows.values():
+        assert r["accuracy"] >= 0.65
+        assert abs(r["accuracy"] - rows["original"]["accuracy"] - (r["n_gained"] - r["n_lost"]) / n) < 1e-9

@@ -72,3 +72,25 @@ def test_first_column_aligned_across_sheets(spark, tmp_path):
     (tmp_path / "y.csv").write_text("PROFESSION,n\nB,2\n", encoding="utf-8")
     df = io.scan_sheets(spark, {"x": str(tmp_path / "x.csv"), "y": str(tmp_path / "y.csv")}, first_col="profession")
     assert sorted((r["profession"], r["sheet"]) for r in df.collect()) == [("A", "x"), ("B", "y")]
+
+
+def test_sheet_by_position_with_two_header_lines(spark, tmp_path):
+    # Made-up sheets with a title line; a group name stands only above its first column.
+    for i in range(2):
+        (tmp_path / f"{i}.csv").write_text(f'Title\n,,h,,f\ncode,name,young,old,young\n01,"Ain, {i}",1,,3\n2A,Corse,4,5,6\n',
+                                           encoding="utf-8")
+    sheet = io.scan_sheet(spark, [str(tmp_path / "0.csv"), str(tmp_path / "1.csv")], 1, title_lines=1, header_lines=2)
+    assert sheet.columns == ["code", "name", "h_young", "h_old", "f_young"]
+    assert sorted(tuple(r) for r in sheet.collect()) == [("01", "Ain, 1", "1", None, "3"), ("2A", "Corse", "4", "5", "6")]
+
+
+def test_campaign_csv_keeps_odd_text(spark, tmp_path):
+    # Made-up campaign cells with quotes, backslashes, line breaks and outer spaces.
+    from tablewright.plans import campaigns
+
+    header = ",".join(campaigns.CAMPAIGN_SCHEMA.names)
+    (tmp_path / "in.csv").write_text(f'{header}\np1," a ""b"", \\c\nd ",,12.9,k,False,US,USD,1,2,3,,n/a,1\n', encoding="utf-8")
+    loaded = campaigns.load_campaign_csv(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
+    assert tuple(loaded.first()) == ("p1", ' a "b", \\c\nd ', None, 12, "k", "False", "US", "USD", 1, 2, 3, None, None, 1)
+    report = spark.read.parquet(str(tmp_path / "out" / "report")).collect()
+    assert {r["column_name"]: r["data_type"] for r in report}["deadline"] == "bigint" and {r["n_rows"] for r in report} == {1}

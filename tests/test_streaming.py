@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -96,3 +98,16 @@ def test_live_feed_handles_lowered_scores_and_late_old_versions(spark, tmp_path)
     expected = social.ranked_feed(social.latest_versions(everything), social.friend_pairs(friendships), 2)
     assert got == [(r["rank"], r["post_id"], r["likes"]) for r in expected.where("viewer_id = 7").orderBy("rank").collect()]
     assert got == [(1, 2, 40), (2, 3, 30)]
+
+
+def test_buyer_history_does_not_depend_on_arrival_order(spark, tmp_path):
+    # Made-up exports that arrive latest first; buyer 1 changes its type, buyer 2 never changes.
+    schema = "exported_at timestamp_ntz, nb long, nom string, prenom string, type string"
+    days = [datetime.datetime(2020, month, 1) for month in (3, 2, 1)]
+    for i, day in enumerate(days):
+        rows = [(day, 1, "A", "a", "gros" if day.month == 3 else None), (day, 2, "B", "b", "petit"), (day, None, "C", "c", None)]
+        table = spark.createDataFrame(rows, schema)
+        table.write.mode("append").parquet(str(tmp_path / "in"))
+        jobs.buyer_history_stream(spark, str(tmp_path / "in"), table.schema, str(tmp_path / "out"))
+    got = {tuple(r) for r in jobs.changed_buyers(spark, str(tmp_path / "out"), table.schema).collect()}
+    assert got == {(1, "A", "a", None, days[2], days[1]), (1, "A", "a", "gros", days[0], days[0])}

@@ -128,3 +128,12 @@ def test_generic_record_and_figure_helpers(spark):
     assert 2 not in rows or rows[2]["first_h"] is None
     cleaned = clean_figures(spark.createDataFrame([(" (1,234.5) ",), ("n/a",)], "v string"), ["v"], to_number=True)
     assert [r["v"] for r in cleaned.collect()] == [1234.5, None]
+
+
+def test_listings_against_the_median_of_their_kind(spark, data_root):
+    from tablewright.plans import web
+
+    ads = web.listing_market_comparison(spark, f"{data_root}/sf0.01").toPandas()
+    similar = ads.groupby(["model", "year"])["price"]
+    assert len(ads) and (ads["median_price"] == similar.transform("median")).all()
+    assert (ads["n_similar"] == similar.transform("size")).all() and (ads["difference"] == ads["price"] - ads["median_price"]).all()

@@ -11,6 +11,8 @@ from tests.oracle import assert_same_rows, rows_of_spark
 
 ORACLE_CASES = [
     (wine.buyers_any_target, wine.BUYERS_ANY_TARGET_SQL),
+    (wine.wine_stock_balance, wine.WINE_STOCK_BALANCE_SQL),
+    (wine.near_dependencies, wine.NEAR_DEPENDENCIES_SQL),
     (wine.buyers_no_target, wine.BUYERS_NO_TARGET_SQL),
     (wine.buyers_only_target, wine.BUYERS_ONLY_TARGET_SQL),
     (wine.buyers_every_target, wine.BUYERS_EVERY_TARGET_SQL),
