@@ -2,10 +2,10 @@
 
 A document is the set of its 5-word shingles. Two small collections of MinHash
 pairs are computed per distinct set, and every pair of one collection is joined
-with every pair of the other to form a table key: 2 x 8 pairs give 64 keys of
-four hashes each, for 32 hashes instead of 256. Sets that share a key are
-candidates. A pair at the threshold of 0.85 shares none with a probability of
-7 in 100,000, and pairs above it far more rarely.
+with every pair of the other to form a table key: 2 x 12 pairs give 144 keys of
+four hashes each, for 48 hashes instead of 576. Sets that share a key are
+candidates. A pair with a similarity of 0.8 shares none with a probability of
+1 in 100,000, one at 0.85 with 4 in 10 million.
 
 Candidates fall into clusters. Sets of one cluster meet in one task, which
 compares their full sets by matrix products and returns a tree of confirmed
@@ -30,7 +30,7 @@ from tablewright.llm.text_arrays import (FOLDED_VALUES, byte_class, mix, prefix_
 
 WORD_BYTES = ~byte_class((0x20, 0x20), (0x09, 0x0D))
 SHINGLE = 5
-COLLECTION = 8    # MinHash pairs in each of the two collections
+COLLECTION = 12    # MinHash pairs in each of the two collections
 BLOCK_SETS = 1500
 BLOCK_SHINGLES = 1_500_000
 _random = np.random.default_rng(11)
