@@ -8,8 +8,13 @@ favours the random model by ``LEAST_RATIO``, it is reported as well.
 
 The models are trained from samples that the patterns label: values of pattern
 matches are random, and long words of letters alone are ordinary. At most
-``sample`` strings of each label are used, chosen by hash; counts per pair of
-characters, a table of fixed size, are all that leaves the cluster.
+``sample`` different strings of each label are used, chosen by hash, however
+often each occurs; counts per pair of characters, a table of fixed size, are all
+that leaves the cluster.
+
+Characters that a sample lacks keep a fixed chance, whatever the sample's size.
+Marks such as ``-`` and ``_`` weigh nothing: the ordinary sample cannot hold
+them, though ruler lines, paths and names do.
 """
 
 from __future__ import annotations
@@ -31,6 +36,8 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ORDINARY = r"\b[A-Za-z][a-z]{7,}\b"
 LEAST_RATIO = 10.0
 BACKING = 20    # pairs that the general frequency of a character counts for
+# Share of each model that gives all characters the same chance. Random strings may use any letter or digit.
+EVEN_RANDOM, EVEN_ORDINARY = 0.1, 0.01
 SPANS = "array<struct<start: bigint, order: int, kind: string, end: bigint, value: string>>"
 
 
@@ -78,22 +85,26 @@ def train_ratios(docs: DataFrame, text_col: str = "text", sample: int = 20_000)
     ordinary = docs.select(F.explode(F.regexp_extract_all(text, F.lit(ORDINARY), F.lit(0))).alias("value"))
     size = len(ALPHABET)
     models = []
-    for values in (random, ordinary):
-        chosen = values.orderBy(F.xxhash64("value"), "value").limit(sample)
+    for values, even in ((random, EVEN_RANDOM), (ordinary, EVEN_ORDINARY)):
+        chosen = values.distinct().orderBy(F.xxhash64("value"), "value").limit(sample)
         pairs = chosen.select(F.explode(F.transform(
             F.sequence(F.lit(1), F.length("value") - 1), lambda at: _pair_number(F.col("value"), at))).alias("pair"))
         counts = dict(pairs.where(F.col("pair").between(1, size * size)).groupBy("pair").count().collect())
-        models.append(_log_chances([counts.get(i + 1, 0) for i in range(size * size)]))
-    return [a - b for a, b in zip(*models)]
+        models.append(_log_chances([counts.get(i + 1, 0) for i in range(size * size)], even))
+    return [a - b if ALPHABET[i % size].isalnum() else 0.0 for i, (a, b) in enumerate(zip(*models))]
+
 
+def _log_chances(counts: list[int], even: float) -> list[float]:
+    """Log chance of each character after each other one; rare pairs lean on how common the second character is.
 
-def _log_chances(counts: list[int]) -> list[float]:
-    """Log chance of each character after each other one; rare pairs lean on how common the second character is."""
+    ``even`` is the share of the chance that all characters have alike.
+    """
     size = len(ALPHABET)
     total = sum(counts)
-    common = [(sum(counts[second::size]) + 1) / (total + size) for second in range(size)]
+    common = [sum(counts[second::size]) / total if total else 1 / size for second in range(size)]
     rows = [sum(counts[first * size:(first + 1) * size]) for first in range(size)]
-    return [math.log((n + BACKING * common[i % size]) / (rows[i // size] + BACKING)) for i, n in enumerate(counts)]
+    return [math.log((1 - even) * (n + BACKING * common[i % size]) / (rows[i // size] + BACKING) + even / size)
+            for i, n in enumerate(counts)]
 
 
 def random_spans(text: Column, ratios: list[float]) -> Column:
