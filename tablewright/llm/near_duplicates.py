@@ -166,7 +166,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = 85, block_sets: int
 
     Documents are linked where their shingle sets have a Jaccard similarity of
     at least ``threshold`` percent; ``component_id`` is the smallest id that a
-    document reaches over links, and ``kept`` tells whether that is its own.
+    document reaches over links. ``kept`` marks one document of each component:
+    the one with that id and, where several texts share it or none has an id,
+    the least ``place``.
     NULL texts count as empty, and empty ones are linked with nothing.
     """
     placed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")) \
@@ -206,9 +208,11 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = 85, block_sets: int
     rows = signed.select("doc_id", "place", "n_shingles", "set_name", "set_check", "row") \
         .join(groups, ["set_name", "set_check"], "left") \
         .withColumn("component", F.coalesce("component", -F.col("row") - 1))    # a text without words stands alone
-    smallest = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(smallest, "component").select(
-        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "place")
+    first = rows.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "place")).alias("first"))
+    return rows.join(first, "component").select(
+        "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"),
+        (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("place") == F.col("first.place"))).alias("kept"), "place")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
