@@ -36,8 +36,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize and pack the documents: one row per piece with its place in a sequence."""
-    return packing.pack_documents(docs)
+    """Tokenize and pack the documents: one row per piece with its token ids and its place in a sequence."""
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [("quality", keep_good_quality), ("exact copies", drop_exact_copies), ("near copies", drop_near_copies),
