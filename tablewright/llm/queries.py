@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import (byte_bpe, exact_duplicates, licenses, near_duplicates, nearest_vectors, packing, quality,
-                             repeated_text, secret_scan, toxicity)
+from tablewright.llm import (byte_bpe, collocations, exact_duplicates, licenses, mixture_packing, near_duplicates,
+                             nearest_vectors, packing, quality, repeated_text, secret_scan, toxicity, vector_codes)
 from tablewright.llm.labelled import held_out
 from tablewright.sources.io import read_table
 
@@ -68,3 +68,18 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the strings of 400 bytes that occur more than once: sizes and digests of what is left."""
     return repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents"))
+
+
+def mixed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 4096 tokens that each hold every source in its share of the corpus."""
+    return mixture_packing.pack_mixture(read_table(spark, data_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, their errors by vector and label, and a digest of the codebooks."""
+    return vector_codes.code_report(*vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings")))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
