@@ -30,6 +30,7 @@ PIECE_ENDS = byte_class((0x0A, 0x0D), *[(ord(c), ord(c)) for c in ".,;:!?"])
 WORD_BYTES = ~(PIECE_ENDS | byte_class((0x20, 0x20), (0x09, 0x09)))
 CHUNK = 2 << 20
 LONG_WORD = 256
+COUNTED_AT_ONCE = 1 << 20
 MOST_BITS = 30
 
 
@@ -48,10 +49,7 @@ def _stretches(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int
 
 
 def _word_places(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each stretch of a batch: its bytes, and each word's start, end, text number, place and key.
-
-    Places rise by one inside a piece and by two between pieces. The key is a hash of language and word.
-    """
+    """For each stretch of a batch: its bytes, and each word's start, end, text, piece and key (of language and word)."""
     flat, offsets = utf8(batch.column("text"))
     lang = np.array([int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little")
                      for name in batch.column("lang").to_pylist()], np.uint64)
@@ -66,8 +64,7 @@ def _word_places(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
             word = data[starts[i]:ends[i]].tobytes().lower()
             keys[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
         piece = np.searchsorted(np.flatnonzero(PIECE_ENDS[data]), starts) + text
-        place = np.arange(len(starts)) + np.cumsum(np.diff(piece, prepend=piece[0]) > 0)
-        yield data, starts, ends, text, place, mix(keys ^ lang[text])
+        yield data, starts, ends, text, piece, mix(keys ^ lang[text])
 
 
 def _slot(keys: np.ndarray, bits: int) -> np.ndarray:
@@ -79,48 +76,63 @@ def _frequent(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _longer(places: np.ndarray, keys: np.ndarray, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _longer(piece: np.ndarray, position: np.ndarray, keys: np.ndarray,
+            bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Semi join with the frequent groups, then merge join of neighbouring positions: phrases one word longer."""
     kept = _frequent(keys, bitmap)
-    places, keys = places[kept], keys[kept]
-    first = np.flatnonzero(places[1:] == places[:-1] + 1)
-    return places[first], mix(keys[first] * np.uint64(0x9E3779B97F4A7C15) + keys[first + 1])
+    piece, position, keys = piece[kept], position[kept], keys[kept]
+    first = np.flatnonzero((piece[1:] == piece[:-1]) & (position[1:] == position[:-1] + 1))
+    return piece[first], position[first], mix(keys[first] * np.uint64(0x9E3779B97F4A7C15) + keys[first + 1])
+
 
+def _relation_rows(piece: np.ndarray, position: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """One row per piece. Positions are kept as steps from one occurrence to the next, which take little room."""
+    begins = np.flatnonzero(np.diff(piece, prepend=-1))
+    offsets = pa.array(np.append(begins, len(piece)), pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in
+             (np.diff(position, prepend=0).astype(np.int32), keys.view(np.int64))]
+    return pa.RecordBatch.from_arrays(lists, ["steps", "keys"])
 
-def _relation_row(places: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    steps = np.diff(places, prepend=0).astype(np.int32)
-    return pa.RecordBatch.from_arrays([pa.array([steps.tobytes()], pa.binary()), pa.array([keys.tobytes()], pa.binary())],
-                                      ["steps", "keys"])
+
+RELATION = "steps array<int>, keys array<long>"
 
 
 def word_relation(texts: DataFrame) -> DataFrame:
-    """Occurrences of all words. A row holds a stretch of text: sorted places (as steps) and keys."""
+    """Occurrences of all words: for each piece, sorted positions (as steps) and keys."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", CHUNK):
-            for *_, places, keys in _word_places(batch):
-                yield _relation_row(places, keys)
+            for _, starts, _, _, piece, keys in _word_places(batch):
+                yield _relation_rows(piece, np.arange(len(starts)), keys)
 
-    return texts.mapInArrow(find, "steps binary, keys binary")
+    return texts.mapInArrow(find, RELATION)
 
 
 def longer_relation(relation: DataFrame, frequent: Broadcast) -> DataFrame:
     """Occurrences one word longer, of phrases whose both shorter parts are frequent."""
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for steps, keys in zip(batch.column("steps"), batch.column("keys")):
-                places = np.cumsum(np.frombuffer(steps.as_buffer(), np.int32), dtype=np.int64)
-                yield _relation_row(*_longer(places, np.frombuffer(keys.as_buffer(), np.uint64), frequent.value))
+            steps, keys = batch.column("steps"), batch.column("keys").flatten().to_numpy().view(np.uint64)
+            piece = np.repeat(np.arange(len(steps)), steps.value_lengths().to_numpy())
+            position = np.cumsum(steps.flatten().to_numpy(), dtype=np.int64)
+            yield _relation_rows(*_longer(piece, position, keys, frequent.value))
 
-    return relation.mapInArrow(join, "steps binary, keys binary")
+    return relation.mapInArrow(join, RELATION)
 
 
 def frequent_groups(relation: DataFrame, min_count: int) -> Broadcast:
     """A bitmap of the hashes of all phrases that occur ``min_count`` times, at most 2**30 bits (128 MB) long."""
+    def counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate([np.zeros(0, np.int64), *waiting]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["key", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
         for batch in batches:
-            for keys in batch.column("keys"):
-                found, n = np.unique(np.frombuffer(keys.as_buffer(), np.int64), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["key", "n"])
+            waiting.append(batch.column("keys").flatten().to_numpy())
+            if sum(map(len, waiting)) > COUNTED_AT_ONCE:
+                yield counted(waiting)
+                waiting = []
+        yield counted(waiting)
 
     groups = stored(relation.select("keys").mapInArrow(count, "key long, n long").groupBy("key")
                     .agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("key"), "frequent-phrases")
@@ -151,20 +163,19 @@ def phrase_counts(docs: DataFrame, longest: int = 5, min_count: int = 100) -> Da
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", CHUNK):
             langs = batch.column("lang").to_pylist()
-            for data, starts, ends, text, places, keys in _word_places(batch):
-                word_at = np.zeros(places[-1] + 1, np.int64)
-                word_at[places] = np.arange(len(places))
+            for data, starts, ends, text, piece, keys in _word_places(batch):
+                position = np.arange(len(starts))
                 numbers, n = np.unique(text, return_counts=True)
                 rows = [(langs[t], "", 0, c) for t, c in zip(numbers.tolist(), n.tolist())]
                 for size, frequent in enumerate(filters, 1):
                     kept = _frequent(keys, frequent.value)
                     _, first, n = np.unique(keys[kept], return_index=True, return_counts=True)
-                    at = word_at[places[kept][first]]
+                    at = position[kept][first]
                     for begin, end, t, c in zip(starts[at].tolist(), ends[at + size - 1].tolist(), text[at].tolist(),
                                                 n.tolist()):
                         phrase = b" ".join(data[begin:end].tobytes().lower().split())
                         rows.append((langs[t], phrase.decode(), size, c))
-                    places, keys = _longer(places, keys, frequent.value)
+                    piece, position, keys = _longer(piece, position, keys, frequent.value)
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.string(), pa.int32(), pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "n"])
 
