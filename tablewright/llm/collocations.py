@@ -1,10 +1,10 @@
 """Phrases whose words stand together more often than chance, by set-oriented mining.
 
 Texts are cut into pieces at punctuation and line ends, and pieces into words.
-A stored relation lists where phrases of one length occur, sorted by piece and
-position. A merge join of neighbouring positions gives the occurrences one word
-longer, grouping counts them, and a semi join with the frequent groups thins the
-relation out before the next length.
+A stored relation lists where frequent phrases of one length occur, sorted by
+piece and position. A merge join of neighbouring positions gives the occurrences
+one word longer, grouping counts them, and a semi join with the frequent groups
+leaves the relation that the next length starts from.
 
 Relations and groups hold 64-bit hashes. The semi join tests a bitmap of bounded
 size, so it may keep an infrequent phrase but never loses a frequent one. At the
@@ -14,7 +14,7 @@ end the words of all phrases that are left are read from the texts and counted.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -76,50 +76,47 @@ def _frequent(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _longer(piece: np.ndarray, position: np.ndarray, keys: np.ndarray,
-            bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Semi join with the frequent groups, then merge join of neighbouring positions: phrases one word longer."""
-    kept = _frequent(keys, bitmap)
-    piece, position, keys = piece[kept], position[kept], keys[kept]
-    first = np.flatnonzero((piece[1:] == piece[:-1]) & (position[1:] == position[:-1] + 1))
-    return piece[first], position[first], mix(keys[first] * np.uint64(0x9E3779B97F4A7C15) + keys[first + 1])
+Occurrences = tuple[np.ndarray, np.ndarray, np.ndarray]    # piece, position and key, sorted by piece and position
 
 
-def _relation_rows(piece: np.ndarray, position: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    """One row per piece. Positions are kept as steps from one occurrence to the next, which take little room."""
-    begins = np.flatnonzero(np.diff(piece, prepend=-1))
-    offsets = pa.array(np.append(begins, len(piece)), pa.int32())
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in
-             (np.diff(position, prepend=0).astype(np.int32), keys.view(np.int64))]
-    return pa.RecordBatch.from_arrays(lists, ["steps", "keys"])
+def _longer(piece: np.ndarray, position: np.ndarray, keys: np.ndarray) -> Occurrences:
+    """Merge join of neighbouring positions: phrases one word longer."""
+    first = np.flatnonzero((piece[1:] == piece[:-1]) & (position[1:] == position[:-1] + 1))
+    return piece[first], position[first], mix(keys[first] * np.uint64(0x9E3779B97F4A7C15) + keys[first + 1])
 
 
-RELATION = "steps array<int>, keys array<long>"
+def _words_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
+    for batch in slices(batches, "text", CHUNK):
+        for _, starts, _, _, piece, keys in _word_places(batch):
+            yield piece, np.arange(len(starts)), keys
 
 
-def word_relation(texts: DataFrame) -> DataFrame:
-    """Occurrences of all words: for each piece, sorted positions (as steps) and keys."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", CHUNK):
-            for _, starts, _, _, piece, keys in _word_places(batch):
-                yield _relation_rows(piece, np.arange(len(starts)), keys)
+def _longer_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
+    for batch in batches:
+        steps, keys = batch.column("steps"), batch.column("keys").flatten().to_numpy().view(np.uint64)
+        piece = np.repeat(np.arange(len(steps)), steps.value_lengths().to_numpy())
+        yield _longer(piece, np.cumsum(steps.flatten().to_numpy(), dtype=np.int64), keys)
 
-    return texts.mapInArrow(find, RELATION)
 
+def frequent_occurrences(source: DataFrame, find: Callable, frequent: Broadcast) -> DataFrame:
+    """Semi join of the occurrences that ``find`` reads from ``source`` with the frequent groups.
 
-def longer_relation(relation: DataFrame, frequent: Broadcast) -> DataFrame:
-    """Occurrences one word longer, of phrases whose both shorter parts are frequent."""
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            steps, keys = batch.column("steps"), batch.column("keys").flatten().to_numpy().view(np.uint64)
-            piece = np.repeat(np.arange(len(steps)), steps.value_lengths().to_numpy())
-            position = np.cumsum(steps.flatten().to_numpy(), dtype=np.int64)
-            yield _relation_rows(*_longer(piece, position, keys, frequent.value))
+    One row per piece. Positions are kept as steps from one occurrence to the next, which take little room.
+    """
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for occurrences in find(batches):
+            kept = _frequent(occurrences[2], frequent.value)
+            piece, position, keys = (a[kept] for a in occurrences)
+            begins = np.flatnonzero(np.diff(piece, prepend=-1))
+            offsets = pa.array(np.append(begins, len(piece)), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in
+                     (np.diff(position, prepend=0).astype(np.int32), keys.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(lists, ["steps", "keys"])
 
-    return relation.mapInArrow(join, RELATION)
+    return source.mapInArrow(keep, "steps array<int>, keys array<long>")
 
 
-def frequent_groups(relation: DataFrame, min_count: int) -> Broadcast:
+def frequent_groups(source: DataFrame, find: Callable, min_count: int) -> Broadcast:
     """A bitmap of the hashes of all phrases that occur ``min_count`` times, at most 2**30 bits (128 MB) long."""
     def counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
         found, n = np.unique(np.concatenate([np.zeros(0, np.int64), *waiting]), return_counts=True)
@@ -127,14 +124,14 @@ def frequent_groups(relation: DataFrame, min_count: int) -> Broadcast:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
-        for batch in batches:
-            waiting.append(batch.column("keys").flatten().to_numpy())
+        for _, _, keys in find(batches):
+            waiting.append(keys.view(np.int64))
             if sum(map(len, waiting)) > COUNTED_AT_ONCE:
                 yield counted(waiting)
                 waiting = []
         yield counted(waiting)
 
-    groups = stored(relation.select("keys").mapInArrow(count, "key long, n long").groupBy("key")
+    groups = stored(source.mapInArrow(count, "key long, n long").groupBy("key")
                     .agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("key"), "frequent-phrases")
     bits = min(MOST_BITS, max(16, groups.count().bit_length() + 5))
     slot = F.shiftrightunsigned("key", 64 - bits) + 1
@@ -143,7 +140,7 @@ def frequent_groups(relation: DataFrame, min_count: int) -> Broadcast:
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot))).toLocalIterator():
         begin = (number - 1) * 4096
         bitmap[begin:begin + 4096] = np.frombuffer(part, np.uint8)
-    return relation.sparkSession.sparkContext.broadcast(bitmap)
+    return source.sparkSession.sparkContext.broadcast(bitmap)
 
 
 def phrase_counts(docs: DataFrame, longest: int = 5, min_count: int = 100) -> DataFrame:
@@ -154,11 +151,12 @@ def phrase_counts(docs: DataFrame, longest: int = 5, min_count: int = 100) -> Da
     without a language count as ``und``.
     """
     texts = docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
-    relation, filters = stored(word_relation(texts), "occurrences-1"), []
+    source, find, filters = texts, _words_of_texts, []
     for size in range(1, longest + 1):
-        filters.append(frequent_groups(relation, min_count))
+        filters.append(frequent_groups(source, find, min_count))
         if size < longest:
-            relation = stored(longer_relation(relation, filters[-1]), f"occurrences-{size + 1}")
+            source = stored(frequent_occurrences(source, find, filters[-1]), f"occurrences-{size}")
+            find = _longer_phrases
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", CHUNK):
@@ -169,13 +167,14 @@ def phrase_counts(docs: DataFrame, longest: int = 5, min_count: int = 100) -> Da
                 rows = [(langs[t], "", 0, c) for t, c in zip(numbers.tolist(), n.tolist())]
                 for size, frequent in enumerate(filters, 1):
                     kept = _frequent(keys, frequent.value)
-                    _, first, n = np.unique(keys[kept], return_index=True, return_counts=True)
-                    at = position[kept][first]
+                    piece, position, keys = piece[kept], position[kept], keys[kept]
+                    _, first, n = np.unique(keys, return_index=True, return_counts=True)
+                    at = position[first]
                     for begin, end, t, c in zip(starts[at].tolist(), ends[at + size - 1].tolist(), text[at].tolist(),
                                                 n.tolist()):
                         phrase = b" ".join(data[begin:end].tobytes().lower().split())
                         rows.append((langs[t], phrase.decode(), size, c))
-                    piece, position, keys = _longer(piece, position, keys, frequent.value)
+                    piece, position, keys = _longer(piece, position, keys)
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.string(), pa.int32(), pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "n"])
 
