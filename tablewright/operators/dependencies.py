@@ -12,15 +12,18 @@ each row once per set and pre-aggregates before the shuffle. Sets are batched
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations, permutations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, StringType, StructField,
                                StructType)
 
 BATCH_SIZE = 32
+COMPARED_ROWS = 50_000
 
 
 def fd_violations(df: DataFrame, lhs: str | Sequence[str], rhs: str) -> DataFrame:
@@ -61,11 +64,13 @@ def _grouping_id(all_cols: Sequence[str], subset: Sequence[str]) -> int:
     return sum(1 << (n - 1 - i) for i, c in enumerate(all_cols) if c not in subset)
 
 
-def _fixed(df: DataFrame, wanted: dict[tuple[str, ...], list], exact: bool) -> dict[tuple[str, ...], list]:
+def _fixed(df: DataFrame, wanted: dict[tuple[str, ...], list],
+           value: Callable[..., Column]) -> dict[tuple[str, ...], list]:
     """Of the wanted targets (tuples of columns) of each column set, those with one value per group of the set.
 
-    Values are compared by a 64-bit hash, which aggregates without sorting and
-    can only refute, or exactly. One small row per set reaches the driver.
+    ``value`` makes one value of a target's columns: a 64-bit hash, which
+    aggregates without sorting and can only refute, or a struct, which is exact.
+    One small row per set reaches the driver.
     """
     found: dict[tuple[str, ...], list] = {}
     sets = [s for s, targets in wanted.items() if targets]
@@ -73,7 +78,7 @@ def _fixed(df: DataFrame, wanted: dict[tuple[str, ...], list], exact: bool) -> d
         batch = sets[start:start + BATCH_SIZE]
         group_cols = [c for c in df.columns if any(c in s for s in batch)]
         targets = list(dict.fromkeys(t for s in batch for t in wanted[s]))
-        values = [F.struct(*t) if exact else F.xxhash64(*t) for t in targets]
+        values = [value(*t) for t in targets]
         groups = df.groupingSets([[F.col(c) for c in s] for s in batch], *group_cols).agg(
             F.grouping_id().alias("__gid"), *[(F.min(v) == F.max(v)).alias(f"__same{i}") for i, v in enumerate(values)])
         rows = groups.groupBy("__gid").agg(*[F.bool_and(f"__same{i}").alias(f"__same{i}")
@@ -87,7 +92,7 @@ def _fixed(df: DataFrame, wanted: dict[tuple[str, ...], list], exact: bool) -> d
 
 def fixed_targets(df: DataFrame, wanted: dict[tuple[str, ...], list]) -> dict[tuple[str, ...], list]:
     """Of the wanted targets of each column set, those it fixes: refuted by hash over all rows, the rest confirmed."""
-    return _fixed(df, _fixed(df, wanted, exact=False), exact=True)
+    return _fixed(df, _fixed(df, wanted, F.xxhash64), F.struct)
 
 
 def determined_columns(df: DataFrame, lhs: Sequence[str]) -> DataFrame:
@@ -122,6 +127,115 @@ def discover_fds(df: DataFrame, max_lhs: int = 3) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "lhs array<string>, rhs string")
 
 
+def _cell_codes(df: DataFrame) -> DataFrame:
+    """The distinct rows with a number for each cell; equal cells of a column, and only those, have the same number.
+
+    Numbers are 64-bit hashes. Should two values of a column share one, the
+    column is numbered by the position of its values instead.
+    """
+    hashed = {c: F.xxhash64(F.struct(c), F.col(c).isNull()) for c in df.columns}
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), h.alias("code"), F.xxhash64(F.to_json(F.struct(
+        F.col(c).cast("string").alias("v"))), F.lit(1)).alias("check")) for c, h in hashed.items()]))
+    shared = df.select(cells.alias("cell")).select("cell.*").groupBy("name", "code") \
+        .agg((F.min("check") != F.max("check")).alias("shared")).where("shared").select("name").distinct().collect()
+    for name in (r.name for r in shared):
+        values = df.select(name).distinct().select(F.col(name).alias("__value"), F.monotonically_increasing_id()
+                                                   .alias("__code")).checkpoint()
+        df = df.join(values, F.col(name).eqNullSafe(F.col("__value"))).drop(name, "__value") \
+            .withColumnRenamed("__code", name)
+        hashed[name] = F.col(name)
+    return df.select(*[h.alias(c) for c, h in hashed.items()]).distinct().checkpoint()
+
+
+def _agreements(codes: DataFrame) -> set[frozenset[str]]:
+    """Column sets on which two different rows agree, found among rows that a task holds together.
+
+    Rows are sorted by every one and two columns, and neighbours are compared.
+    """
+    names = codes.columns
+    pairs = [*combinations(range(len(names)), 2)] or [(0, 0)]
+    weights = np.random.default_rng(7).integers(1, 1 << 62, len(names))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def same_columns(waiting: list[np.ndarray]) -> pa.RecordBatch:
+            rows, found = np.concatenate(waiting), set()
+            for a, b in (p for pair in pairs for p in (pair, pair[::-1])):
+                ordered = rows[np.lexsort((rows[:, b], rows[:, a]))]
+                same = ordered[1:] == ordered[:-1]
+                _, first = np.unique(same @ weights, return_index=True)
+                found.update(m.tobytes() for m in np.packbits(same[first], axis=1))
+            return pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["same"])
+
+        waiting = []
+        for batch in batches:
+            if batch.num_rows:
+                waiting.append(np.column_stack([c.to_numpy() for c in batch.columns]))
+            if sum(map(len, waiting)) >= COMPARED_ROWS:
+                yield same_columns(waiting)
+                waiting = []
+        if waiting:
+            yield same_columns(waiting)
+
+    found = codes.mapInArrow(compare, "same binary").distinct().collect()
+    bits = [np.unpackbits(np.frombuffer(r.same, np.uint8))[:len(names)] for r in found]
+    return {frozenset(np.array(names)[b.astype(bool)].tolist()) for b in bits if not b.all()}
+
+
+def _smallest_hitting_sets(targets: set[frozenset[str]]) -> set[frozenset[str]]:
+    """Minimal sets that share an element with every target."""
+    hitting = {frozenset()}
+    for target in sorted(targets, key=lambda t: (len(t), sorted(t))):
+        missed = {s for s in hitting if not s & target}
+        hitting -= missed
+        for grown in sorted({s | {c} for s in missed for c in target}, key=len):
+            if not any(s <= grown for s in hitting):
+                hitting.add(grown)
+    return hitting
+
+
+def minimal_dependencies(df: DataFrame) -> dict[str, set[frozenset[str]]]:
+    """For each column, every minimal set of other columns that fixes it, however many columns that takes.
+
+    Two rows that agree on some columns and differ in ``c`` rule out that any
+    of those columns alone or together fix ``c``. Pairs of rows rule out most
+    sets at once; the smallest sets left over are tested on all rows, and what
+    fails rules out more, until all that is left holds. The driver sees column
+    names only: one set per kind of agreement, 2 to the number of columns at most.
+
+    Without rows, and for constant columns, the empty set fixes a column.
+    """
+    codes = _cell_codes(df)
+    ends = codes.agg(*[F.count_distinct(c).alias(c) for c in codes.columns]).first()
+    varied = [c for c in df.columns if ends[c] > 1]
+    if not varied:
+        return {c: {frozenset()} for c in df.columns}
+    codes, everything = codes.select(*varied), frozenset(varied)
+    # Few rows lie in few partitions, but testing them once per set is work for all cores.
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    spread = codes if codes.rdd.getNumPartitions() >= cores else codes.repartition(cores).checkpoint()
+    # For each column, the sets of which a left side must hold at least one column.
+    needed = {c: {everything - {c}} for c in varied}
+    for same in _agreements(codes):
+        for c in everything - same:
+            needed[c].add(everything - same - {c})
+    holds: dict[str, set[frozenset[str]]] = {c: set() for c in varied}
+    while True:
+        smallest = {c: _smallest_hitting_sets(needed[c]) for c in varied}
+        wanted: dict[tuple[str, ...], list] = {}
+        for c, sets in smallest.items():
+            for s in sets - holds[c]:
+                wanted.setdefault(tuple(x for x in varied if x in s), []).append((c,))
+        if not wanted:
+            return {c: smallest.get(c, {frozenset()}) for c in df.columns}
+        fixed = _fixed(spread, wanted, F.col)
+        for s, targets in wanted.items():
+            for (c,) in targets:
+                if (c,) in fixed[s]:
+                    holds[c].add(frozenset(s))
+                else:
+                    needed[c].add(everything - set(s) - {c})
+
+
 def superkey_flags(df: DataFrame, sets: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], bool]:
     """Whether each column set fixes whole rows. Without rows every set does."""
     whole = tuple(df.columns)
@@ -235,5 +349,5 @@ def key_violations(df: DataFrame, keys: Sequence[Sequence[str]], keep: Sequence[
 __all__ = [
     "check_key", "check_superkey", "column_subsets", "dependency_violations", "determined_columns",
     "discover_fds", "discover_keys", "discover_superkeys", "fd_violations", "key_violations",
-    "near_dependencies", "superkey_flags",
+    "minimal_dependencies", "near_dependencies", "superkey_flags",
 ]

@@ -107,3 +107,53 @@ def reply_threads(posts: DataFrame, max_depth: int = 100, key: str = "post_id",
         F.col("id").alias(key),
         F.when(ok, F.col("anc")).alias("root_id"),
         F.when(ok, F.col("steps")).cast("int").alias("depth"))
+
+
+def reply_weights(posts: DataFrame, members: DataFrame) -> DataFrame:
+    """How often each member replies to each other member: user_id, author_id and n_replies.
+
+    ``posts`` has one row per post. Replies to missing posts or to oneself and
+    posts of unknown authors do not count.
+    """
+    known = members.select("user_id").distinct()
+    own = posts.join(known, "user_id", "left_semi").select("post_id", "user_id", "parent_id")
+    parents = own.select(F.col("post_id").alias("parent_id"), F.col("user_id").alias("author_id"))
+    return own.where("parent_id IS NOT NULL").join(parents, "parent_id").where("user_id <> author_id") \
+        .groupBy("user_id", "author_id").agg(F.count(F.lit(1)).alias("n_replies"))
+
+
+def member_ratings(replies: DataFrame, members: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+    """Rate members by the replies they get, where replies of highly rated members count more.
+
+    Each member hands on ``damping`` of their rating to the authors they reply
+    to, in proportion to the replies; members who never reply hand it on to
+    everyone. The rest is spread evenly. Ratings sum to 1.
+
+    Rounds go on until no rating moves by more than ``tolerance`` of what every
+    member gets in any case. Each rating is then within ``tolerance`` of its
+    exact value: later moves shrink at least as fast as the shares handed on.
+    """
+    checkpoint_root(replies.sparkSession)
+    given = replies.groupBy("user_id").agg(F.sum("n_replies").alias("n_given"))
+    shares = replies.join(given, "user_id").select(
+        "user_id", "author_id", (F.col("n_replies") / F.col("n_given")).alias("share")).checkpoint()
+    received = replies.groupBy(F.col("author_id").alias("user_id")).agg(F.sum("n_replies").alias("replies_received"))
+    people = members.select("user_id").distinct().join(received, "user_id", "left") \
+        .join(given.select("user_id", F.lit(False).alias("silent")), "user_id", "left") \
+        .select("user_id", F.coalesce("replies_received", F.lit(0)).alias("replies_received"),
+                F.coalesce("silent", F.lit(True)).alias("silent")).checkpoint()
+    n, n_silent = people.agg(F.count(F.lit(1)), F.count_if("silent")).first()
+    if n == 0:
+        return people.select("user_id", "replies_received", F.lit(0.0).alias("rating"))
+    base, kept_by_silent, moved = (1 - damping) / n, n_silent / n, 1.0
+    ratings = people.withColumn("rating", F.lit(1.0 / n))
+    while moved > tolerance * base:
+        handed_on = shares.join(ratings.select("user_id", "rating"), "user_id").groupBy(
+            F.col("author_id").alias("user_id")).agg(F.sum(F.col("rating") * F.col("share")).alias("gained"))
+        rating = base + damping * (F.coalesce("gained", F.lit(0.0)) + kept_by_silent / n)
+        ratings = ratings.join(handed_on, "user_id", "left").select(
+            "user_id", "replies_received", "silent", rating.alias("rating"),
+            F.abs(rating - F.col("rating")).alias("moved")).checkpoint()
+        moved, kept_by_silent = ratings.agg(
+            F.max("moved"), F.coalesce(F.sum(F.when(F.col("silent"), F.col("rating"))), F.lit(0.0))).first()
+    return ratings.select("user_id", "replies_received", "rating")

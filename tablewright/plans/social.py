@@ -74,6 +74,13 @@ def thread_sizes(spark: SparkSession, data_dir: str, max_depth: int = 100) -> Da
     return threads.groupBy("root_id").agg(F.count(F.lit(1)).alias("n_posts"), F.max("depth").alias("max_depth"))
 
 
+def member_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member's rating by replies received, so that a feed can put posts of highly rated friends first."""
+    members = read_table(spark, data_dir, "members")
+    posts = _latest_posts(spark, data_dir, ["user_id", "parent_id"])
+    return social.member_ratings(social.reply_weights(posts, members), members)
+
+
 # (table, key column) primary keys and (table, referring column, target table, target column) references.
 PRIMARY_KEYS = [("members", "user_id"), ("addresses", "address_id"), ("posts", "post_id")]
 REFERENCES = [("members", "address_id", "addresses", "address_id"),

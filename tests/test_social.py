@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from tablewright.operators import social
@@ -49,3 +51,49 @@ def test_friend_pairs_are_symmetric(spark):
         "user_id1 long, user_id2 long, status string")
     pairs = {(r[0], r[1]) for r in social.friend_pairs(edges).collect()}
     assert pairs == {(1, 2), (2, 1)}
+
+
+def exact_ratings(members, replies, damping=0.85):
+    """Solve the rating equations as one linear system."""
+    at = {m: i for i, m in enumerate(members)}
+    n = len(members)
+    flow = np.zeros((n, n))
+    for (a, b), count in replies.items():
+        flow[at[b], at[a]] = count
+    given = flow.sum(axis=0)
+    flow = np.where(given > 0, flow / np.where(given > 0, given, 1), 1 / n)
+    return dict(zip(members, np.linalg.solve(np.eye(n) - damping * flow, np.full(n, (1 - damping) / n))))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_member_ratings_solve_their_equations(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    members = [r.user_id for r in spark.read.parquet(f"{data_dir}/members.parquet").select("user_id").distinct().collect()]
+    posts = {}
+    for p in spark.read.parquet(f"{data_dir}/posts.parquet").orderBy("ingested_at").collect():
+        posts[p.post_id] = p
+    known = set(members)
+    replies = Counter()
+    for p in posts.values():
+        parent = posts.get(p.parent_id)
+        if parent and p.user_id != parent.user_id and {p.user_id, parent.user_id} <= known:
+            replies[p.user_id, parent.user_id] += 1
+    exact = exact_ratings(members, replies)
+    received = Counter()
+    for (_, author), count in replies.items():
+        received[author] += count
+    rows = plans.member_ratings(spark, data_dir).collect()
+    assert {r.user_id: r.replies_received for r in rows} == {m: received[m] for m in members}
+    assert sum(r.rating for r in rows) == pytest.approx(1)
+    assert all(abs(r.rating - exact[r.user_id]) <= 0.01 * exact[r.user_id] for r in rows)
+
+
+def test_ratings_on_a_slow_ring_and_without_replies(spark):
+    members = spark.range(12).withColumnRenamed("id", "user_id")
+    ring = {(i, (i + 1) % 12 if i < 11 else 5): 1 + i for i in range(12)}
+    replies = spark.createDataFrame([(a, b, n) for (a, b), n in ring.items()], "user_id long, author_id long, n_replies long")
+    exact = exact_ratings(list(range(12)), ring)
+    rows = social.member_ratings(replies, members).collect()
+    assert all(abs(r.rating - exact[r.user_id]) <= 0.01 * exact[r.user_id] for r in rows)
+    assert [r.rating for r in social.member_ratings(replies.limit(0), members).collect()] == [pytest.approx(1 / 12)] * 12
+    assert social.member_ratings(replies, members.limit(0)).count() == 0
