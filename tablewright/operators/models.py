@@ -8,6 +8,7 @@ by the number of classes squared, so nothing row-sized reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
@@ -123,6 +124,27 @@ def tune_cross_validation(estimator: Estimator, grid: list, df: DataFrame, evalu
     return cv.fit(df)
 
 
+def validation_metrics(estimator: Estimator, grid: list, train: DataFrame, validation: DataFrame, evaluator,
+                       parallelism: int = 4) -> list[float]:
+    """Each grid point's metric on ``validation``, fitted on ``train``; ``parallelism`` fits run side by side."""
+    fits = estimator.fitMultiple(train, grid)
+
+    def next_metric(_: int) -> tuple[int, float]:
+        at, model = next(fits)
+        return at, float(evaluator.evaluate(model.transform(validation)))
+
+    with ThreadPool(parallelism) as pool:
+        return [metric for _, metric in sorted(pool.map(next_metric, range(len(grid)), 1))]
+
+
+def fold_metrics(estimator: Estimator, grid: list, df: DataFrame, evaluator, fold_col: str, folds: int,
+                 parallelism: int = 4) -> list[float]:
+    """Each grid point's mean metric over the folds that ``fold_col`` (from 0) names; the same folds for every point."""
+    by_fold = [validation_metrics(estimator, grid, df.where(F.col(fold_col) != fold), df.where(F.col(fold_col) == fold),
+                                  evaluator, parallelism) for fold in range(folds)]
+    return [sum(metrics) / folds for metrics in zip(*by_fold)]
+
+
 def forest_grid(forest: RandomForestClassifier, trees: Sequence[int], depths: Sequence[int]) -> list:
     return ParamGridBuilder().addGrid(forest.numTrees, list(trees)).addGrid(forest.maxDepth, list(depths)).build()
 

@@ -163,6 +163,31 @@ def cover_type_cross_validation(spark: SparkSession, data_dir: str,
     return spark.createDataFrame(rows, "num_trees int, max_depth int, avg_accuracy double, best boolean")
 
 
+def forest_sensitivity_report(spark: SparkSession, data_dir: str, trees: tuple[int, ...] = tuple(CV_TREES),
+                              depths: tuple[int, ...] = (*CV_DEPTHS, 20)) -> DataFrame:
+    """Cross-validated and validation accuracy of a forest for every number and depth of trees.
+
+    ``chosen`` marks the pair that cross-validation picks. Each training plot's
+    fold follows from its Id, so all pairs are compared on the same folds.
+    """
+    checkpoint_root(spark)
+    train, validation = labelled_split(spark, data_dir)
+    train = train.withColumn("fold", F.pmod(F.xxhash64("Id", F.lit(SPLIT_SEED)), F.lit(3)).cast("int")).persist()
+    validation = validation.persist()
+    forest = models.random_forest(LABEL)
+    grid = models.forest_grid(forest, trees, depths)
+    evaluator = models.accuracy_evaluator(LABEL)
+    folds = models.fold_metrics(forest, grid, train, evaluator, "fold", 3)
+    final = models.validation_metrics(forest, grid, train, validation, evaluator)
+    train.unpersist()
+    validation.unpersist()
+    best = max(range(len(grid)), key=folds.__getitem__)
+    rows = [(params[forest.numTrees], params[forest.maxDepth], folds[i], final[i], i == best)
+            for i, params in enumerate(grid)]
+    return spark.createDataFrame(
+        rows, "num_trees int, max_depth int, cv_accuracy double, validation_accuracy double, chosen boolean")
+
+
 def cover_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation accuracy of the tree with and without the distance and pressure features.
 

@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tablewright.functions.text import whitespace_tokens
 from tablewright.operators import social
 from tablewright.operators.relational import top_per_group
+from tablewright.operators.sessions import user_sessions
 from tablewright.streaming.sinks import BATCH_COL, latest_per_key, read_batches, write_batch
 
 
@@ -269,3 +270,88 @@ def changed_buyers(spark: SparkSession, out_dir: str, schema: StructType) -> Dat
     changed = history.groupBy("nb").agg(F.min("first_export").alias("low"), F.max("first_export").alias("high")) \
         .where("low < high")
     return history.join(changed, "nb", "left_semi")
+
+
+# ---------------------------------------------------------------- member sessions
+
+EVENT = ["event_id", "user_id", "ts"]
+
+
+def member_sessions_stream(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
+                           files_per_batch: int | None = None, available_now: bool = True):
+    """Keep each user's sessions current as events arrive, however late.
+
+    Each batch stores its events and works out the sessions of the users it
+    names again, from all their stored events: a late event may lengthen a
+    session, start one in the past or join two.
+    """
+    stored = StructType([schema[c] for c in EVENT])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.select(*EVENT).where("user_id IS NOT NULL AND ts IS NOT NULL").distinct()
+        write_batch(arrived, f"{out_dir}/events", batch_id)
+        known = read_batches(spark, f"{out_dir}/events", stored, before=batch_id + 1)
+        users = known.where(F.col(BATCH_COL) == batch_id).select("user_id").distinct()
+        write_batch(user_sessions(known.join(users, "user_id", "left_semi")), f"{out_dir}/sessions", batch_id)
+
+    writer = _source(spark, source_dir, schema, files_per_batch).writeStream.foreachBatch(apply)
+    return _start(writer, f"{out_dir}/_checkpoint", available_now, "member_sessions_stream")
+
+
+def current_sessions(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    """All sessions as of the last batch: each user's come from the latest batch that named the user."""
+    user, ts = schema["user_id"].dataType, schema["ts"].dataType
+    sessions = read_batches(spark, f"{out_dir}/sessions", StructType([
+        StructField("user_id", user), StructField("started_at", ts), StructField("ended_at", ts),
+        StructField("n_events", LongType())]))
+    latest = sessions.groupBy("user_id").agg(F.max(BATCH_COL).alias(BATCH_COL))
+    return sessions.join(latest, ["user_id", BATCH_COL], "left_semi").drop(BATCH_COL)
+
+
+# ---------------------------------------------------------------- totals by current buyer type
+
+def _merged_buyers(parts: DataFrame) -> DataFrame:
+    """One row per buyer: all bottles, and the type of the latest export that names one."""
+    return parts.groupBy("nb").agg(F.sum("bottles").alias("bottles"), F.max("latest").alias("latest"))
+
+
+def buyer_type_totals_stream(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
+                             files_per_batch: int | None = None, available_now: bool = True):
+    """Keep buyers and bottles per current buyer type up to date as dated exports arrive, in any order.
+
+    A batch takes the buyers it names out of the totals of their old type and
+    adds them, with all their bottles, to those of the new one. Totals are the
+    sum of these signed changes, so sales of other buyers are never read again.
+    """
+    stored = _buyer_part_schema(schema)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        sold = F.when(F.col("nv").isNotNull(), F.coalesce("qte", F.lit(0))).otherwise(0).cast("long")
+        named = F.when(F.col("type").isNotNull(), F.struct("exported_at", "type"))
+        write_batch(batch.where("nb IS NOT NULL").groupBy("nb").agg(F.sum(sold).alias("bottles"),
+                                                                    F.max(named).alias("latest")),
+                    f"{out_dir}/buyers", batch_id)
+        parts = read_batches(spark, f"{out_dir}/buyers", stored, before=batch_id + 1)
+        touched = parts.where(F.col(BATCH_COL) == batch_id).select("nb")
+        parts = parts.join(touched, "nb", "left_semi")
+        changes = _merged_buyers(parts).withColumn("sign", F.lit(1)).unionByName(
+            _merged_buyers(parts.where(F.col(BATCH_COL) < batch_id)).withColumn("sign", F.lit(-1)))
+        write_batch(changes.groupBy(F.col("latest.type").alias("type")).agg(
+            F.sum("sign").alias("n_buyers"), F.sum(F.col("sign") * F.col("bottles")).alias("bottles")),
+            f"{out_dir}/changes", batch_id)
+
+    writer = _source(spark, source_dir, schema, files_per_batch).writeStream.foreachBatch(apply)
+    return _start(writer, f"{out_dir}/_checkpoint", available_now, "buyer_type_totals_stream")
+
+
+def _buyer_part_schema(schema: StructType) -> StructType:
+    return StructType([schema["nb"], StructField("bottles", LongType()),
+                       StructField("latest", StructType([schema["exported_at"], schema["type"]]))])
+
+
+def current_type_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Buyers and bottles per current buyer type: type, n_buyers and bottles."""
+    changes = read_batches(spark, f"{out_dir}/changes", StructType([
+        StructField("type", StringType()), StructField("n_buyers", LongType()), StructField("bottles", LongType())]))
+    return changes.groupBy("type").agg(F.sum("n_buyers").alias("n_buyers"), F.sum("bottles").alias("bottles")) \
+        .where("n_buyers > 0")

@@ -6,6 +6,7 @@ import os
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tablewright.operators import dependencies, normalize
@@ -19,14 +20,20 @@ def fixes(rows, left, right) -> bool:
 
 
 def brute_minimal(rows, n) -> set:
-    """All minimal dependencies among ``n`` columns, by trying every set of columns."""
+    """All minimal dependencies among ``n`` columns: a set fixes a column that adds no new combination of values."""
+    numbers = [np.unique([repr(r[i]) for r in rows], return_inverse=True)[1] for i in range(n)]
+    groups = {(): np.zeros(len(rows), np.int64)}
+    for size in range(1, n + 1):
+        for left in combinations(range(n), size):
+            both = groups[left[:-1]] * len(rows) + numbers[left[-1]]
+            groups[left] = np.unique(both, return_inverse=True)[1]
+    count = {left: int(group.max()) for left, group in groups.items()}
     found = set()
     for right in range(n):
-        others = [i for i in range(n) if i != right]
-        for size in range(n):
-            for left in combinations(others, size):
-                if not any(r == right and set(s) <= set(left) for s, r in found) and fixes(rows, left, right):
-                    found.add((left, right))
+        for left in sorted(count, key=len):
+            if right not in left and count[left] == count[tuple(sorted((*left, right)))] \
+                    and not any(r == right and set(s) <= set(left) for s, r in found):
+                found.add((left, right))
     return found
 
 
@@ -72,7 +79,7 @@ def assert_third_normal_form(rows, names, design):
         assert is_key(key) and not any(is_key([c for c in key if c != left_out]) for left_out in key)
         keys = [s for size in range(width + 1) for s in combinations(range(width), size) if is_key(s)]
         prime = {c for s in keys if not any(set(k) < set(s) for k in keys) for c in s}
-        for left, right in brute_minimal(part, width):
+        for left, right in brute_minimal(sorted(part, key=repr), width):
             assert is_key(left) or right in prime, (names, table, left, right)
         assert not any(table.cols <= other.cols for other in design if other is not table)
 
