@@ -31,6 +31,7 @@ WORD_BYTES = ~(PIECE_ENDS | byte_class((0x20, 0x20), (0x09, 0x09)))
 CHUNK = 2 << 20
 LONG_WORD = 256
 COUNTED_AT_ONCE = 1 << 20
+SENT_AT_ONCE = 1 << 16
 MOST_BITS = 30
 
 
@@ -118,18 +119,20 @@ def frequent_occurrences(source: DataFrame, find: Callable, frequent: Broadcast)
 
 def frequent_groups(source: DataFrame, find: Callable, min_count: int) -> Broadcast:
     """A bitmap of the hashes of all phrases that occur ``min_count`` times, at most 2**30 bits (128 MB) long."""
-    def counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
+    def counted(waiting: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         found, n = np.unique(np.concatenate([np.zeros(0, np.int64), *waiting]), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["key", "n"])
+        for at in range(0, len(found), SENT_AT_ONCE):
+            part = slice(at, at + SENT_AT_ONCE)
+            yield pa.RecordBatch.from_arrays([pa.array(found[part]), pa.array(n[part])], ["key", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
         for _, _, keys in find(batches):
             waiting.append(keys.view(np.int64))
             if sum(map(len, waiting)) > COUNTED_AT_ONCE:
-                yield counted(waiting)
+                yield from counted(waiting)
                 waiting = []
-        yield counted(waiting)
+        yield from counted(waiting)
 
     groups = stored(source.mapInArrow(count, "key long, n long").groupBy("key")
                     .agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("key"), "frequent-phrases")
