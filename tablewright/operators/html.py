@@ -179,22 +179,15 @@ def _match_chain(el: Element, chain: list[tuple[str, Compound]]) -> Element | No
     """The element matched by the first compound when ``el`` ends the chain, else None."""
     if not chain[-1][1].matches(el):
         return None
-    current = el
-    for i in range(len(chain) - 1, 0, -1):
-        combinator = chain[i][0]
-        wanted = chain[i - 1][1]
-        node = current.parent
-        if combinator == ">":
-            if node is None or not wanted.matches(node):
-                return None
-            current = node
-            continue
-        while node is not None and not wanted.matches(node):
-            node = node.parent
-        if node is None:
-            return None
-        current = node
-    return current
+    if len(chain) == 1:
+        return el
+    node = el.parent
+    while node is not None:
+        anchor = _match_chain(node, chain[:-1])
+        if anchor is not None or chain[-1][0] == ">":
+            return anchor
+        node = node.parent    # a farther ancestor may fit where a nearer one does not
+    return None
 
 
 def match_page(html: str, selectors: dict[str, list[tuple[str, Compound]]]) -> Iterator[tuple]:

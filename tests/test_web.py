@@ -137,3 +137,9 @@ def test_listings_against_the_median_of_their_kind(spark, data_root):
     similar = ads.groupby(["model", "year"])["price"]
     assert len(ads) and (ads["median_price"] == similar.transform("median")).all()
     assert (ads["n_similar"] == similar.transform("size")).all() and (ads["difference"] == ads["price"] - ads["median_price"]).all()
+
+
+def test_selector_tries_farther_ancestors():
+    page = "<ul><li><ol><div><li><a>x</a></li></div></ol></li></ul><li><a>y</a></li>"
+    assert [m[5] for m in match_page(page, {"a": parse_selector("ul > li a")})] == ["x"]
+    assert [m[5] for m in match_page(page, {"a": parse_selector("ul > li > a")})] == []
