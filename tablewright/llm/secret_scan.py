@@ -20,6 +20,7 @@ them, though ruler lines, paths and names do.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -39,24 +40,54 @@ BACKING = 20    # pairs that the general frequency of a character counts for
 # Share of each model that gives all characters the same chance. Random strings may use any letter or digit.
 EVEN_RANDOM, EVEN_ORDINARY = 0.1, 0.01
 SPANS = "array<struct<start: bigint, order: int, kind: string, end: bigint, value: string>>"
+GAPS = "array<struct<start: bigint, end: bigint>>"
+BLOCK = 256     # array elements that are gathered at a time
+PIECE = 1024    # characters
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, though lambdas inside ``body`` use it for every element."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _running(items: Column, step: Callable[[Column, Column], tuple[Column, Column]], made: str) -> Column:
+    """Carry a number, 0 at first, over an array: ``step`` takes it with an item and gives the next one and an array.
+
+    Returns these arrays (of type ``made``) as one. An array grows by copying, so items are taken in blocks: the
+    time stays close to linear however many there are.
+    """
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(items) / BLOCK).cast("int")),
+                         lambda i: F.slice(items, i * BLOCK + 1, F.lit(BLOCK)))
+
+    def add_item(done: Column, item: Column) -> Column:
+        number, out = step(done["number"], item)
+        return F.struct(number.cast("long").alias("number"), F.concat(done["out"], out.cast(made)).alias("out"))
+
+    def add_block(done: Column, block: Column) -> Column:
+        start = F.struct(done["number"].alias("number"), F.array().cast(made).alias("out"))
+        return F.aggregate(block, start, add_item, lambda last: F.struct(
+            last["number"].alias("number"), F.concat(done["blocks"], F.array(last["out"])).alias("blocks")))
+
+    return F.aggregate(blocks, F.struct(F.lit(0).cast("long").alias("number"),
+                                        F.array().cast(f"array<{made}>").alias("blocks")),
+                       add_block, lambda done: F.flatten(done["blocks"]))
 
 
 def _spans(text: Column, pattern: str, kind: str, order: int) -> Column:
     """Leftmost matches that do not overlap, with their places in characters."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # What stands before each match gives its place.
-    steps = F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("gap"), found.alias("value"))
-    placed = F.aggregate(
-        steps, F.struct(F.lit(0).cast("long").alias("at"), F.lit(None).cast(SPANS).alias("spans")),
-        lambda done, step: F.struct(
-            (done["at"] + F.length(step["gap"]) + F.length(step["value"])).cast("long").alias("at"),
-            F.concat(F.coalesce(done["spans"], F.array().cast(SPANS)), F.array(F.struct(
-                (done["at"] + F.length(step["gap"])).cast("long").alias("start"), F.lit(order).alias("order"),
-                F.lit(kind).alias("kind"),
-                (done["at"] + F.length(step["gap"]) + F.length(step["value"])).cast("long").alias("end"),
-                step["value"].alias("value")))).cast(SPANS).alias("spans")),
-        lambda done: done["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(F.array().cast(SPANS))
+    steps = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(found)), found,
+                       lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
+
+    def place(at: Column, step: Column) -> tuple[Column, Column]:
+        start = at + step["gap"]
+        end = start + F.length(step["value"])
+        return end, F.array(F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"),
+                                     end.alias("end"), step["value"].alias("value")))
+
+    return F.when(F.regexp_like(text, F.lit(pattern)), _let(steps, lambda s: _running(s, place, SPANS))) \
+        .otherwise(F.array().cast(SPANS))
 
 
 def pattern_spans(text: Column) -> Column:
@@ -66,11 +97,13 @@ def pattern_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*kinds))
 
 
-def _pair_number(value: Column, at: Column) -> Column:
-    """Number of the character pair that begins at a (1-based) place, in the ratio table."""
-    def number(place: Column) -> Column:
-        return F.call_function("instr", F.lit(ALPHABET), F.substring(value, place, F.lit(1)))
-    return (number(at) - 1) * len(ALPHABET) + number(at + 1)
+def _pair_numbers(value: Column) -> Column:
+    """Number in the ratio table of each pair of neighbouring characters; the last character has NULL."""
+    def number(character: Column) -> Column:
+        return F.call_function("instr", F.lit(ALPHABET), character)
+    characters = F.split(value, "")
+    return F.zip_with(characters, F.slice(characters, F.lit(2), F.length(value)),
+                      lambda first, second: (number(first) - 1) * len(ALPHABET) + number(second))
 
 
 def train_ratios(docs: DataFrame, text_col: str = "text", sample: int = 20_000) -> list[float]:
@@ -87,8 +120,7 @@ def train_ratios(docs: DataFrame, text_col: str = "text", sample: int = 20_000)
     models = []
     for values, even in ((random, EVEN_RANDOM), (ordinary, EVEN_ORDINARY)):
         chosen = values.distinct().orderBy(F.xxhash64("value"), "value").limit(sample)
-        pairs = chosen.select(F.explode(F.transform(
-            F.sequence(F.lit(1), F.length("value") - 1), lambda at: _pair_number(F.col("value"), at))).alias("pair"))
+        pairs = chosen.select(F.explode(_pair_numbers(F.col("value"))).alias("pair"))
         counts = dict(pairs.where(F.col("pair").between(1, size * size)).groupBy("pair").count().collect())
         models.append(_log_chances([counts.get(i + 1, 0) for i in range(size * size)], even))
     return [a - b if ALPHABET[i % size].isalnum() else 0.0 for i, (a, b) in enumerate(zip(*models))]
@@ -112,13 +144,27 @@ def random_spans(text: Column, ratios: list[float]) -> Column:
     table = F.array(*[F.lit(round(r, 4)) for r in ratios])
 
     def ratio(value: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), lambda total, at: total + F.coalesce(
-            F.get(table, _pair_number(value, at) - 1), F.lit(0.0)))
+        return F.aggregate(_pair_numbers(value), F.lit(0.0),
+                           lambda total, pair: total + F.coalesce(F.get(table, pair - 1), F.lit(0.0)))
 
     candidates = _spans(text, CANDIDATE, "random", len(PATTERNS))
     return F.filter(candidates, lambda s: ratio(s["value"]) >= LEAST_RATIO)
 
 
+def _without_overlaps(spans: Column) -> Column:
+    """Spans in order of places, without the random strings that a pattern match overlaps."""
+    def random(span: Column) -> Column:
+        return span["order"] == len(PATTERNS)
+
+    def keep(covered: Column, span: Column) -> tuple[Column, Column]:    # ``covered``: where matches so far end
+        return (F.when(random(span), covered).otherwise(F.greatest(covered, span["end"])),
+                F.when(random(span) & (span["start"] < covered), F.array().cast(SPANS)).otherwise(F.array(span)))
+
+    # Random strings never overlap each other, so a span that begins inside one is a match.
+    free = F.filter(spans, lambda s, i: ~random(s) | F.coalesce(F.get(spans, i + 1)["start"] >= s["end"], F.lit(True)))
+    return _let(free, lambda f: _running(f, keep, SPANS))
+
+
 def find_secrets(docs: DataFrame, ratios: list[float] | None = None, text_col: str = "text",
                  into: str = "secrets") -> DataFrame:
     """Add an array column of secrets: kind, start and end in characters (end exclusive) and value.
@@ -129,11 +175,10 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None = None, text_col: s
     """
     ratios = train_ratios(docs, text_col) if ratios is None else ratios
     text = F.coalesce(F.col(text_col), F.lit(""))
-    base = pattern_spans(text)
-    both = F.struct(base.alias("base"), random_spans(text, ratios).alias("random"))
-    spans = F.transform(F.array(both), lambda b: F.array_sort(F.concat(b["base"], F.filter(
-        b["random"], lambda r: ~F.exists(b["base"], lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"]))))))
-    return docs.withColumn(into, spans[0])
+    both = F.struct(pattern_spans(text).alias("base"), random_spans(text, ratios).alias("random"))
+    spans = _let(both, lambda b: F.when(F.size(b["random"]) == 0, b["base"]).otherwise(
+        _let(F.array_sort(F.concat(b["base"], b["random"])), _without_overlaps)))
+    return docs.withColumn(into, spans)
 
 
 def spans_text(spans: Column) -> Column:
@@ -158,14 +203,22 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[SECRET
     into = reduce(lambda name, _: name + "_" if name in docs.columns else name, docs.columns, "secrets")
     found = find_secrets(docs, text_col=text_col, into=into)
     text = F.col(text_col)
-    # Overlapping spans count as one: a span that begins inside masked text only moves its end.
-    masked = F.aggregate(
-        F.col(into), F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")),
-        lambda done, s: F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.when(s["start"] < done["at"], done["out"]).otherwise(F.concat(
-                done["out"], F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int")),
-                F.lit(mask))).alias("out")),
-        lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
+
+    def gap(at: Column, span: Column) -> tuple[Column, Column]:
+        # Overlapping spans count as one: a span that begins inside masked text only moves its end.
+        before = F.array(F.struct(at.alias("start"), span["start"].alias("end")))
+        return F.greatest(at, span["end"]), F.when(span["start"] < at, F.array().cast(GAPS)).otherwise(before)
+
+    def between(pieces: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / PIECE).cast("int")
+        near = F.slice(pieces, first + 1, F.floor(end / PIECE).cast("int") - first + 1)
+        return F.substring(F.array_join(near, ""), (start % PIECE + 1).cast("int"), (end - start).cast("int"))
+
+    # The text is cut into pieces once, so that no gap is looked up from the start of the text.
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    end = F.struct(F.array_max(F.transform(F.col(into), lambda s: s["end"])).alias("start"),
+                   F.length(text).cast("long").alias("end"))
+    gaps = F.concat(_running(F.col(into), gap, GAPS), F.array(end).cast(GAPS))
+    masked = _let(pieces, lambda p: F.array_join(F.transform(gaps, lambda g: between(p, g["start"], g["end"])), mask))
     clean = F.when(F.size(into) > 0, masked).otherwise(text)
     return found.select(*[clean.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
