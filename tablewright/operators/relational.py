@@ -153,9 +153,12 @@ def anti_join(left: DataFrame, right: DataFrame, on: str, null_aware: bool = Tru
     """
     if not null_aware:
         return left.join(right.where(F.col(on).isNotNull()), on, "left_anti")
-    r = right.select(F.col(on).alias("__r"))
-    cond = (left[on] == r["__r"]) | left[on].isNull() | r["__r"].isNull()
-    return left.join(r, cond, "left_anti")
+    # Counting the right side first leaves an ordinary equality join, whatever its size.
+    rows = right.agg(F.count(F.lit(1))).scalar()
+    nulls = right.agg(F.count_if(F.col(on).isNull())).scalar()
+    r = right.where(F.col(on).isNotNull()).select(F.col(on).alias("__r"))
+    return left.join(r, left[on] == r["__r"], "left_anti") \
+        .where((rows == 0) | (F.col(on).isNotNull() & (nulls == 0)))
 
 
 def _pairs(facts: DataFrame, key: str, item: str) -> DataFrame:

@@ -47,6 +47,8 @@ def test_anti_join_follows_not_in(spark):
     assert sorted(r[0] for r in rel.anti_join(left, right.where("false"), "k").collect()
                   if r[0] is not None) == [1, 2]
     assert len(rel.anti_join(left, right, "k", null_aware=False).collect()) == 2
+    plan = rel.anti_join(left, right, "k")._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "LeftAnti" in plan
 
 
 def test_null_safe_filter_keeps_nulls_on_negation(spark):
