@@ -66,8 +66,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without the strings of 400 bytes that occur more than once: sizes and digests of what is left."""
-    return repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents"))
+    """Documents without the strings of 400 bytes that occur more than once: sizes, digests and the bytes left."""
+    return repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents"), with_bytes=True)
 
 
 def mixed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
