@@ -157,3 +157,30 @@ def member_ratings(replies: DataFrame, members: DataFrame, damping: float = 0.85
         moved, kept_by_silent = ratings.agg(
             F.max("moved"), F.coalesce(F.sum(F.when(F.col("silent"), F.col("rating"))), F.lit(0.0))).first()
     return ratings.select("user_id", "replies_received", "rating")
+
+
+def inconsistent_posts(posts: DataFrame, members: DataFrame) -> DataFrame:
+    """Posts to leave out so that every remaining author and replied-to post exists: post_id and reason.
+
+    The reason is 'author' if the author is no member, else 'parent' if the
+    replied-to post does not exist, else 'thread': that post is left out itself.
+    ``posts`` has one row per post. Replies in a cycle stay if their authors exist.
+
+    Each round looks twice as far up the threads. Once a round finds no new
+    post, there is none: one further up would have a reply at just that distance.
+    """
+    checkpoint_root(posts.sparkSession)
+    known = members.select("user_id", F.lit(True).alias("is_member")).distinct()
+    there = posts.select(F.col("post_id").alias("parent_id"), F.lit(True).alias("is_post"))
+    reason = F.when(F.col("is_member").isNull(), "author") \
+        .when(F.col("parent_id").isNotNull() & F.col("is_post").isNull(), "parent")
+    state = posts.select("post_id", "user_id", "parent_id").join(known, "user_id", "left") \
+        .join(there, "parent_id", "left").select("post_id", F.col("parent_id").alias("above"), reason.alias("reason")).checkpoint()
+    found, before = state.where("reason IS NOT NULL").count(), 0
+    while found > before:
+        ahead = state.select(F.col("post_id").alias("above"), F.col("above").alias("next"), F.col("reason").alias("fault"))
+        climbing = F.col("reason").isNull() & F.col("above").isNotNull()
+        state = state.where(~climbing).unionByName(state.where(climbing).join(ahead, "above").select(
+            "post_id", F.col("next").alias("above"), F.when(F.col("fault").isNotNull(), "thread").alias("reason"))).checkpoint()
+        found, before = state.where("reason IS NOT NULL").count(), found
+    return state.where("reason IS NOT NULL").select("post_id", "reason")

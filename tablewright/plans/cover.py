@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import features as feat
-from tablewright.operators import models
+from tablewright.operators import models, profile
 from tablewright.session import checkpoint_root, work_dir
 from tablewright.sources.io import read_table, sink_csv
 
@@ -90,6 +90,11 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("share", F.col("n_rows") / total)
 
 
+def terrain_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each pair of terrain measures moves together: along a line, and in any steady way (by rank)."""
+    return profile.correlations(plots(spark, data_dir), TERRAIN)
+
+
 def _fit_and_predict(spark: SparkSession, data_dir: str, estimator, name: str) -> DataFrame:
     checkpoint_root(spark)  # tree learners checkpoint their node-id cache there
     train, validation = labelled_split(spark, data_dir)
@@ -276,3 +281,8 @@ CLASS_DISTRIBUTION_SQL = """
 SELECT Cover_Type, count(*) AS n_rows, count(*) / sum(count(*)) OVER () AS share
 FROM cover_plots WHERE Cover_Type IS NOT NULL GROUP BY Cover_Type
 """
+TERRAIN_RANK_CORRELATION_SQL = "WITH r AS (SELECT *, " + ", ".join(
+    f"rank() OVER (ORDER BY {c}) + (count(*) OVER (PARTITION BY {c}) - 1) / 2 AS r{i}" for i, c in enumerate(TERRAIN)) + \
+    " FROM cover_plots) " + " UNION ALL ".join(
+    f"SELECT '{a}' AS measure_1, '{b}' AS measure_2, corr({a}, {b}) AS linear, corr(r{i}, r{j}) AS ranked FROM r"
+    for i, a in enumerate(TERRAIN) for j, b in enumerate(TERRAIN) if i < j)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import normalize, profile, social
+from tablewright.session import work_dir
 from tablewright.sources.io import read_table
 
 
@@ -81,6 +82,23 @@ def member_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return social.member_ratings(social.reply_weights(posts, members), members)
 
 
+def load_consistent_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the posts whose author and replied-to posts all exist; return the others with the reason.
+
+    Writes ``<out_dir>/posts``, with all columns of each post's last version,
+    and ``<out_dir>/set_aside``.
+    """
+    out = out_dir or work_dir(spark, "consistent_posts")
+    posts = _latest_posts(spark, data_dir)
+    keys = _latest_posts(spark, data_dir, ["user_id", "parent_id"]).drop("ingested_at")
+    faults = social.inconsistent_posts(keys, read_table(spark, data_dir, "members"))
+    keys.join(faults, "post_id").select("post_id", "user_id", "parent_id", "reason") \
+        .write.mode("overwrite").parquet(f"{out}/set_aside")
+    set_aside = spark.read.parquet(f"{out}/set_aside")
+    posts.join(set_aside, "post_id", "left_anti").write.mode("overwrite").parquet(f"{out}/posts")
+    return set_aside
+
+
 # (table, key column) primary keys and (table, referring column, target table, target column) references.
 PRIMARY_KEYS = [("members", "user_id"), ("addresses", "address_id"), ("posts", "post_id")]
 REFERENCES = [("members", "address_id", "addresses", "address_id"),
@@ -153,6 +171,18 @@ CHECK_CONSTRAINTS_SQL = "\nUNION ALL\n".join(
     + [f"SELECT '{t}.{c}', 'orphan', CAST({c} AS VARCHAR), count(*) FROM {t} "
        f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {tc} FROM {tt} WHERE {tc} IS NOT NULL) GROUP BY {c}"
        for t, c, tt, tc in REFERENCES])
+LOAD_CONSISTENT_POSTS_SQL = f"""
+WITH RECURSIVE latest AS ({_LATEST_SQL}),
+judged AS (
+  SELECT post_id, user_id, parent_id,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM members m WHERE m.user_id = l.user_id) THEN 'author'
+              WHEN parent_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM latest p WHERE p.post_id = l.parent_id)
+              THEN 'parent' END AS reason
+  FROM latest l),
+aside(post_id) AS (SELECT post_id FROM judged WHERE reason IS NOT NULL
+                   UNION SELECT j.post_id FROM aside a JOIN judged j ON j.parent_id = a.post_id)
+SELECT post_id, user_id, parent_id, coalesce(reason, 'thread') AS reason FROM judged JOIN aside USING (post_id)
+"""
 COUNT_VALUES_SQL = "SELECT '*' AS column, count(*) AS n_values FROM posts\n" + "".join(
     f"UNION ALL SELECT '{c}', count({c}) FROM posts\n" for c in
     ["post_id", "user_id", "parent_id", "created_at", "text", "attachment", "likes", "views", "ingested_at"])

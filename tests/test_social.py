@@ -20,6 +20,7 @@ ORACLE_CASES = [
     (plans.reply_threads, plans.REPLY_THREADS_SQL),
     (plans.thread_sizes, plans.THREAD_SIZES_SQL),
     (plans.check_constraints, plans.CHECK_CONSTRAINTS_SQL),
+    (plans.load_consistent_posts, plans.LOAD_CONSISTENT_POSTS_SQL),
     (plans.count_values, plans.COUNT_VALUES_SQL),
     (plans.missing_rows, plans.MISSING_ROWS_SQL),
 ]
@@ -44,6 +45,28 @@ def test_threads_with_cycle_missing_parent_and_depth_cap(spark):
     assert capped[4] == 3 and capped[5] is None
 
 
+def test_posts_left_out_along_long_threads(spark):
+    # Made-up posts: 0 replies to a missing post and heads a chain of 40; 100 and 101 reply to each other and have a
+    # reply; 200 has an unknown author and replies to a missing post; 201 replies to 200.
+    rows = [(0, 1, 999)] + [(i, 1, i - 1) for i in range(1, 40)] + [(100, 1, 101), (101, 2, 100), (102, 2, 101)]
+    posts = spark.createDataFrame(rows + [(200, 7, 999), (201, 1, 200), (300, 2, None)],
+                                  "post_id long, user_id long, parent_id long")
+    members = spark.createDataFrame([(1,), (2,)], "user_id long")
+    found = {r.post_id: r.reason for r in social.inconsistent_posts(posts, members).collect()}
+    assert found == {0: "parent", **{i: "thread" for i in range(1, 40)}, 200: "author", 201: "thread"}
+    assert social.inconsistent_posts(posts.where("post_id >= 300"), members).count() == 0
+
+
+def test_loaded_and_left_out_posts_hold_every_post_once(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "odd")
+    plans.load_consistent_posts(spark, data_dir, str(tmp_path))
+    loaded, aside = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("posts", "set_aside"))
+    posts = spark.read.parquet(f"{data_dir}/posts.parquet")
+    assert loaded.columns == posts.columns
+    ids = sorted(r.post_id for r in loaded.select("post_id").unionAll(aside.select("post_id")).collect())
+    assert ids == sorted(r.post_id for r in posts.select("post_id").distinct().collect())
+
+
 def test_friend_pairs_are_symmetric(spark):
     # Made-up edges: one stored both ways with different statuses, a pending one, a self edge.
     edges = spark.createDataFrame(
