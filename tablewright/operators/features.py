@@ -11,10 +11,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import (IDF, CountVectorizer, OneHotEncoder, RegexTokenizer, StandardScaler,
+from pyspark.ml.feature import (IDF, CountVectorizer, OneHotEncoder, RegexTokenizer, SQLTransformer, StandardScaler,
                                 StopWordsRemover, StringIndexer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Lower-case, then split at every run of characters outside ASCII letters,
@@ -64,6 +64,29 @@ def tf_idf(df: DataFrame, col: str = "tf", out: str = "tfidf") -> DataFrame:
     return IDF(inputCol=col, outputCol=out).fit(df).transform(df)
 
 
+TERM_COLUMNS = 1 << 18
+
+
+def term_column(term: str, n_columns: int = TERM_COLUMNS) -> str:
+    """SQL for the feature column of a term, from 0: a hash of its text, so that no vocabulary is needed."""
+    return f"CAST(pmod(xxhash64({term}), {n_columns}) AS INT)"
+
+
+def term_column_numbers(input_col: str = "filtered", output_col: str = "term_columns",
+                        n_columns: int = TERM_COLUMNS) -> SQLTransformer:
+    """Replaces terms by the numbers of their columns, as text. Counting these needs at most ``n_columns`` entries."""
+    return SQLTransformer(statement=f"SELECT *, transform({input_col}, t -> string({term_column('t', n_columns)})) "
+                                    f"AS {output_col} FROM __THIS__")
+
+
+def term_columns_table(df: DataFrame, tokens_col: str = "filtered", n_columns: int = TERM_COLUMNS) -> DataFrame:
+    """Every term with its column, the number of documents (rows) that hold it and of other terms in its column."""
+    terms = df.select(F.explode(F.array_distinct(tokens_col)).alias("term")).groupBy("term") \
+        .agg(F.count(F.lit(1)).alias("n_documents")).withColumn("column_no", F.expr(term_column("term", n_columns)))
+    return terms.select("term", "column_no", "n_documents",
+                        (F.count(F.lit(1)).over(Window.partitionBy("column_no")) - 1).alias("n_sharing"))
+
+
 def term_counts_table(df: DataFrame, id_col: str, tokens_col: str = "filtered", min_tf: int = 2) -> DataFrame:
     """(id, term, count) for terms occurring at least ``min_tf`` times in their document."""
     exploded = df.select(id_col, F.explode(tokens_col).alias("term"))

@@ -76,18 +76,22 @@ def _fit(estimator: Estimator, df: DataFrame):
 
 
 def text_pipeline(text: str, categorical: Sequence[str], numeric: Sequence[str], label: str,
-                  min_df: float = 1.0, reg_param: float = 0.0) -> Pipeline:
+                  min_df: float = 1.0, reg_param: float = 0.0, shared_columns: bool = False) -> Pipeline:
     """Ten stages from raw columns to the binary classifier.
 
     tokens -> stop words removed -> term counts (min TF 2) -> IDF -> category
     indexes -> one-hot -> assembled vector -> logistic regression.
+
+    With ``shared_columns``, terms are counted in a fixed number of columns
+    that their hashes choose, which bounds what the driver holds.
     """
     indexed = [c + "_indexed" for c in categorical]
     onehot = [c + "_onehot" for c in categorical]
     stages = [
         feat.tokenizer(text, "tokens"),
         feat.stop_words_remover("tokens", "filtered"),
-        feat.count_vectorizer("filtered", "tf", min_tf=2.0, min_df=min_df),
+        *([feat.term_column_numbers("filtered", "term_columns")] if shared_columns else []),
+        feat.count_vectorizer("term_columns" if shared_columns else "filtered", "tf", min_tf=2.0, min_df=min_df),
         IDF(inputCol="tf", outputCol="tfidf"),
         feat.category_indexer(categorical, indexed),
         feat.one_hot_encoder(indexed, onehot),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -142,12 +143,17 @@ def approx_goal_quantiles(spark: SparkSession, data_dir: str,
 
 # ---------------------------------------------------------------- classifier
 
-def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepared = _prepared(spark, data_dir)
+def usable_campaigns(raw: DataFrame) -> DataFrame:
+    """Prepared campaigns with all three figures that the classifier needs."""
+    prepared = prepare_campaigns(raw)
     return prepared.where(F.col("days_campaign").isNotNull() & F.col("hours_prepa").isNotNull()
                           & F.col("goal").isNotNull())
 
 
+def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usable_campaigns(raw_campaigns(spark, data_dir))
+
+
 def _scaled_min_df(n_rows: int, min_df: float) -> float:
     """The document-frequency grid is set for 10,000 campaigns; scale it down for fewer."""
     return max(1.0, float(round(min_df * min(1.0, n_rows / MIN_DF_FULL_SCALE))))
@@ -166,7 +172,7 @@ def train_logistic_binary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _grid(pipeline_stages, n_rows: int, reg_params: Sequence[float], min_dfs: Sequence[float]):
-    cv, lr = pipeline_stages[2], pipeline_stages[-1]
+    cv, lr = next(s for s in pipeline_stages if isinstance(s, CountVectorizer)), pipeline_stages[-1]
     return ParamGridBuilder().addGrid(lr.regParam, list(reg_params)) \
         .addGrid(cv.minDF, [_scaled_min_df(n_rows, m) for m in min_dfs]).build()
 
@@ -188,6 +194,17 @@ def tune_holdout(spark: SparkSession, data_dir: str, seed: int = 18, reg_params:
         "reg_param double, min_df double, f1 double, best boolean")
 
 
+def tuned_classifier(rows: DataFrame, seed: int = 18, reg_params: Sequence[float] = tuple(REG_PARAMS),
+                     min_dfs: Sequence[float] = tuple(MIN_DFS)):
+    """The success classifier with the settings that do best on 30% of ``rows``, refitted on all of them."""
+    rows = rows.persist()
+    pipeline = models.text_pipeline("text", CATEGORIES, NUMERIC_FEATURES, "final_status")
+    tuned = models.tune_holdout(pipeline, _grid(pipeline.getStages(), rows.count(), reg_params, min_dfs), rows,
+                                models.f1_evaluator("final_status"), 0.7, seed)
+    rows.unpersist()
+    return tuned.bestModel
+
+
 def campaign_success_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 18,
                            reg_params: Sequence[float] = tuple(REG_PARAMS),
                            min_dfs: Sequence[float] = tuple(MIN_DFS)) -> DataFrame:
@@ -200,13 +217,7 @@ def campaign_success_model(spark: SparkSession, data_dir: str, out_dir: str | No
     out = out_dir or work_dir(spark, "campaign_success_model")
     rows = _training_rows(spark, data_dir)
     train, test = rows.randomSplit([0.9, 0.1], seed)
-    train = train.persist()
-    n_rows = train.count()
-    pipeline = models.text_pipeline("text", CATEGORIES, NUMERIC_FEATURES, "final_status")
-    tuned = models.tune_holdout(pipeline, _grid(pipeline.getStages(), n_rows, reg_params, min_dfs), train,
-                                models.f1_evaluator("final_status"), 0.7, seed)
-    best = tuned.bestModel
-    train.unpersist()
+    best = tuned_classifier(train, seed, reg_params, min_dfs)
     models.save_model(best, f"{out}/model")
     test_rows = test.select("project_id", "text", *CATEGORIES, *NUMERIC_FEATURES, "final_status")
     scored = models.predict(best, test_rows, "project_id", keep=["final_status"])
@@ -225,6 +236,52 @@ def campaign_success_model(spark: SparkSession, data_dir: str, out_dir: str | No
     return stored.select("project_id", "final_status", "prediction")
 
 
+def campaign_term_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 18,
+                          reg_params: Sequence[float] = tuple(REG_PARAMS),
+                          min_dfs: Sequence[float] = tuple(MIN_DFS)) -> DataFrame:
+    """The feature column of every campaign term when their number is fixed, and how many terms share it.
+
+    Writes to ``<out_dir>/metrics`` what sharing costs: the weighted F1 of the
+    success classifier on the same test campaigns with one column per term and,
+    with the settings tuned for that, with shared columns.
+    """
+    out = out_dir or work_dir(spark, "campaign_term_columns")
+    train, test = _training_rows(spark, data_dir).randomSplit([0.9, 0.1], seed)
+    one_per_term = tuned_classifier(train, seed, reg_params, min_dfs)
+    min_df = next(s for s in one_per_term.stages if isinstance(s, CountVectorizerModel)).getMinDF()
+    shared = models.text_pipeline("text", CATEGORIES, NUMERIC_FEATURES, "final_status", min_df,
+                                  one_per_term.stages[-1].getRegParam(), shared_columns=True).fit(train)
+    scores = [(name, models.evaluate_f1(model.transform(test), "final_status", "prediction").first()["f1"])
+              for name, model in (("one_per_term", one_per_term), ("shared", shared))]
+    spark.createDataFrame(scores, "columns string, weighted_f1 double").write.mode("overwrite").parquet(f"{out}/metrics")
+    return feat.term_columns_table(_filtered(spark, data_dir)).withColumnRenamed("n_documents", "n_campaigns")
+
+
+# Campaigns created from 1 January 2014 (UTC) on are new; the classifier that scores them learns from earlier ones.
+NEW_SINCE = 1388534400
+
+
+def created_since(raw: DataFrame, since: int = NEW_SINCE) -> DataFrame:
+    """Raw campaigns created at that time (epoch seconds) or later."""
+    return raw.where(truncated_integer(F.col("created_at"), 64) >= since)
+
+
+def train_on_past_campaigns(raw: DataFrame, model_dir: str, since: int = NEW_SINCE, **tuning) -> None:
+    """Tune and fit the success classifier on the campaigns created before ``since`` and save it."""
+    past = raw.where(truncated_integer(F.col("created_at"), 64) < since)
+    models.save_model(tuned_classifier(usable_campaigns(past), **tuning), model_dir)
+
+
+def score_campaigns(model, raw: DataFrame) -> DataFrame:
+    """Probability of success of each usable campaign, and 1 where it exceeds 0.3.
+
+    Terms and categories that the model has not seen count for nothing.
+    """
+    probability = vector_to_array("probability")[1]
+    return model.transform(usable_campaigns(raw)).select(
+        "project_id", "final_status", probability.alias("probability"), (probability > 0.3).cast("int").alias("prediction"))
+
+
 def load_campaign_csv(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the campaign export from CSV files into a typed, stored table.
 

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from tablewright.functions.text import whitespace_tokens
-from tablewright.operators import social
+from tablewright.operators import models, social
 from tablewright.operators.relational import top_per_group
 from tablewright.operators.sessions import user_sessions
 from tablewright.streaming.sinks import BATCH_COL, latest_per_key, read_batches, write_batch
@@ -355,3 +355,23 @@ def current_type_totals(spark: SparkSession, out_dir: str) -> DataFrame:
         StructField("type", StringType()), StructField("n_buyers", LongType()), StructField("bottles", LongType())]))
     return changes.groupBy("type").agg(F.sum("n_buyers").alias("n_buyers"), F.sum("bottles").alias("bottles")) \
         .where("n_buyers > 0")
+
+
+# ---------------------------------------------------------------- scores of new campaigns
+
+def campaign_scores_stream(spark: SparkSession, source_dir: str, schema: StructType, model_dir: str, out_dir: str,
+                           files_per_batch: int | None = None, available_now: bool = True):
+    """Score campaigns as they arrive, by the classifier saved in ``model_dir``."""
+    from tablewright.plans.campaigns import score_campaigns
+
+    model = models.load_pipeline(model_dir)
+    writer = _source(spark, source_dir, schema, files_per_batch).writeStream.foreachBatch(
+        lambda batch, batch_id: write_batch(score_campaigns(model, batch), f"{out_dir}/scores", batch_id))
+    return _start(writer, f"{out_dir}/_checkpoint", available_now, "campaign_scores_stream")
+
+
+def campaign_scores(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All scores so far: project_id, final_status, probability and prediction."""
+    return read_batches(spark, f"{out_dir}/scores", StructType([
+        StructField("project_id", StringType()), StructField("final_status", IntegerType()),
+        StructField("probability", DoubleType()), StructField("prediction", IntegerType())])).drop(BATCH_COL)

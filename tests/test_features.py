@@ -22,6 +22,7 @@ ORACLE_CASES = [
     (cover.pressure_feature, cover.PRESSURE_FEATURE_SQL),
     (cover.standardize_features, cover.STANDARDIZE_FEATURES_SQL),
     (cover.class_distribution, cover.CLASS_DISTRIBUTION_SQL),
+    (cover.terrain_rank_correlation, cover.TERRAIN_RANK_CORRELATION_SQL),
 ]
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import glob
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import models
+from tablewright.operators import features, models
 from tablewright.plans import campaigns, cover
+from tablewright.streaming import jobs
 
 
 def accuracy(df) -> float:
@@ -106,3 +108,38 @@ def test_feature_sets_are_judged_on_the_same_plots(spark, data_root):
     for r in rows.values():
         assert r["accuracy"] >= 0.65
         assert abs(r["accuracy"] - rows["original"]["accuracy"] - (r["n_gained"] - r["n_lost"]) / n) < 1e-9
+
+
+def test_shared_term_columns(spark, sf001, tmp_path):
+    terms = campaigns.campaign_term_columns(spark, sf001, str(tmp_path), reg_params=[1e-2], min_dfs=[75.0]).collect()
+    holders, places = Counter(), Counter(r.column_no for r in terms)
+    for row in campaigns.remove_stop_words(spark, sf001).collect():
+        holders.update(set(row.filtered))
+    assert {r.term: r.n_campaigns for r in terms} == holders
+    assert all(r.n_sharing == places[r.column_no] - 1 and 0 <= r.column_no < 1 << 18 for r in terms)
+    assert sum(r.n_sharing > 0 for r in terms) <= max(5, len(terms) // 20)
+    few = spark.createDataFrame([([terms[0].term],)], "filtered array<string>")
+    assert features.term_columns_table(few).first().column_no == terms[0].column_no
+    f1 = {r.columns: r.weighted_f1 for r in spark.read.parquet(f"{tmp_path}/metrics").collect()}
+    assert abs(f1["shared"] - f1["one_per_term"]) < 0.05
+
+
+def test_new_campaigns_are_scored_alone_as_together(spark, sf001, tmp_path):
+    raw = campaigns.raw_campaigns(spark, sf001)
+    campaigns.train_on_past_campaigns(raw, f"{tmp_path}/model", reg_params=[1e-2], min_dfs=[75.0])
+    new = campaigns.created_since(raw)
+    # Made-up changes: unknown words and country, and the opposite outcome.
+    strange = new.limit(1).withColumns({"project_id": F.lit("strange"), "name": F.lit("zzqx zzqx"), "country": F.lit("??")})
+    new.withColumn("final_status", 1 - F.col("final_status")).limit(20).write.parquet(f"{tmp_path}/in/arrival=0")
+
+    def score() -> list:
+        jobs.campaign_scores_stream(spark, f"{tmp_path}/in", raw.schema, f"{tmp_path}/model", f"{tmp_path}/out")
+        return jobs.campaign_scores(spark, f"{tmp_path}/out").collect()
+
+    first = {r.project_id: r.probability for r in score()}
+    new.unionByName(strange).write.parquet(f"{tmp_path}/in/arrival=1")
+    found = score()
+    assert len(found) == len(first) + campaigns.usable_campaigns(new).count() + campaigns.usable_campaigns(strange).count()
+    assert all(r.prediction == (r.probability > 0.3) for r in found)
+    for r in found:
+        assert r.probability == pytest.approx(first.get(r.project_id, r.probability))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from tablewright.operators import profile
 from tablewright.plans import profiling
 from tests.oracle import duck
 
@@ -19,3 +22,15 @@ def test_profile_matches_parquet_metadata(spark, sf001):
             expected.add((table, position, name, SPARK_TYPE[dtype], True, n_rows))
     got = {tuple(r) for r in profiling.profile_tables(spark, sf001).collect()}
     assert got == expected
+
+
+def test_rank_correlation_of_curves_ties_and_constants(spark):
+    df = spark.createDataFrame([(float(x), float(x) ** 3, float(max(x, 0)), 7.0) for x in range(-20, 21)],
+                               "a double, cube double, flat_start double, same double").repartition(5)
+    found = {(r.measure_1, r.measure_2): (r.linear, r.ranked) for r in
+             profile.correlations(df, ["a", "cube", "flat_start", "same"]).collect()}
+    assert found["a", "cube"][1] == pytest.approx(1) and found["a", "cube"][0] < 0.95
+    assert found["cube", "flat_start"][1] == pytest.approx(found["a", "flat_start"][1])
+    assert found["a", "flat_start"][1] == pytest.approx(df.toPandas().rank().corr()["a"]["flat_start"])
+    assert found["a", "same"] == (None, None)
+    assert {tuple(r)[2:] for r in profile.correlations(df.limit(0), ["a", "cube"]).collect()} == {(None, None)}
