@@ -119,7 +119,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, shard_bytes: int = SHARD_
                          F.coalesce("text", F.lit("")).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 2 << 20):
+        for batch in slices(batches, "text"):
             data, offsets = utf8(batch.column("text"))
             found = segments(data, offsets, length)
             text = pa.array(found["text"])
@@ -144,7 +144,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, shard_bytes: int = SHARD_
                                       F.sum(size).alias("bytes"))
     compared = stored(one.join(totals.where("variants > 1 or any_again"), "value"), "compared-segments")
     total = compared.where(F.col("bytes") <= shard_bytes).agg(F.sum(size)).first()[0] or 0
-    shards = max(1, -(-total // shard_bytes))
+    shards = max(1, -(-2 * total // shard_bytes))    # half full on average, which leaves room for a large value
 
     wanted = compared.groupBy("place").agg(F.collect_list(F.struct(
         "start", size.alias("size"), "value", "segment", (F.col("bytes") > shard_bytes).alias("crowded"))).alias("parts"))

@@ -86,29 +86,34 @@ def _sort_names(names: np.ndarray) -> np.ndarray:
             return order
 
 
+def _smaller_than_next(text: np.ndarray) -> np.ndarray:
+    """Whether each suffix is smaller than the next one, which the first change of character decides."""
+    differs = np.flatnonzero(text[:-1] != text[1:]).astype(np.int32)
+    rises = text[differs] < text[differs + 1]
+    return np.append(np.repeat(rises, np.diff(differs, prepend=np.int32(-1))), True)
+
+
+def _stretch_names(text: np.ndarray, lms: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Names of the stretches from one LMS suffix to the next, both ends included, as ordered as the stretches."""
+    at = np.full(len(text), -1, np.int32)
+    at[lms] = np.arange(len(lms), dtype=np.int32)
+    ordered = at[order]
+    ordered = ordered[ordered >= 0]
+    hashes = stretch_hashes(prefix_sums(text, BYTE_VALUES), lms, np.append(lms[1:] + 1, len(text)))[ordered]
+    names = np.empty(len(lms), np.int64)
+    names[ordered] = np.cumsum(np.concatenate([[False], hashes[1:] != hashes[:-1]]))
+    return names
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Suffixes in order. The text is an array of bytes whose last one is 0 and stands nowhere else."""
-    n = len(text)
-    if n == 1:
+    if len(text) == 1:
         return np.zeros(1, np.int32)
-    differs = np.flatnonzero(text[:-1] != text[1:])
-    next_change = differs[np.searchsorted(differs, np.arange(n - 1))]
-    smaller = np.append(text[next_change] < text[next_change + 1], True)
+    smaller = _smaller_than_next(text)
     lms = (np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1).astype(np.int32)
-    order = _induce(text, smaller, lms[np.argsort(text[lms], kind="stable")])
-    is_lms = np.zeros(n, bool)
-    is_lms[lms] = True
-    ordered = order[is_lms[order]]
-    # Name the stretches from one LMS suffix to the next, both ends included.
-    end = np.empty(n, np.int64)
-    end[lms] = np.append(lms[1:] + 1, n)
-    hashes = stretch_hashes(prefix_sums(text, BYTE_VALUES), ordered, end[ordered])
-    names = np.empty(n, np.int64)
-    names[ordered] = np.cumsum(np.concatenate([[False], hashes[1:] != hashes[:-1]]))
-    in_text = names[lms]
-    if in_text.max() + 1 < len(lms):
-        ordered = lms[_sort_names(in_text)]
-    return _induce(text, smaller, ordered)
+    names = _stretch_names(text, lms, _induce(text, smaller, lms[np.argsort(text[lms], kind="stable")]))
+    repeated = names.max() + 1 < len(lms)
+    return _induce(text, smaller, lms[_sort_names(names) if repeated else np.argsort(names)])
 
 
 def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,10 +123,10 @@ def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.nd
     the place before, so only the other places are compared. The first suffix has -1 and 0.
     """
     n = len(text)
-    previous = np.empty(n, np.int64)
+    previous = np.empty(n, np.int32)
     previous[order[1:]] = order[:-1]
     previous[order[0]] = -1
-    places = np.arange(n)
+    places = np.arange(n, dtype=np.int32)
     before = previous - 1
     same = (places > 0) & (before >= 0) & (previous >= 0)
     same[same] = text[places[same] - 1] == text[before[same]]
@@ -136,7 +141,7 @@ def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.nd
         low = (apart & (~apart + np.uint64(1))).astype(np.float64)
         length[active] += np.where(apart == 0, 8, np.log2(np.maximum(low, 1)).astype(np.int64) // 8)
         active = active[apart == 0]
-    last = np.maximum.accumulate(np.where(same, -1, places))
-    known = np.zeros(n, np.int64)
+    last = np.maximum.accumulate(np.where(same, np.int32(-1), places))
+    known = np.zeros(n, np.int32)
     known[compared] = length
     return previous, np.maximum(known[last] - (places - last), 0)
