@@ -13,7 +13,7 @@ each row once per set and pre-aggregates before the shuffle. Sets are batched
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import combinations, permutations
+from itertools import combinations, groupby, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, StringType, StructField,
                                StructType)
 
+from tablewright.session import work_dir
+
 BATCH_SIZE = 32
 COMPARED_ROWS = 50_000
+DEALT_ROWS = 500_000
 
 
 def fd_violations(df: DataFrame, lhs: str | Sequence[str], rhs: str) -> DataFrame:
@@ -127,54 +130,86 @@ def discover_fds(df: DataFrame, max_lhs: int = 3) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "lhs array<string>, rhs string")
 
 
-def _cell_codes(df: DataFrame) -> DataFrame:
-    """The distinct rows with a number for each cell; equal cells of a column, and only those, have the same number.
+def _cell_codes(df: DataFrame) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
+    """The rows with a number for each cell; equal cells of a column, and only those, have the same number.
 
-    Numbers are 64-bit hashes. Should two values of a column share one, the
-    column is numbered by the position of its values instead.
+    Also gives each column's count of different values and the rows of its most
+    frequent one. Numbers are 64-bit hashes. Should two values of a column share
+    one, the column is numbered by the position of its values instead.
     """
+    spark = df.sparkSession
     hashed = {c: F.xxhash64(F.struct(c), F.col(c).isNull()) for c in df.columns}
-    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), h.alias("code"), F.xxhash64(F.to_json(F.struct(
-        F.col(c).cast("string").alias("v"))), F.lit(1)).alias("check")) for c, h in hashed.items()]))
-    shared = df.select(cells.alias("cell")).select("cell.*").groupBy("name", "code") \
-        .agg((F.min("check") != F.max("check")).alias("shared")).where("shared").select("name").distinct().collect()
-    for name in (r.name for r in shared):
-        values = df.select(name).distinct().select(F.col(name).alias("__value"), F.monotonically_increasing_id()
-                                                   .alias("__code")).checkpoint()
-        df = df.join(values, F.col(name).eqNullSafe(F.col("__value"))).drop(name, "__value") \
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("at"), h.alias("code"), F.xxhash64(
+        F.lit(1), F.struct(c)).alias("check")) for i, (c, h) in enumerate(hashed.items())]))
+    values = df.select(cells.alias("cell")).select("cell.*").groupBy("at", "code").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("check") != F.max("check")).alias("shared"))
+    columns = values.groupBy("at").agg(F.count(F.lit(1)).alias("n_values"), F.max("n").alias("most"),
+                                       F.bool_or("shared").alias("shared")).collect()
+    names = df.columns
+    for name in (names[r["at"]] for r in columns if r.shared):
+        numbers = df.select(name).distinct().select(F.col(name).alias("__value"), F.monotonically_increasing_id()
+                                                    .alias("__code")).checkpoint()
+        df = df.join(numbers, F.col(name).eqNullSafe(F.col("__value"))).drop(name, "__value") \
             .withColumnRenamed("__code", name)
         hashed[name] = F.col(name)
-    return df.select(*[h.alias(c) for c, h in hashed.items()]).distinct().checkpoint()
+    path = work_dir(spark, "cell_codes")
+    df.select(*[h.alias(c) for c, h in hashed.items()]).write.parquet(path)
+    return spark.read.parquet(path), {names[r["at"]]: (r.n_values, r.most) for r in columns}
 
 
-def _agreements(codes: DataFrame) -> set[frozenset[str]]:
-    """Column sets on which two different rows agree, found among rows that a task holds together.
+def _agreements(codes: DataFrame, sets: Sequence[tuple[str, ...]], block_rows: int | None = None) -> set[frozenset[str]]:
+    """Column sets on which two different rows agree, found among rows that a partition holds together.
 
-    Rows are sorted by every one and two columns, and neighbours are compared.
+    For each of the given column sets, rows equal on it are brought side by side
+    and neighbours are compared on all columns, so a column that differs within
+    any such group is seen to differ. Rows that no other row equals on the first
+    columns of a set are left out before the next column is looked at.
+    ``block_rows`` compares that many rows at a time instead of whole partitions.
     """
     names = codes.columns
-    pairs = [*combinations(range(len(names)), 2)] or [(0, 0)]
+    wanted = sorted(tuple(names.index(c) for c in s) for s in sets)
     weights = np.random.default_rng(7).integers(1, 1 << 62, len(names))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def same_columns(waiting: list[np.ndarray]) -> pa.RecordBatch:
-            rows, found = np.concatenate(waiting), set()
-            for a, b in (p for pair in pairs for p in (pair, pair[::-1])):
-                ordered = rows[np.lexsort((rows[:, b], rows[:, a]))]
+    def kinds(same: np.ndarray) -> set[bytes]:
+        _, first = np.unique(same @ weights, return_index=True)
+        return {m.tobytes() for m in np.packbits(same[first], axis=1)}
+
+    def search(rows: np.ndarray, keys: np.ndarray, depth: int, lefts: list[tuple[int, ...]]) -> set[bytes]:
+        found = set()
+        if depth and len(lefts[0]) == depth:
+            left = list(lefts[0])
+            same = (rows[1:] == rows[:-1])[keys[1:] == keys[:-1]]
+            if not same[:, left].all():    # two groups share a key
+                ordered = rows[np.lexsort(rows[:, left].T)]
                 same = ordered[1:] == ordered[:-1]
-                _, first = np.unique(same @ weights, return_index=True)
-                found.update(m.tobytes() for m in np.packbits(same[first], axis=1))
+                same = same[same[:, left].all(axis=1)]
+            found = kinds(same)
+        for column, longer in groupby((s for s in lefts if len(s) > depth), key=lambda s: s[depth]):
+            mixed = (keys ^ rows[:, column].view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(32)
+            order = np.argsort(mixed)
+            mixed = mixed[order]
+            twin = mixed[1:] == mixed[:-1]
+            kept = np.append(twin, False) | np.append(False, twin)
+            if kept.any():
+                found |= search(rows[order[kept]], mixed[kept], depth + 1, list(longer))
+        return found
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def agreeing(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
+            rows = np.column_stack([c.to_numpy() for c in pa.Table.from_batches(waiting).columns])
+            found = search(rows, np.zeros(len(rows), np.uint64), 0, wanted)
             return pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["same"])
 
-        waiting = []
+        waiting, n_rows = [], 0
         for batch in batches:
-            if batch.num_rows:
-                waiting.append(np.column_stack([c.to_numpy() for c in batch.columns]))
-            if sum(map(len, waiting)) >= COMPARED_ROWS:
-                yield same_columns(waiting)
-                waiting = []
-        if waiting:
-            yield same_columns(waiting)
+            waiting.append(batch)
+            n_rows += batch.num_rows
+            if block_rows and n_rows >= block_rows:
+                yield agreeing(waiting)
+                waiting, n_rows = [], 0
+        if n_rows:
+            yield agreeing(waiting)
 
     found = codes.mapInArrow(compare, "same binary").distinct().collect()
     bits = [np.unpackbits(np.frombuffer(r.same, np.uint8))[:len(names)] for r in found]
@@ -193,47 +228,59 @@ def _smallest_hitting_sets(targets: set[frozenset[str]]) -> set[frozenset[str]]:
     return hitting
 
 
-def minimal_dependencies(df: DataFrame) -> dict[str, set[frozenset[str]]]:
-    """For each column, every minimal set of other columns that fixes it, however many columns that takes.
+def minimal_dependencies(df: DataFrame, max_lhs: int | None = None) -> dict[str, set[frozenset[str]]]:
+    """For each column, every minimal set of other columns that fixes it, of up to ``max_lhs`` columns (default: any number).
 
     Two rows that agree on some columns and differ in ``c`` rule out that any
-    of those columns alone or together fix ``c``. Pairs of rows rule out most
-    sets at once; the smallest sets left over are tested on all rows, and what
-    fails rules out more, until all that is left holds. The driver sees column
-    names only: one set per kind of agreement, 2 to the number of columns at most.
+    of those columns alone or together fix ``c``. Pairs of neighbouring rows
+    rule out most sets at once; the smallest sets left over are tested on all
+    rows, and what fails rules out more, until all that is left holds. To test
+    many sets with one shuffle, rows are dealt by a column that these sets
+    share and that has no very frequent value; the other sets are tested by
+    grouping. The driver sees column names only: one set per kind of agreement,
+    2 to the number of columns at most.
 
     Without rows, and for constant columns, the empty set fixes a column.
     """
-    codes = _cell_codes(df)
-    ends = codes.agg(*[F.count_distinct(c).alias(c) for c in codes.columns]).first()
-    varied = [c for c in df.columns if ends[c] > 1]
+    codes, values = _cell_codes(df)
+    varied = [c for c in df.columns if c in values and values[c][0] > 1]
     if not varied:
         return {c: {frozenset()} for c in df.columns}
+    # Columns with many values first: few rows are left to compare after them.
+    varied.sort(key=lambda c: values[c][0], reverse=True)
     codes, everything = codes.select(*varied), frozenset(varied)
+    n_rows = codes.count()
     # Few rows lie in few partitions, but testing them once per set is work for all cores.
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    spread = codes if codes.rdd.getNumPartitions() >= cores else codes.repartition(cores).checkpoint()
+    parts = max(codes.sparkSession.sparkContext.defaultParallelism, n_rows // DEALT_ROWS)
+    dealers = [c for c in varied if values[c][1] <= max(DEALT_ROWS, n_rows // parts)]
     # For each column, the sets of which a left side must hold at least one column.
     needed = {c: {everything - {c}} for c in varied}
-    for same in _agreements(codes):
-        for c in everything - same:
-            needed[c].add(everything - same - {c})
-    holds: dict[str, set[frozenset[str]]] = {c: set() for c in varied}
+
+    def rule_out(agreements: set[frozenset[str]]) -> None:
+        for same in agreements:
+            for c in everything - same:
+                needed[c].add(everything - same - {c})
+
+    rule_out(_agreements(codes, column_subsets(varied, 2, proper=False), COMPARED_ROWS))
+    tested: set[tuple[str, ...]] = set()
     while True:
-        smallest = {c: _smallest_hitting_sets(needed[c]) for c in varied}
+        smallest = {c: {s for s in _smallest_hitting_sets(needed[c]) if len(s) <= (max_lhs or len(varied))} for c in varied}
         wanted: dict[tuple[str, ...], list] = {}
         for c, sets in smallest.items():
-            for s in sets - holds[c]:
-                wanted.setdefault(tuple(x for x in varied if x in s), []).append((c,))
+            for s in sets:
+                left = tuple(x for x in varied if x in s)
+                if left not in tested:
+                    wanted.setdefault(left, []).append((c,))
         if not wanted:
             return {c: smallest.get(c, {frozenset()}) for c in df.columns}
-        fixed = _fixed(spread, wanted, F.col)
-        for s, targets in wanted.items():
-            for (c,) in targets:
-                if (c,) in fixed[s]:
-                    holds[c].add(frozenset(s))
-                else:
-                    needed[c].add(everything - set(s) - {c})
+        tested |= set(wanted)
+        while together := max(([s for s in wanted if c in s] for c in dealers), key=len, default=[]):
+            dealer = next(c for c in dealers if all(c in s for s in together))
+            rule_out(_agreements(codes.repartition(parts, dealer), together))
+            wanted = {s: targets for s, targets in wanted.items() if s not in together}
+        for s, fixed in _fixed(codes, {s: [(c,) for c in varied if c not in s] for s in wanted}, F.col).items():
+            for c in everything - set(s) - {c for (c,) in fixed}:
+                needed[c].add(everything - set(s) - {c})
 
 
 def superkey_flags(df: DataFrame, sets: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], bool]:

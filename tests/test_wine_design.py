@@ -95,6 +95,23 @@ def test_designed_tables_are_normal_and_lose_nothing(spark, seed, n_rows):
     assert sorted(map(repr, joined.select(*names).collect())) == sorted(map(repr, df.collect()))
 
 
+def test_dependencies_are_tested_together(spark, monkeypatch):
+    """Many column sets are tested on all rows in a few passes, and frequent values are grouped instead of dealt."""
+    rows = made_up(6, 3000)
+    df = spark.createDataFrame([(*r, i, i // 2) for i, r in enumerate(rows)],
+                               "a int, b int, c int, d int, e int, f int, g int, h int")
+    expected = brute_minimal([(*r, i, i // 2) for i, r in enumerate(rows)], 8)
+    passes = []
+    agreements = dependencies._agreements
+    monkeypatch.setattr(dependencies, "_agreements", lambda *a: passes.append(len(a[1])) or agreements(*a))
+    for dealt_rows in (500_000, 100):
+        monkeypatch.setattr(dependencies, "DEALT_ROWS", dealt_rows)
+        found = dependencies.minimal_dependencies(df)
+        assert {(tuple(sorted("abcdefgh".index(c) for c in left)), "abcdefgh".index(right))
+                for right, sets in found.items() for left in sets} == expected
+    assert len(passes) < 20
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_production_design(spark, data_root, folder, tmp_path):
     report = wine_design.design_production_tables(spark, os.path.join(data_root, folder), str(tmp_path)).collect()
