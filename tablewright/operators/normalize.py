@@ -96,16 +96,33 @@ def design_tables(cols: Sequence[str], minimal: dict[str, set[frozenset[str]]])
             if not any(t.cols < o.cols or (t.cols == o.cols and j < i) for j, o in enumerate(tables))]
 
 
-def join_on_shared_columns(tables: Sequence[DataFrame]) -> DataFrame:
+def join_on_shared_columns(tables: Sequence[DataFrame],
+                           minimal: dict[str, set[frozenset[str]]] | None = None) -> DataFrame:
     """Join tables on all columns they share, where NULL matches NULL.
 
-    Each next table is one that shares most columns with those joined so far. A
-    table that shares none must have one row.
+    With the minimal dependencies of the whole, the join starts from a table
+    that fixes all columns and goes on with tables that the joined columns fix,
+    so that no join on the way has more rows than the first table. Where a
+    table is fixed in part only, its fixed column is looked up first and the
+    table is joined whole later. Otherwise each next table is one that shares
+    most columns with those joined so far. A table that shares none must have
+    one row.
     """
-    joined, *waiting = sorted(tables, key=lambda t: -len(t.columns))
+    def fixes(left: Sequence[str], cols: Sequence[str]) -> bool:
+        return all(c in left or any(s <= set(left) for s in (minimal or {}).get(c, ())) for c in cols)
+
+    whole = {c for t in tables for c in t.columns}
+    joined, *waiting = sorted(tables, key=lambda t: (not fixes(t.columns, whole), -len(t.columns)))
     while waiting:
-        table = max(waiting, key=lambda t: len(set(t.columns) & set(joined.columns)))
-        waiting.remove(table)
+        known = set(joined.columns)
+        table = max(waiting, key=lambda t: (fixes(known & set(t.columns), t.columns), len(known & set(t.columns))))
+        parts = [(t, left, c) for t in waiting for c in t.columns if c not in known
+                 for left in (minimal or {}).get(c, ()) if left <= known & set(t.columns)]
+        if parts and not fixes(known & set(table.columns), table.columns):
+            source, left, column = min(parts, key=lambda p: len(p[1]))
+            table = source.select(*sorted(left), column).distinct()
+        else:
+            waiting = [t for t in waiting if t is not table]
         shared = [c for c in table.columns if c in joined.columns]
         right = table.select(*[F.col(c).alias(f"__{c}" if c in shared else c) for c in table.columns])
         same = F.lit(True)

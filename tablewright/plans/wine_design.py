@@ -29,13 +29,14 @@ def design_production_tables(spark: SparkSession, data_dir: str, out_dir: str |
     checkpoint_root(spark)
     out = out_dir or work_dir(spark, "wine_design")
     rows = read_table(spark, data_dir, "wine_harvests").distinct()
-    design = normalize.design_tables(rows.columns, dependencies.minimal_dependencies(rows))
+    minimal = dependencies.minimal_dependencies(rows)
+    design = normalize.design_tables(rows.columns, minimal)
     written = []
     for number, table in enumerate(design, 1):
         path = f"{out}/table_{number}"
         rows.select(*[c for c in rows.columns if c in table.cols]).distinct().write.mode("overwrite").parquet(path)
         written.append(spark.read.parquet(path))
-    joined = normalize.join_on_shared_columns(written).select(*rows.columns)
+    joined = normalize.join_on_shared_columns(written, minimal).select(*rows.columns)
     lost, invented = normalize.compare_rows(rows, joined).agg(
         F.count_if(~F.col("in_new")), F.count_if("in_new")).first()
     report = [(c, [i for i, t in enumerate(design, 1) if c in t.cols], [i for i, t in enumerate(design, 1) if c in t.key],

@@ -112,6 +112,30 @@ def test_dependencies_are_tested_together(spark, monkeypatch):
     assert len(passes) < 20
 
 
+def test_join_of_designed_tables_never_outgrows_the_rows(spark, monkeypatch):
+    """One producer has most rows, so that joining on the producer alone would pair them all."""
+    r = random.Random(8)
+    rows = {(r.randrange(400), r.randrange(40), 0 if r.random() < 0.8 else r.randrange(1, 30)) for _ in range(3000)}
+    names = ["nv", "qte", "np", "cru", "region", "nom"]
+    df = spark.createDataFrame([(a, b, c, a // 3, (a // 3 + c) % 7, c // 2) for a, b, c in rows],
+                               ", ".join(f"{n} int" for n in names))
+    minimal = {"nv": set(), "qte": set(), "np": set(), "cru": {frozenset({"nv"})}, "nom": {frozenset({"np"})},
+               "region": {frozenset({"cru", "np"}), frozenset({"nv", "np"})}}
+    tables = [df.select(*cols).distinct() for cols in (
+        ["cru", "np", "region", "nom"], ["np", "nom", "nv"], ["nv", "cru"], ["nv", "qte", "np"])]
+    sizes, join = [], type(df).join
+
+    def counted(*args):
+        joined = join(*args)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(type(df), "join", counted)
+    joined = normalize.join_on_shared_columns(tables, minimal)
+    assert sorted(map(tuple, joined.select(*names).collect())) == sorted(map(tuple, df.collect()))
+    assert len(sizes) >= 3 and max(sizes) <= len(rows)
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_production_design(spark, data_root, folder, tmp_path):
     report = wine_design.design_production_tables(spark, os.path.join(data_root, folder), str(tmp_path)).collect()
