@@ -114,19 +114,11 @@ def column_subsets(cols: Sequence[str], max_size: int, proper: bool = True) -> l
 def discover_fds(df: DataFrame, max_lhs: int = 3) -> DataFrame:
     """Every (subset, column) where a proper subset of up to ``max_lhs`` columns fixes the column.
 
-    Searched by size: what a subset fixes, its supersets fix as well, so only the other columns are tested.
+    A subset fixes what any of its own subsets fixes, so the minimal dependencies tell them all.
     """
-    fixed: dict[tuple[str, ...], set[str]] = {}
-    has_rows = bool(df.take(1))
-    for size in range(1, max_lhs + 1):
-        sets = [s for s in column_subsets(df.columns, max_lhs) if len(s) == size]
-        for s in sets:
-            fixed[s] = set().union(*[fixed[t] for t in combinations(s, size - 1) if t]) - set(s)
-        if has_rows:
-            tested = fixed_targets(df, {s: [(c,) for c in df.columns if c not in s and c not in fixed[s]] for s in sets})
-            for s, targets in tested.items():
-                fixed[s] |= {c for (c,) in targets}
-    rows = [(list(s), c) for s, columns in fixed.items() for c in df.columns if c in columns]
+    minimal = minimal_dependencies(df, max_lhs) if df.take(1) else {}
+    rows = [(list(s), c) for s in column_subsets(df.columns, max_lhs) for c in df.columns
+            if c not in s and any(left <= set(s) for left in minimal.get(c, ()))]
     return df.sparkSession.createDataFrame(rows, "lhs array<string>, rhs string")
 
 

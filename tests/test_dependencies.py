@@ -96,3 +96,13 @@ def test_null_is_a_value(spark):
     assert {r["column"] for r in dep.determined_columns(df, ["k"]).collect()} == {"v"}
     rows = dep.check_superkey(spark, df, ["k"]).first()
     assert rows["is_superkey"] and rows["is_key"]
+
+
+def test_fds_need_no_copy_of_the_rows_per_subset(spark, monkeypatch):
+    columns, fds = ["A", "B", "C", "D"], [(["A", "B"], ["C"]), (["A", "D"], ["B"]), (["B"], ["D"])]
+    df = relation_for(spark, columns, fds)
+    copies = []
+    grouping_sets = type(df).groupingSets
+    monkeypatch.setattr(type(df), "groupingSets", lambda self, *a: copies.append(a) or grouping_sets(self, *a))
+    assert {r.rhs for r in dep.discover_fds(df, 1).collect() if r.lhs == ["B"]} == {"D"}
+    assert not copies
