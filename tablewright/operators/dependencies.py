@@ -13,6 +13,7 @@ each row once per set and pre-aggregates before the shuffle. Sets are batched
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import combinations, groupby, permutations
 
 import numpy as np
@@ -27,6 +28,7 @@ from tablewright.session import work_dir
 BATCH_SIZE = 32
 COMPARED_ROWS = 50_000
 DEALT_ROWS = 500_000
+FEW_GROUPS = 20_000
 
 
 def fd_violations(df: DataFrame, lhs: str | Sequence[str], rhs: str) -> DataFrame:
@@ -127,7 +129,8 @@ def _cell_codes(df: DataFrame) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
 
     Also gives each column's count of different values and the rows of its most
     frequent one. Numbers are 64-bit hashes. Should two values of a column share
-    one, the column is numbered by the position of its values instead.
+    one, the column is numbered by the position of its values instead. The
+    stored rows also tell in ``__no_<column>`` whether a cell is NULL.
     """
     spark = df.sparkSession
     hashed = {c: F.xxhash64(F.struct(c), F.col(c).isNull()) for c in df.columns}
@@ -138,6 +141,7 @@ def _cell_codes(df: DataFrame) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
     columns = values.groupBy("at").agg(F.count(F.lit(1)).alias("n_values"), F.max("n").alias("most"),
                                        F.bool_or("shared").alias("shared")).collect()
     names = df.columns
+    df = df.withColumns({f"__no_{c}": F.col(c).isNull() for c in names})
     for name in (names[r["at"]] for r in columns if r.shared):
         numbers = df.select(name).distinct().select(F.col(name).alias("__value"), F.monotonically_increasing_id()
                                                     .alias("__code")).checkpoint()
@@ -145,10 +149,16 @@ def _cell_codes(df: DataFrame) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
             .withColumnRenamed("__code", name)
         hashed[name] = F.col(name)
     path = work_dir(spark, "cell_codes")
-    df.select(*[h.alias(c) for c, h in hashed.items()]).write.parquet(path)
+    df.select(*[h.alias(c) for c, h in hashed.items()], *[f"__no_{c}" for c in names]).write.parquet(path)
     return spark.read.parquet(path), {names[r["at"]]: (r.n_values, r.most) for r in columns}
 
 
+def _dealing(codes: DataFrame, values: dict[str, tuple[int, int]]) -> tuple[int, list[str]]:
+    """Into how many partitions to deal the rows, and the columns to deal them by: those without a very frequent value."""
+    parts = max(codes.sparkSession.sparkContext.defaultParallelism, codes.count() // DEALT_ROWS)
+    return parts, [c for c in sorted(values, key=lambda c: values[c][0], reverse=True) if values[c][1] <= 4 * DEALT_ROWS]
+
+
 def _agreements(codes: DataFrame, sets: Sequence[tuple[str, ...]], block_rows: int | None = None) -> set[frozenset[str]]:
     """Column sets on which two different rows agree, found among rows that a partition holds together.
 
@@ -241,10 +251,7 @@ def minimal_dependencies(df: DataFrame, max_lhs: int | None = None) -> dict[str,
     # Columns with many values first: few rows are left to compare after them.
     varied.sort(key=lambda c: values[c][0], reverse=True)
     codes, everything = codes.select(*varied), frozenset(varied)
-    n_rows = codes.count()
-    # Few rows lie in few partitions, but testing them once per set is work for all cores.
-    parts = max(codes.sparkSession.sparkContext.defaultParallelism, n_rows // DEALT_ROWS)
-    dealers = [c for c in varied if values[c][1] <= max(DEALT_ROWS, n_rows // parts)]
+    parts, dealers = _dealing(codes, {c: values[c] for c in varied})
     # For each column, the sets of which a left side must hold at least one column.
     needed = {c: {everything - {c}} for c in varied}
 
@@ -340,35 +347,87 @@ def discover_keys(spark: SparkSession, df: DataFrame, max_size: int = 3,
     return spark.createDataFrame(rows, schema)
 
 
+def _pair_counts(codes: DataFrame, dealer: int, others: Sequence[int]) -> DataFrame:
+    """Rows and most frequent partner per value, for a column by whose values the rows are dealt and each other column.
+
+    A partition holds all rows of its values of the dealing column, so these
+    are summed up in it: one row for all of them, named by the first. Values of
+    the other columns may go on in other partitions.
+    """
+    names = codes.columns[:len(codes.columns) // 2]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if b.num_rows]
+        if not held:
+            return
+        rows = pa.Table.from_batches(held)
+        left, no_left = rows[names[dealer]].to_numpy(), rows["__no_" + names[dealer]].to_numpy()
+        for other in others:
+            here = ~(no_left | rows["__no_" + names[other]].to_numpy())
+            if not here.any():
+                continue
+            a, b = left[here], rows[names[other]].to_numpy()[here]
+            order = np.lexsort((b, a))
+            a, b = a[order], b[order]
+            start = np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])))
+            n, a, b = np.diff(np.append(start, len(a))), a[start], b[start]
+            first = np.flatnonzero(np.append(True, a[1:] != a[:-1]))
+            yield pa.RecordBatch.from_pydict({
+                "lhs": pa.array([dealer], pa.int32()), "rhs": pa.array([other], pa.int32()), "value": a[:1],
+                "n": [int(n.sum())], "most": [int(np.maximum.reduceat(n, first).sum())], "n_values": [len(first)]})
+            order = np.argsort(b)
+            n, b = n[order], b[order]
+            first = np.flatnonzero(np.append(True, b[1:] != b[:-1]))
+            yield pa.RecordBatch.from_pydict({
+                "lhs": np.full(len(first), other, np.int32), "rhs": np.full(len(first), dealer, np.int32), "value": b[first],
+                "n": np.add.reduceat(n, first), "most": np.maximum.reduceat(n, first),
+                "n_values": np.ones(len(first), np.int64)})
+
+    return codes.mapInArrow(count, "lhs int, rhs int, value long, n long, most long, n_values long")
+
+
 def near_dependencies(df: DataFrame, source: str) -> DataFrame:
     """For each ordered pair of columns, how many rows keep the first from fixing the second.
 
     ``n_rows`` counts rows with both cells present and ``n_values`` their
     distinct left values; ``n_exceptions`` is the least number of rows to
     remove so that each left value has one right value. Each unordered pair is
-    counted once and serves both directions.
+    counted once and serves both directions. Pairs with many combinations of
+    values are counted where rows are dealt by one of the columns, so each row
+    moves once per column, not once per pair; the others are grouped.
     """
-    doubles = {name for name, kind in df.dtypes if kind in ("double", "float")}
-
-    def cell(name: str) -> Column:
-        # Adding 0.0 gives both zeros the same text.
-        return (F.col(name) + F.lit(0.0) if name in doubles else F.col(name)).cast("string")
-
-    cells = F.explode(F.array(*[
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), cell(a).alias("a_value"), cell(b).alias("b_value"))
-        for a, b in combinations(df.columns, 2)]))
-    counts = df.select(cells.alias("c")).select("c.*").where("a_value IS NOT NULL AND b_value IS NOT NULL") \
-        .groupBy("a", "b", "a_value", "b_value").agg(F.count(F.lit(1)).alias("n"))
-    directions = F.explode(F.array(
-        F.struct(F.col("a").alias("lhs"), F.col("b").alias("rhs"), F.col("a_value").alias("value")),
-        F.struct(F.col("b").alias("lhs"), F.col("a").alias("rhs"), F.col("b_value").alias("value"))))
-    found = counts.select(directions.alias("d"), "n").select("d.*", "n").groupBy("lhs", "rhs", "value") \
-        .agg(F.sum("n").alias("n"), F.max("n").alias("most")).groupBy("lhs", "rhs").agg(
-            F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_values"),
-            F.sum(F.col("n") - F.col("most")).alias("n_exceptions"))
-    pairs = df.sparkSession.createDataFrame([(source, *p) for p in permutations(df.columns, 2)],
-                                            "source string, lhs string, rhs string")
-    return pairs.join(found, ["lhs", "rhs"], "left").select("source", "lhs", "rhs", *[
+    names = df.columns
+    codes, values = _cell_codes(df)
+    parts, dealers = _dealing(codes, values)
+    waiting, counted = set(combinations(range(len(names)), 2)), []
+    for dealer in map(names.index, dealers):
+        pairs = {p for p in waiting if dealer in p and values[names[p[0]]][0] * values[names[p[1]]][0] > FEW_GROUPS}
+        if pairs:
+            others = sorted({i for p in pairs for i in p} - {dealer})
+            needed = [names[i] for i in (dealer, *others)]
+            dealt = codes.select(*needed, *[f"__no_{c}" for c in needed]).repartition(parts, names[dealer])
+            found = _pair_counts(dealt, 0, range(1, len(needed)))
+            numbers = F.array(*[F.lit(i) for i in (dealer, *others)])
+            counted.append(found.withColumns({"lhs": numbers[F.col("lhs")], "rhs": numbers[F.col("rhs")]}))
+            waiting -= pairs
+    if waiting:
+        cells = F.explode(F.array(*[F.when(~F.col(f"__no_{names[a]}") & ~F.col(f"__no_{names[b]}"), F.struct(
+            F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(names[a]).alias("a_value"), F.col(names[b]).alias("b_value")))
+            for a, b in sorted(waiting)]))
+        groups = codes.select(cells.alias("c")).where("c IS NOT NULL").select("c.*") \
+            .groupBy("a", "b", "a_value", "b_value").agg(F.count(F.lit(1)).alias("n"))
+        directions = F.explode(F.array(
+            F.struct(F.col("a").alias("lhs"), F.col("b").alias("rhs"), F.col("a_value").alias("value")),
+            F.struct(F.col("b").alias("lhs"), F.col("a").alias("rhs"), F.col("b_value").alias("value"))))
+        counted.append(groups.select(directions.alias("d"), "n").select(
+            "d.*", "n", F.col("n").alias("most"), F.lit(1).cast("long").alias("n_values")))
+    found = reduce(DataFrame.unionByName, counted).groupBy("lhs", "rhs", "value").agg(
+        F.sum("n").alias("n"), F.max("most").alias("most"), F.max("n_values").alias("n_values")) \
+        .groupBy(F.col("lhs").alias("l"), F.col("rhs").alias("r")).agg(
+            F.sum("n").alias("n_rows"), F.sum("n_values").alias("n_values"), F.sum(F.col("n") - F.col("most")).alias("n_exceptions"))
+    pairs = df.sparkSession.createDataFrame([(source, a, b, names.index(a), names.index(b)) for a, b in permutations(names, 2)],
+                                            "source string, lhs string, rhs string, l int, r int")
+    return pairs.join(found, ["l", "r"], "left").select("source", "lhs", "rhs", *[
         F.coalesce(c, F.lit(0)).alias(c) for c in ("n_rows", "n_values", "n_exceptions")])
 
 

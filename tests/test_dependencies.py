@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
-from itertools import combinations
+import random
+from collections import Counter, defaultdict
+from itertools import combinations, permutations
 
 import pytest
 
@@ -106,3 +108,25 @@ def test_fds_need_no_copy_of_the_rows_per_subset(spark, monkeypatch):
     monkeypatch.setattr(type(df), "groupingSets", lambda self, *a: copies.append(a) or grouping_sets(self, *a))
     assert {r.rhs for r in dep.discover_fds(df, 1).collect() if r.lhs == ["B"]} == {"D"}
     assert not copies
+
+
+@pytest.mark.parametrize("few_groups, dealt_rows", [(0, 500_000), (0, 60), (20_000, 500_000)])
+def test_near_dependencies_dealt_and_grouped(spark, monkeypatch, few_groups, dealt_rows):
+    """Made-up rows with NULL, NaN, both zeros and one value that half the rows share."""
+    monkeypatch.setattr(dep, "FEW_GROUPS", few_groups)
+    monkeypatch.setattr(dep, "DEALT_ROWS", dealt_rows)
+    r = random.Random(4)
+    rows = [(r.choice([None, *range(90)]), "x" if r.random() < 0.5 else r.choice(["X", "x ", "y", None]),
+             r.choice([None, 0.0, -0.0, float("nan"), 1.5])) for _ in range(500)]
+    df = spark.createDataFrame(rows, "a int, b string, c double").repartition(5)
+    expected = {}
+    for i, j in permutations(range(3), 2):
+        counts = defaultdict(Counter)
+        for row in rows:
+            if row[i] is not None and row[j] is not None:
+                left, right = ("nan" if v != v else v for v in (row[i], row[j]))
+                counts[left][right] += 1
+        n = sum(sum(c.values()) for c in counts.values())
+        expected["abc"[i], "abc"[j]] = (n, len(counts), n - sum(max(c.values()) for c in counts.values()))
+    found = dep.near_dependencies(df, "made up").collect()
+    assert {(f.lhs, f.rhs): (f.n_rows, f.n_values, f.n_exceptions) for f in found} == expected
