@@ -1,8 +1,8 @@
 """Forest cover-type classification: features, reproducible split, models and submission.
 
 The labelled plots are split 75/25 by an md5 of the plot Id, so every run and
-every partitioning gives the same training and validation sets. Fits run on
-persisted training rows that are released afterwards.
+every partitioning gives the same training and validation sets. Trees and forests
+grow on stored rows whose measures are coded as bin numbers.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.storage import stored
 from tablewright.operators import features as feat
-from tablewright.operators import models, profile
+from tablewright.operators import forests, models, profile
 from tablewright.session import checkpoint_root, work_dir
 from tablewright.sources.io import read_table, sink_csv
 
@@ -27,6 +28,9 @@ FEATURE_SETS = {"original": [], "distances": DISTANCES, "pressure": ["pressure"]
 SPLIT_SEED = 42
 CV_TREES = [5, 10, 30, 50, 70]
 CV_DEPTHS = [5, 10, 15]
+FOREST_BINS = 32
+TREE = {"trees": 1, "depth": 30, "impurity": "entropy"}
+TREE_BINS = 50
 
 
 def plots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +115,14 @@ def train_logistic_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_predict(spark, data_dir, models.logistic_multiclass(LABEL), "cover_logistic")
 
 
+def _coded_split(df: DataFrame, bins: int, measures: list[str] = FEATURES) -> tuple[DataFrame, DataFrame, list]:
+    """Coded training and validation plots, and the bounds of their bins."""
+    parts = split_part(df.where(F.col(LABEL).isNotNull()))
+    bounds = forests.quantile_bounds(parts.where("part = 'train'"), measures, bins)
+    rows = forests.coded_rows(parts, measures, bounds, "Id", LABEL, ["part"])
+    return rows.where("part = 'train'"), rows.where("part = 'validation'"), bounds
+
+
 def train_random_forest(spark: SparkSession, data_dir: str, trees: int = 40, depth: int = 20) -> DataFrame:
     """Random forest (default 40 trees, depth 20); predictions for the validation plots."""
     return _fit_and_predict(spark, data_dir, models.random_forest(LABEL, trees, depth), "cover_forest")
@@ -138,6 +150,18 @@ def cover_type_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.createDataFrame([(r["model"], r["accuracy"]) for r in rows], "model string, accuracy double")
 
 
+def _fold_accuracies(train: DataFrame, bounds: list, trees: tuple[int, ...], depths: tuple[int, ...]) -> list[float]:
+    """Mean accuracy over three folds for each (trees, depth) pair.
+
+    A plot's fold follows from its Id. Each fold grows the largest forest; its
+    first trees, cut at each depth, are the smaller forests.
+    """
+    fold = F.pmod(F.xxhash64("id", F.lit(SPLIT_SEED)), F.lit(3))
+    by_fold = [forests.fit_forest(train.where(fold != k), bounds, max(trees), max(depths))
+               .accuracies(train.where(fold == k), trees, depths) for k in range(3)]
+    return [sum(accuracies) / 3 for accuracies in zip(*by_fold)]
+
+
 def cover_type_cross_validation(spark: SparkSession, data_dir: str,
                                 trees: tuple[int, ...] = tuple(CV_TREES),
                                 depths: tuple[int, ...] = tuple(CV_DEPTHS), out_dir: str | None = None) -> DataFrame:
@@ -175,22 +199,14 @@ def forest_sensitivity_report(spark: SparkSession, data_dir: str, trees: tuple[i
     ``chosen`` marks the pair that cross-validation picks. Each training plot's
     fold follows from its Id, so all pairs are compared on the same folds.
     """
-    checkpoint_root(spark)
-    train, validation = labelled_split(spark, data_dir)
-    train = train.withColumn("fold", F.pmod(F.xxhash64("Id", F.lit(SPLIT_SEED)), F.lit(3)).cast("int")).persist()
-    validation = validation.persist()
-    forest = models.random_forest(LABEL)
-    grid = models.forest_grid(forest, trees, depths)
-    evaluator = models.accuracy_evaluator(LABEL)
-    folds = models.fold_metrics(forest, grid, train, evaluator, "fold", 3)
-    final = models.validation_metrics(forest, grid, train, validation, evaluator)
-    train.unpersist()
-    validation.unpersist()
-    best = max(range(len(grid)), key=folds.__getitem__)
-    rows = [(params[forest.numTrees], params[forest.maxDepth], folds[i], final[i], i == best)
-            for i, params in enumerate(grid)]
+    train, validation, bounds = _coded_split(plots(spark, data_dir), FOREST_BINS)
+    folds = _fold_accuracies(train, bounds, trees, depths)
+    final = forests.fit_forest(train, bounds, max(trees), max(depths)).accuracies(validation, trees, depths)
+    pairs = [(n, depth) for n in trees for depth in depths]
+    best = max(range(len(pairs)), key=folds.__getitem__)
     return spark.createDataFrame(
-        rows, "num_trees int, max_depth int, cv_accuracy double, validation_accuracy double, chosen boolean")
+        [(*pair, folds[i], final[i], i == best) for i, pair in enumerate(pairs)],
+        "num_trees int, max_depth int, cv_accuracy double, validation_accuracy double, chosen boolean")
 
 
 def cover_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
