@@ -169,27 +169,17 @@ def cover_type_cross_validation(spark: SparkSession, data_dir: str,
 
     Writes the best forest's settings and its accuracy on the validation plots to ``<out_dir>/metrics``.
     """
-    checkpoint_root(spark)
-    train, validation = labelled_split(spark, data_dir)
-    train = train.persist()
-    forest = models.random_forest(LABEL)
-    grid = models.forest_grid(forest, trees, depths)
-    cv = models.tune_cross_validation(forest, grid, train, models.accuracy_evaluator(LABEL), folds=3)
-    train.unpersist()
-    metrics = list(cv.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: metrics[i])
-    validation_accuracy = models.evaluate_accuracy(cv.bestModel.transform(validation), LABEL, "prediction") \
-        .first()["accuracy"]
-    rows = []
-    for i, params in enumerate(grid):
-        named = {p.name: v for p, v in params.items()}
-        rows.append((int(named["numTrees"]), int(named["maxDepth"]), float(metrics[i]), i == best))
-        if i == best:
-            out = out_dir or work_dir(spark, "cover_cross_validation")
-            spark.createDataFrame([(*rows[-1][:2], float(validation_accuracy))],
-                                  "num_trees int, max_depth int, validation_accuracy double") \
-                .write.mode("overwrite").parquet(f"{out}/metrics")
-    return spark.createDataFrame(rows, "num_trees int, max_depth int, avg_accuracy double, best boolean")
+    train, validation, bounds = _coded_split(plots(spark, data_dir), FOREST_BINS)
+    metrics = _fold_accuracies(train, bounds, trees, depths)
+    pairs = [(n, depth) for n in trees for depth in depths]
+    best = max(range(len(pairs)), key=metrics.__getitem__)
+    validation_accuracy = forests.fit_forest(train, bounds, *pairs[best]).accuracies(validation)[0]
+    out = out_dir or work_dir(spark, "cover_cross_validation")
+    spark.createDataFrame([(*pairs[best], validation_accuracy)],
+                          "num_trees int, max_depth int, validation_accuracy double") \
+        .write.mode("overwrite").parquet(f"{out}/metrics")
+    return spark.createDataFrame([(*pair, metrics[i], i == best) for i, pair in enumerate(pairs)],
+                                 "num_trees int, max_depth int, avg_accuracy double, best boolean")
 
 
 def forest_sensitivity_report(spark: SparkSession, data_dir: str, trees: tuple[int, ...] = tuple(CV_TREES),
