@@ -205,29 +205,24 @@ def cover_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     ``n_gained`` and ``n_lost`` count validation plots that only the new or
     only the original tree predicts right.
     """
-    checkpoint_root(spark)
-    labelled = feat.pressure_feature(_with_distances(plots(spark, data_dir).where(F.col(LABEL).isNotNull())))
-    parts = split_part(labelled)
-    train = parts.where("part = 'train'").persist()
-    judged = parts.where("part = 'validation'")
+    measures = FEATURES + FEATURE_SETS["all"]
+    train, validation, bounds = _coded_split(
+        feat.pressure_feature(_with_distances(plots(spark, data_dir))), TREE_BINS, measures)
+    judged = None
     for name, extra in FEATURE_SETS.items():
-        cols = FEATURES + extra
-        model = models.decision_tree(LABEL).fit(feat.assemble_features(train, cols))
-        judged = model.transform(feat.assemble_features(judged, cols)) \
-            .withColumn(f"right_{name}", F.col("prediction") == F.col(LABEL)) \
-            .drop("features", "rawPrediction", "probability", "prediction")
+        usable = [measures.index(c) for c in FEATURES + extra]
+        right = forests.fit_forest(train, bounds, **TREE, measures=usable).classes(validation).select(
+            "row", (F.col("classes")[0] == F.col("label")).alias(f"right_{name}"))
+        judged = right if judged is None else judged.join(right, "row")
     before = F.col("right_original")
     rows = F.explode(F.array(*[F.struct(
         F.lit(name).alias("feature_set"), F.lit(len(FEATURES) + len(extra)).alias("n_features"),
         F.col(f"right_{name}").cast("int").alias("right"),
         (F.col(f"right_{name}") & ~before).cast("int").alias("gained"),
         (before & ~F.col(f"right_{name}")).cast("int").alias("lost")) for name, extra in FEATURE_SETS.items()]))
-    out = work_dir(spark, "cover_feature_ablation")
-    judged.select(rows.alias("r")).select("r.*").groupBy("feature_set", "n_features").agg(
-        F.avg("right").alias("accuracy"), F.sum("gained").alias("n_gained"), F.sum("lost").alias("n_lost")) \
-        .write.mode("overwrite").parquet(out)
-    train.unpersist()
-    return spark.read.parquet(out)
+    return stored(judged.select(rows.alias("r")).select("r.*").groupBy("feature_set", "n_features").agg(
+        F.avg("right").alias("accuracy"), F.sum("gained").alias("n_gained"), F.sum("lost").alias("n_lost")),
+        "cover_feature_ablation")
 
 
 def _final_tree(spark: SparkSession, data_dir: str):
