@@ -123,31 +123,36 @@ def _coded_split(df: DataFrame, bins: int, measures: list[str] = FEATURES) -> tu
     return rows.where("part = 'train'"), rows.where("part = 'validation'"), bounds
 
 
+def _grow_and_predict(spark: SparkSession, data_dir: str, bins: int, **settings) -> DataFrame:
+    train, validation, bounds = _coded_split(plots(spark, data_dir), bins)
+    return stored(forests.fit_forest(train, bounds, **settings).classes(validation).select(
+        F.col("id").alias("Id"), F.col("label").alias(LABEL), F.col("classes")[0].alias("prediction")), "cover_forest")
+
+
 def train_random_forest(spark: SparkSession, data_dir: str, trees: int = 40, depth: int = 20) -> DataFrame:
     """Random forest (default 40 trees, depth 20); predictions for the validation plots."""
-    return _fit_and_predict(spark, data_dir, models.random_forest(LABEL, trees, depth), "cover_forest")
+    return _grow_and_predict(spark, data_dir, FOREST_BINS, trees=trees, depth=depth)
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tree, depth 30, 50 bins, entropy; predictions for the validation plots."""
-    return _fit_and_predict(spark, data_dir, models.decision_tree(LABEL), "cover_tree")
+    return _grow_and_predict(spark, data_dir, TREE_BINS, **TREE)
 
 
 def cover_type_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation accuracy of four classifiers trained on the same plots."""
     checkpoint_root(spark)
     train, validation = labelled_split(spark, data_dir)
-    train, validation = train.persist(), validation.persist()
-    fitted = {
-        "logistic": models.logistic_multiclass(LABEL).fit(train),
-        "forest_default": models.random_forest(LABEL, 20, 5).fit(train),
-        "forest_40x20": models.random_forest(LABEL, 40, 20).fit(train),
-        "tree_30": models.decision_tree(LABEL).fit(train),
-    }
-    rows = models.compare_models(fitted, validation, LABEL).collect()
+    train = train.persist()
+    logistic = models.logistic_multiclass(LABEL).fit(train)
+    rows = [("logistic", models.compare_models({"logistic": logistic}, validation, LABEL).first()["accuracy"])]
     train.unpersist()
-    validation.unpersist()
-    return spark.createDataFrame([(r["model"], r["accuracy"]) for r in rows], "model string, accuracy double")
+    for bins, fits in ((FOREST_BINS, {"forest_default": {"trees": 20, "depth": 5},
+                                      "forest_40x20": {"trees": 40, "depth": 20}}), (TREE_BINS, {"tree_30": TREE})):
+        train, validation, bounds = _coded_split(plots(spark, data_dir), bins)
+        rows += [(name, forests.fit_forest(train, bounds, **settings).accuracies(validation)[0])
+                 for name, settings in fits.items()]
+    return spark.createDataFrame(rows, "model string, accuracy double")
 
 
 def _fold_accuracies(train: DataFrame, bounds: list, trees: tuple[int, ...], depths: tuple[int, ...]) -> list[float]:
