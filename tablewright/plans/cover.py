@@ -7,7 +7,6 @@ grow on stored rows whose measures are coded as bin numbers.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -230,12 +229,16 @@ def cover_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
         "cover_feature_ablation")
 
 
-def _final_tree(spark: SparkSession, data_dir: str):
-    checkpoint_root(spark)
-    labelled = with_features(plots(spark, data_dir).where(F.col(LABEL).isNotNull())).persist()
-    model = models.decision_tree(LABEL).fit(labelled)
-    labelled.unpersist()
-    return model
+def _final_tree(spark: SparkSession, data_dir: str) -> forests.Forest:
+    labelled = plots(spark, data_dir).where(F.col(LABEL).isNotNull())
+    bounds = forests.quantile_bounds(labelled, FEATURES, TREE_BINS)
+    return forests.fit_forest(forests.coded_rows(labelled, FEATURES, bounds, "Id", LABEL), bounds, **TREE)
+
+
+def _predict_unlabelled(spark: SparkSession, data_dir: str, tree: forests.Forest, out: str) -> DataFrame:
+    unlabelled = plots(spark, data_dir).where(F.col(LABEL).isNull())
+    return tree.classes(forests.coded_rows(unlabelled, FEATURES, tree.settings.bounds, "Id", LABEL)) \
+        .select(F.col("id").alias("Id"), F.col("classes")[0].alias(out))
 
 
 def cover_type_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -245,23 +248,18 @@ def cover_type_submission(spark: SparkSession, data_dir: str, out_dir: str | Non
     prediction itself runs in parallel and only the final write is single-task.
     """
     out = f"{out_dir or work_dir(spark, 'cover_submission')}/submission"
-    model = _final_tree(spark, data_dir)
-    unlabelled = with_features(plots(spark, data_dir).where(F.col(LABEL).isNull()))
-    predictions = models.predict(model, unlabelled, "Id", LABEL)
-    sink_csv(predictions, out, single_file=True)
+    sink_csv(_predict_unlabelled(spark, data_dir, _final_tree(spark, data_dir), LABEL), out, single_file=True)
     return spark.read.option("header", True).schema("Id bigint, Cover_Type int").csv(out)
 
 
 def save_and_reload_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predictions of the final tree before saving and after loading it back, per unlabelled plot."""
     out = out_dir or work_dir(spark, "cover_model")
-    model = _final_tree(spark, data_dir)
-    models.save_model(model, f"{out}/tree")
-    unlabelled = with_features(plots(spark, data_dir).where(F.col(LABEL).isNull()))
-    models.predict(model, unlabelled, "Id", "before").write.mode("overwrite").parquet(f"{out}/before")
-    loaded = DecisionTreeClassificationModel.load(f"{out}/tree")
-    after = models.predict(loaded, unlabelled, "Id", "after")
-    return spark.read.parquet(f"{out}/before").join(after, "Id")
+    tree = _final_tree(spark, data_dir)
+    tree.save(f"{out}/tree")
+    _predict_unlabelled(spark, data_dir, tree, "before").write.mode("overwrite").parquet(f"{out}/before")
+    loaded = forests.Forest.load(spark, f"{out}/tree")
+    return spark.read.parquet(f"{out}/before").join(_predict_unlabelled(spark, data_dir, loaded, "after"), "Id")
 
 
 # Reference SQL (DuckDB) for the deterministic cover tables.
