@@ -222,13 +222,11 @@ def sales_incremental_load(spark: SparkSession, source_dir: str, schema: StructT
     place_schema = StructType([schema[c] for c in ("lieu", "region")])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()    # read once for the three tables
         write_batch(sales(batch), f"{tables_dir}/sale", batch_id)
         for name, rows, row_schema in (("buyer", buyers(batch), buyer_schema),
                                        ("place", places(batch), place_schema)):
             known = read_batches(spark, f"{tables_dir}/{name}", row_schema, before=batch_id).drop(BATCH_COL)
             write_batch(rows.subtract(known), f"{tables_dir}/{name}", batch_id)
-        batch.unpersist()
 
     exports = _source(spark, source_dir, schema, files_per_batch)
     writer = exports.writeStream.foreachBatch(apply)
